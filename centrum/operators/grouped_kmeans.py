@@ -177,13 +177,21 @@ class GroupedKMeans:
 
     def run(self, state: DataFrame, max_iter: int = 20, tol: float | None = 1e-4,
             update: str = "mean", scale: float = 1e6) -> DataFrame:
-        """Run Lloyd rounds from ``state`` until every group is done or ``max_iter`` rounds."""
+        """Run Lloyd rounds from ``state`` until every group is done or ``max_iter`` rounds.
+
+        The returned state also holds ``counts``: the points of every centre in
+        the group's last round.
+        """
         g = self.group
-        state = state.withColumn("done", F.lit(False)).withColumn("rounds", F.lit(0))
+        state = (state.withColumn("done", F.lit(False)).withColumn("rounds", F.lit(0))
+                 .withColumn("counts", F.transform("centres", lambda c: F.lit(0).cast("long"))))
         for _ in range(max_iter):
-            active = state.where(~F.col("done")).select(*g, "centres")
-            if active.isEmpty():
+            if self.small:
+                if not any(not r["done"] for r in state.select("done").collect()):
+                    break
+            elif state.where(~F.col("done")).isEmpty():
                 break
+            active = state.where(~F.col("done")).select(*g, "centres")
             assigned = _joined(self.points, active, g, self.small).select(
                 *g, "x", nearest_of("x", "centres")["cluster"].alias("cluster"))
             aggs = [F.count(F.lit(1)).alias("_n")]
@@ -195,12 +203,15 @@ class GroupedKMeans:
                 means = [F.col(f"_s{i}").cast("double") / F.col("_n") / F.lit(scale) for i in range(self.dims)]
             else:
                 means = [F.col(f"_s{i}") / F.col("_n") for i in range(self.dims)]
-            moved = (sums.select(*g, "cluster", F.array(*means).alias("_m"))
-                     .groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("cluster", "_m"))).alias("_mm")))
+            moved = (sums.select(*g, "cluster", F.struct(F.array(*means).alias("m"), F.col("_n").alias("n")).alias("_v"))
+                     .groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("cluster", "_v"))).alias("_mm")))
             nxt = state.join(moved, g, "left")
             new_centres = F.transform(
-                "centres", lambda c, i: F.coalesce(F.slice(F.try_element_at("_mm", i), 1, F.size(c)), c))
-            nxt = nxt.withColumn("_new", F.when(F.col("done"), F.col("centres")).otherwise(new_centres))
+                "centres", lambda c, i: F.coalesce(F.slice(F.try_element_at("_mm", i)["m"], 1, F.size(c)), c))
+            new_counts = F.transform(
+                "centres", lambda c, i: F.coalesce(F.try_element_at("_mm", i)["n"], F.lit(0).cast("long")))
+            nxt = (nxt.withColumn("_new", F.when(F.col("done"), F.col("centres")).otherwise(new_centres))
+                   .withColumn("counts", F.when(F.col("done"), F.col("counts")).otherwise(new_counts)))
             shift = F.array_max(F.zip_with("centres", "_new", lambda o, n: array_sq_dist(o, n)))
             finished = F.lit(False) if tol is None else F.coalesce(shift <= F.lit(tol * tol), F.lit(True))
             nxt = (nxt.withColumn("rounds", F.when(F.col("done"), F.col("rounds")).otherwise(F.col("rounds") + 1))
