@@ -26,6 +26,7 @@ Centres without points keep their previous value in both rules.
 
 from __future__ import annotations
 
+import json
 import zlib
 
 import numpy as np
@@ -35,11 +36,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centrum.functions.columns import array_sq_dist, fixed_point
-from centrum.session import cut_lineage
+from centrum.session import cut_lineage, ship_by_value
 
-# Groups up to this many are rebuilt through the driver and broadcast to the
-# point scan; more groups are checkpointed and joined with a shuffle.
+# Groups up to this many are held on the driver between rounds and sent to the
+# point scan with each round; more groups are checkpointed and joined with a shuffle.
 DRIVER_STATE_LIMIT = 200_000
+# Driver-held centres up to this many numbers travel as one constant map in the
+# plan (no join at all); larger states are broadcast and joined.
+LITERAL_STATE_VALUES = 250_000
 
 STATE_COLS = ("k", "centres", "done", "rounds")
 CENTRES_TYPE = T.ArrayType(T.ArrayType(T.DoubleType()))
@@ -87,12 +91,171 @@ class GroupedKMeans:
     """Driver of the per-group rounds over one persisted point table."""
 
     def __init__(self, points: DataFrame, group, dims: int, n_groups: int | None = None):
-        self.points = points
         self.group = _group_cols(group)
+        self.points = points.select(*self.group, "_id", "x")
+        self.spark = points.sparkSession
         self.dims = dims
         if n_groups is None:
             n_groups = points.select(*self.group).distinct().count()
         self.small = n_groups <= DRIVER_STATE_LIMIT
+        key_fields = [self.points.schema[c] for c in self.group]
+        self._key_schema = T.StructType(key_fields)
+        self._state_schema = T.StructType(key_fields + [
+            T.StructField("k", T.IntegerType()), T.StructField("centres", CENTRES_TYPE),
+            T.StructField("done", T.BooleanType()), T.StructField("rounds", T.IntegerType()),
+            T.StructField("counts", T.ArrayType(T.LongType()))])
+
+    # ---- driver-held state (up to DRIVER_STATE_LIMIT groups)
+
+    def _key(self, row) -> tuple:
+        return tuple(row[c] for c in self.group)
+
+    def _rows(self, state: DataFrame) -> list[dict]:
+        out = []
+        for r in state.collect():
+            d = r.asDict()
+            cs = [list(c) for c in (d.get("centres") or [])]
+            out.append({"key": self._key(d), "k": d.get("k"), "centres": cs,
+                        "done": bool(d.get("done") or False), "rounds": int(d.get("rounds") or 0),
+                        "counts": list(d.get("counts") or [0] * len(cs))})
+        return out
+
+    def _frame(self, rows: list[dict]) -> DataFrame:
+        data = [(*r["key"], r["k"], r["centres"], r["done"], r["rounds"], r["counts"]) for r in rows]
+        return self.spark.createDataFrame(data, self._state_schema)
+
+    def _with_centres(self, pts: DataFrame, rows: list[dict], extra: dict | None = None) -> DataFrame:
+        """``pts`` restricted to the groups of ``rows``, with their ``k``, ``centres`` and ``extra`` values.
+
+        Small states become one map literal looked up by group key, which the
+        optimizer folds into a constant: no join and no broadcast job. Larger
+        states are broadcast and joined.
+        """
+        names = list(extra or {})
+        size = sum(len(r["centres"]) * max(1, len(r["centres"][0]) if r["centres"] else 1) for r in rows)
+        if size <= LITERAL_STATE_VALUES:
+            payload = {"|".join(str(v) for v in r["key"]): [r["k"], r["centres"], *[extra[n][r["key"]] for n in names]]
+                       for r in rows}
+            entry_type = "struct<k:int,centres:array<array<double>>" + "".join(f",{n}:double" for n in names) + ">"
+            mapping = F.from_json(F.lit(json.dumps({k: dict(zip(["k", "centres", *names], v))
+                                                    for k, v in payload.items()})),
+                                  f"map<string,{entry_type}>")
+            key = F.concat_ws("|", *[F.col(c).cast("string") for c in self.group])
+            found = pts.withColumn("_st", F.element_at(mapping, key)).where(F.col("_st").isNotNull())
+            return found.select(*pts.columns, "_st.*")
+        fields = list(self._key_schema.fields) + [T.StructField("k", T.IntegerType()),
+                                                  T.StructField("centres", CENTRES_TYPE)]
+        fields += [T.StructField(n, T.DoubleType()) for n in names]
+        data = [(*r["key"], r["k"], r["centres"], *[float(extra[n][r["key"]]) for n in names]) for r in rows]
+        return pts.join(F.broadcast(self.spark.createDataFrame(data, T.StructType(fields))), self.group)
+
+    def _grow_small(self, rows: list[dict], order: Column, target, max_rounds: int) -> None:
+        g = self.group
+        pts = self.points.select(*g, "x", order.alias("_ord"))
+        exhausted = set()
+        for _ in range(max_rounds):
+            need = [r for r in rows if len(r["centres"]) < target(r) and r["key"] not in exhausted]
+            if not need:
+                break
+            found = {self._key(x): list(x["_new"]) for x in
+                     self._with_centres(pts, need)
+                     .where(~F.array_contains(F.col("centres"), F.col("x")))
+                     .groupBy(*g).agg(F.min_by("x", "_ord").alias("_new")).collect()}
+            for r in need:
+                x = found.get(r["key"])
+                if x is None:
+                    exhausted.add(r["key"])
+                else:
+                    r["centres"].append(x)
+
+    def _parallel_small(self, ks: DataFrame, seed: int, steps: int) -> list[dict]:
+        g = self.group
+        rows = [{"key": self._key(r), "k": int(r["k"]), "centres": [], "done": False, "rounds": 0,
+                 "counts": []} for r in ks.collect()]
+        self._grow_small(rows, uniform(seed, 0, F.col("_id")), lambda r: 1, 1)
+        for step in range(1, steps + 1):
+            live = [r for r in rows if r["centres"]]
+            if not live:
+                break
+            costed = self._with_centres(self.points, live).withColumn(
+                "_cost", nearest_of("x", "centres")["dist2"])
+            totals = {self._key(t): t["_total"] for t in
+                      costed.groupBy(*g).agg(F.sum("_cost").alias("_total")).collect()}
+            live = [r for r in live if (totals.get(r["key"]) or 0.0) > 0]
+            if not live:
+                break
+            picked = (self._with_centres(self.points, live, {"_total": totals})
+                      .withColumn("_cost", nearest_of("x", "centres")["dist2"])
+                      .where(uniform(seed, step, F.col("_id"))
+                             < F.lit(2.0) * F.col("k") * F.col("_cost") / F.col("_total"))
+                      .groupBy(*g).agg(F.collect_list("x").alias("_new")).collect())
+            by_key = {self._key(p): p["_new"] for p in picked}
+            for r in live:
+                seen = {tuple(c) for c in r["centres"]}
+                for x in by_key.get(r["key"], []):
+                    if tuple(x) not in seen:
+                        seen.add(tuple(x))
+                        r["centres"].append(list(x))
+        self._grow_small(rows, uniform(seed, steps + 1, F.col("_id")), lambda r: r["k"], max(
+            [r["k"] for r in rows], default=0))
+        over = [r for r in rows if len(r["centres"]) > r["k"]]
+        if over:
+            weights = {}
+            for w in (self._with_centres(self.points, over)
+                      .select(*g, nearest_of("x", "centres")["cluster"].alias("_c"))
+                      .groupBy(*g, "_c").agg(F.count(F.lit(1)).alias("_w")).collect()):
+                weights.setdefault(self._key(w), {})[w["_c"]] = w["_w"]
+            for r in over:
+                wm = weights.get(r["key"], {})
+                w = np.array([float(wm.get(i, 0)) for i in range(len(r["centres"]))])
+                if w.sum() <= 0:
+                    w = np.ones(len(r["centres"]))
+                rng = np.random.default_rng([seed, _key_seed(r["key"])])
+                r["centres"] = _weighted_kmeans_pp(np.array(r["centres"], dtype=float), w, r["k"], rng).tolist()
+        return rows
+
+    def _run_small(self, rows: list[dict], max_iter: int, tol: float | None, update: str,
+                   scale: float) -> list[dict]:
+        g = self.group
+        for r in rows:
+            r["done"], r["rounds"], r["counts"] = False, 0, [0] * len(r["centres"])
+        for _ in range(max_iter):
+            active = [r for r in rows if not r["done"] and r["centres"]]
+            for r in rows:
+                if not r["centres"]:
+                    r["done"] = True
+            if not active:
+                break
+            assigned = self._with_centres(self.points, active).select(
+                *g, "x", nearest_of("x", "centres")["cluster"].alias("cluster"))
+            aggs = [F.count(F.lit(1)).alias("_n")]
+            for i in range(self.dims):
+                v = F.try_element_at("x", F.lit(i + 1))
+                aggs.append(F.sum(fixed_point(v, scale) if update == "fixed" else v).alias(f"_s{i}"))
+            sums: dict = {}
+            for s_ in assigned.groupBy(*g, "cluster").agg(*aggs).collect():
+                sums.setdefault(self._key(s_), {})[s_["cluster"]] = s_
+            for r in active:
+                mine = sums.get(r["key"], {})
+                new, counts, shift = [], [], 0.0
+                for i, c in enumerate(r["centres"]):
+                    s_ = mine.get(i)
+                    if s_ is None:
+                        new.append(c)
+                        counts.append(0)
+                        continue
+                    n = s_["_n"]
+                    if update == "fixed":
+                        m = [float(s_[f"_s{j}"]) / n / scale for j in range(len(c))]
+                    else:
+                        m = [s_[f"_s{j}"] / n for j in range(len(c))]
+                    shift = max(shift, sum((p - q) * (p - q) for p, q in zip(c, m)))
+                    new.append(m)
+                    counts.append(n)
+                r["centres"], r["counts"], r["rounds"] = new, counts, r["rounds"] + 1
+                if tol is not None and shift <= tol * tol:
+                    r["done"] = True
+        return rows
 
     # ---- start points
 
@@ -134,6 +297,11 @@ class GroupedKMeans:
 
     def first_distinct(self, ks: DataFrame, order: str = "_id") -> DataFrame:
         """Start at the first ``k`` distinct points of each group by ascending ``order``."""
+        if self.small:
+            rows = [{"key": self._key(r), "k": int(r["k"]), "centres": [], "done": False, "rounds": 0,
+                     "counts": []} for r in ks.collect()]
+            self._grow_small(rows, F.col(order), lambda r: r["k"], max([r["k"] for r in rows], default=0))
+            return self._frame(rows)
         return self.grow_distinct(_materialise(self.empty_state(ks), self.small), F.col(order))
 
     def kmeans_parallel(self, ks: DataFrame, seed: int = 1, steps: int = 2) -> DataFrame:
@@ -147,6 +315,8 @@ class GroupedKMeans:
         further distinct points, so a group with at least ``k`` distinct points
         always gets ``k`` centres.
         """
+        if self.small:
+            return self._frame(self._parallel_small(ks, seed, steps))
         g = self.group
         state = _materialise(self.empty_state(ks), self.small)
         state = self.grow_distinct(state, uniform(seed, 0, F.col("_id")), F.lit(1), max_rounds=1)
@@ -170,6 +340,7 @@ class GroupedKMeans:
                    .groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("_c", "_w"))).alias("_wm")))
         cands = state.join(weights, g, "left")
         schema = state.schema
+        ship_by_value()
         reduced = cands.mapInPandas(lambda it: _reduce_candidates(it, g, seed), schema)
         return _materialise(reduced, self.small)
 
@@ -182,6 +353,8 @@ class GroupedKMeans:
         The returned state also holds ``counts``: the points of every centre in
         the group's last round.
         """
+        if self.small:
+            return self._frame(self._run_small(self._rows(state), max_iter, tol, update, scale))
         g = self.group
         state = (state.withColumn("done", F.lit(False)).withColumn("rounds", F.lit(0))
                  .withColumn("counts", F.transform("centres", lambda c: F.lit(0).cast("long"))))
@@ -238,6 +411,10 @@ def centres_table(state: DataFrame, group) -> DataFrame:
 
 # ---------------------------------------------------------------- candidate reduction
 
+def _key_seed(key: tuple) -> int:
+    return zlib.crc32("|".join(str(v) for v in key).encode())
+
+
 def _weighted_kmeans_pp(cands: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator,
                         iters: int = 30) -> np.ndarray:
     """Pick ``k`` of the weighted candidates with k-means++, then refine with weighted Lloyd."""
@@ -279,8 +456,7 @@ def _reduce_candidates(batches, group, seed: int):
                 w = np.array([float(wm.get(i, 0) or 0) for i in range(len(cands))])
                 if w.sum() <= 0:
                     w = np.ones(len(cands))
-                key = zlib.crc32("|".join(str(r[c]) for c in group).encode())
-                rng = np.random.default_rng([seed, key])
+                rng = np.random.default_rng([seed, _key_seed(tuple(r[c] for c in group))])
                 cands = _weighted_kmeans_pp(np.array(cands, dtype=float), w, k, rng).tolist()
             out.append({**{c: r[c] for c in group}, "k": k, "centres": cands,
                         "done": bool(r["done"]), "rounds": int(r["rounds"])})

@@ -85,12 +85,12 @@ def per_source_elbow(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
     ks = list(ks)
     base = usable_points(_measurements(spark, root), ("a", "b"), with_label=True, extra=("source_id",))
     pts = _points(base, ("a", "b", "f")).select(
-        "source_id", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"), "_id", "x")
+        "source_id", F.explode(F.array(*[F.lit(k) for k in ks])).alias("_kg"), "_id", "x")
     with persisted(pts):
-        groups = pts.select("source_id", "k").distinct()
-        engine, state = fit_groups(pts, ["source_id", "k"], 3, groups)
-        cost = engine.assign(state).groupBy("source_id", "k").agg(F.sum("dist2").alias("cost"))
-        return cut_lineage(cost.select("source_id", F.col("k").cast("int"), "cost"))
+        groups = pts.select("source_id", "_kg").distinct().withColumn("k", F.col("_kg"))
+        engine, state = fit_groups(pts, ["source_id", "_kg"], 3, groups)
+        cost = engine.assign(state).groupBy("source_id", "_kg").agg(F.sum("dist2").alias("cost"))
+        return cut_lineage(cost.select("source_id", F.col("_kg").cast("int").alias("k"), "cost"))
 
 
 def train_source_models(spark: SparkSession, root: str, k: int = K) -> DataFrame:

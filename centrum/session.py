@@ -8,6 +8,7 @@ session without that setting (tests, a laptop) gets a fresh temporary folder.
 from __future__ import annotations
 
 import contextlib
+import sys
 import tempfile
 import uuid
 
@@ -68,3 +69,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ship_by_value() -> None:
+    """Send this package's Python functions to executors inside the task closures.
+
+    Python work on executors (the ``mapInPandas`` steps) then runs without the
+    package being installed on every worker.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["centrum"])
