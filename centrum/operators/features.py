@@ -73,6 +73,37 @@ def index_labels(df: DataFrame, label: str = "label") -> DataFrame:
     return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("double"))
 
 
+def scalar_to_vector(df: DataFrame, col: str, out: str | None = None, as_vector: bool = False) -> DataFrame:
+    """Wrap a double column as a length-1 array (or ML vector), the one-column case of ``assemble``."""
+    return assemble(df, [col], out or f"{col}_vec", as_vector)
+
+
+def feature_pipeline(df: DataFrame, inputs, scaled=(), label: str | None = None, out: str = "features"):
+    """Fit and apply an MLlib pipeline: optional label indexer, per-column min-max scalers, assembler.
+
+    ``scaled`` columns are scaled onto [-1, 1]; a ``label`` column is indexed by
+    descending frequency into ``<label>_idx`` and appended to the features.
+    Returns ``(model, transformed)``.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler
+
+    stages, cols = [], []
+    for c in inputs:
+        if c in scaled:
+            stages.append(VectorAssembler(inputCols=[c], outputCol=f"_{c}_v"))
+            stages.append(MinMaxScaler(inputCol=f"_{c}_v", outputCol=f"_{c}_s", min=-1.0, max=1.0))
+            cols.append(f"_{c}_s")
+        else:
+            cols.append(c)
+    if label is not None:
+        stages.append(StringIndexer(inputCol=label, outputCol=f"{label}_idx", stringOrderType="frequencyDesc"))
+        cols.append(f"{label}_idx")
+    stages.append(VectorAssembler(inputCols=cols, outputCol=out))
+    model = Pipeline(stages=stages).fit(df)
+    return model, model.transform(df)
+
+
 def assemble(df: DataFrame, cols, out: str = "features", as_vector: bool = False) -> DataFrame:
     """Concatenate scalar columns, in order, into one array (or ML vector) column."""
     arr = F.array(*[F.col(c).cast("double") for c in cols])
