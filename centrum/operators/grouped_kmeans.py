@@ -41,8 +41,10 @@ from centrum.session import cut_lineage, ship_by_value
 # Groups up to this many are held on the driver between rounds and sent to the
 # point scan with each round; more groups are checkpointed and joined with a shuffle.
 DRIVER_STATE_LIMIT = 200_000
-# Driver-held centres up to this many numbers travel as one constant map in the
-# plan (no join at all); larger states are broadcast and joined.
+# Driver-held state of up to this many groups and numbers travels as one constant
+# map in the plan (no join at all); a map lookup scans its keys, so more groups
+# are broadcast and hash-joined instead.
+LITERAL_STATE_GROUPS = 16
 LITERAL_STATE_VALUES = 250_000
 
 STATE_COLS = ("k", "centres", "done", "rounds")
@@ -133,7 +135,7 @@ class GroupedKMeans:
         """
         names = list(extra or {})
         size = sum(len(r["centres"]) * max(1, len(r["centres"][0]) if r["centres"] else 1) for r in rows)
-        if size <= LITERAL_STATE_VALUES:
+        if size <= LITERAL_STATE_VALUES and len(rows) <= LITERAL_STATE_GROUPS:
             payload = {"|".join(str(v) for v in r["key"]): [r["k"], r["centres"], *[extra[n][r["key"]] for n in names]]
                        for r in rows}
             entry_type = "struct<k:int,centres:array<array<double>>" + "".join(f",{n}:double" for n in names) + ">"
@@ -149,6 +151,24 @@ class GroupedKMeans:
         data = [(*r["key"], r["k"], r["centres"], *[float(extra[n][r["key"]]) for n in names]) for r in rows]
         return pts.join(F.broadcast(self.spark.createDataFrame(data, T.StructType(fields))), self.group)
 
+    def _first_distinct_single(self, row: dict, order: Column) -> None:
+        """First ``k`` distinct points of a single group from one distributed top-m, m grown if copies crowd it."""
+        k, m = row["k"], max(64, 8 * row["k"])
+        while True:
+            got = self.points.select("x", order.alias("_ord")).orderBy("_ord").limit(m).collect()
+            seen, firsts = set(), []
+            for r in got:
+                t = tuple(r["x"])
+                if t not in seen:
+                    seen.add(t)
+                    firsts.append(list(t))
+                    if len(firsts) == k:
+                        break
+            if len(firsts) == k or len(got) < m:
+                row["centres"] = firsts
+                return
+            m *= 8
+
     def _grow_small(self, rows: list[dict], order: Column, target, max_rounds: int) -> None:
         g = self.group
         pts = self.points.select(*g, "x", order.alias("_ord"))
@@ -300,7 +320,10 @@ class GroupedKMeans:
         if self.small:
             rows = [{"key": self._key(r), "k": int(r["k"]), "centres": [], "done": False, "rounds": 0,
                      "counts": []} for r in ks.collect()]
-            self._grow_small(rows, F.col(order), lambda r: r["k"], max([r["k"] for r in rows], default=0))
+            if len(rows) == 1:
+                self._first_distinct_single(rows[0], F.col(order))
+            else:
+                self._grow_small(rows, F.col(order), lambda r: r["k"], max([r["k"] for r in rows], default=0))
             return self._frame(rows)
         return self.grow_distinct(_materialise(self.empty_state(ks), self.small), F.col(order))
 
@@ -398,6 +421,10 @@ class GroupedKMeans:
     def assign(self, state: DataFrame) -> DataFrame:
         """Every point with its nearest final centre: ``(group..., _id, cluster, dist2)`` plus ``x``."""
         g = self.group
+        if self.small:
+            n = nearest_of("x", "centres")
+            return (self._with_centres(self.points, self._rows(state))
+                    .select(*g, "_id", "x", n["cluster"].alias("cluster"), n["dist2"].alias("dist2")))
         n = nearest_of("x", "centres")
         return (_joined(self.points, state.select(*g, "centres"), g, self.small)
                 .select(*g, "_id", "x", n["cluster"].alias("cluster"), n["dist2"].alias("dist2")))

@@ -10,6 +10,7 @@ plain projections and aggregates that stay in whole-stage code generation.
 
 from __future__ import annotations
 
+import contextlib
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
@@ -37,6 +38,17 @@ def _vectors(points: DataFrame, features) -> DataFrame:
     return points.select(array_to_vector(arr).alias("features"))
 
 
+def _held(points: DataFrame, features):
+    """The feature columns, cached and balanced unless the caller already holds ``points`` cached.
+
+    MLlib is handed an uncached vector column on top, so it caches its own
+    training instances for the iterations.
+    """
+    if points.storageLevel.useMemory or points.storageLevel.useDisk:
+        return contextlib.nullcontext(points.select(*features))
+    return persisted(points.select(*features), balance=True)
+
+
 def _fit(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> list[list[float]]:
     model = KMeans(k=check_k(k), seed=seed, maxIter=max_iter, tol=tol,
                    featuresCol="features", initMode="k-means||").fit(vectors)
@@ -49,8 +61,8 @@ def fit_kmeans(points: DataFrame, features, k: int, seed: int = SEED,
 
     Fewer distinct points than ``k`` give fewer centres, as in MLlib.
     """
-    with persisted(_vectors(points, features)) as vectors:
-        return _fit(vectors, k, seed, max_iter, tol)
+    with _held(points, features) as pts:
+        return _fit(_vectors(pts, features), k, seed, max_iter, tol)
 
 
 def fit_sweep(points: DataFrame, features, ks, seed: int = SEED, max_iter: int = MAX_ITER,
@@ -59,8 +71,8 @@ def fit_sweep(points: DataFrame, features, ks, seed: int = SEED, max_iter: int =
     ks = [check_k(k) for k in ks]
     if not ks:
         return {}
-    with persisted(_vectors(points, features)) as vectors:
-        return {k: _fit(vectors, k, seed, max_iter, tol) for k in ks}
+    with _held(points, features) as pts:
+        return {k: _fit(_vectors(pts, features), k, seed, max_iter, tol) for k in ks}
 
 
 def centres_frame(spark: SparkSession, centres, names) -> DataFrame:

@@ -138,7 +138,7 @@ def csv_plain_centres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """k=5 centres of (a, b) from two-column files; profiles a and b and writes the centres."""
     files, lines = _tables(spark, root)
     pts = file_points(files, lines, 2).select("a", "b")
-    with persisted(pts):
+    with persisted(pts, balance=True) as pts:
         _save(spark, "csv_plain_centres_profile", column_stats(pts, ["a", "b"]))
         return _save(spark, "csv_plain_centres", cluster_points(pts, ("a", "b"), k))
 
@@ -147,7 +147,7 @@ def csv_scaled_centres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """k=5 centres of (a, b, scaled c) from three-column files, c in original units; written."""
     files, lines = _tables(spark, root)
     pts = file_points(files, lines, 3).select("a", "b", "c")
-    with persisted(pts):
+    with persisted(pts, balance=True) as pts:
         _save(spark, "csv_scaled_centres_describe", describe(pts, ["a", "b", "c"]))
         return _save(spark, "csv_scaled_centres", cluster_scaled(pts, k))
 
@@ -156,7 +156,7 @@ def csv_fatal_hotspots(spark: SparkSession, root: str, k: int = 5, threshold: fl
     """Hotspot centres of (a, b, Fatal indicator) from three-column files; written."""
     files, lines = _tables(spark, root)
     pts = file_points(files, lines, 3).select("a", "b", fatal_flag("label", FATAL).alias("f"))
-    with persisted(pts):
+    with persisted(pts, balance=True) as pts:
         return _save(spark, "csv_fatal_hotspots", label_hotspots(pts, k, threshold))
 
 

@@ -221,7 +221,7 @@ def warm_start_kmeans(spark: SparkSession, root: str, max_iter: int = 20, tol: f
                            F.transform("centres", lambda c: c["x"]).alias("centres"),
                            F.transform("centres", lambda c: c["cluster"]).alias("_ids"), "dims")
     ids = state0.select("model_id", "_ids", "dims")
-    with persisted(points):
+    with persisted(points, balance=True) as points:
         n_models = models.count()
         engine = GroupedKMeans(points, "model_id", 3, n_models)
         state = engine.run(state0.select("model_id", "k", "centres", F.lit(False).alias("done"),

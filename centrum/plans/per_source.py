@@ -56,7 +56,7 @@ def _groups_with(points: DataFrame, k: int, min_points: int = 1) -> DataFrame:
 def per_source_centres(spark: SparkSession, root: str, k: int = K) -> DataFrame:
     """k=5 centres of (a, b) for every source with usable readings."""
     pts = _points(usable_points(_measurements(spark, root), ("a", "b"), extra=("source_id",)), ("a", "b"))
-    with persisted(pts):
+    with persisted(pts, balance=True) as pts:
         _, state = fit_groups(pts, "source_id", 2, _groups_with(pts, k))
         out = centres_table(state, "source_id")
         return cut_lineage(out.select("source_id", F.col("cluster").cast("int"),
@@ -68,7 +68,7 @@ def per_source_hotspots(spark: SparkSession, root: str, k: int = K,
     """Per source with at least k points: centres of (a, b, Fatal indicator) whose share exceeds ``threshold``."""
     base = usable_points(_measurements(spark, root), ("a", "b"), with_label=True, extra=("source_id",))
     pts = _points(base, ("a", "b", "f"))
-    with persisted(pts):
+    with persisted(pts, balance=True) as pts:
         _, state = fit_groups(pts, "source_id", 3, _groups_with(pts, k, k))
         out = centres_table(state, "source_id").select(
             "source_id", F.col("centre")[0].alias("a"), F.col("centre")[1].alias("b"),
@@ -84,10 +84,11 @@ def per_source_elbow(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
     """
     ks = list(ks)
     base = usable_points(_measurements(spark, root), ("a", "b"), with_label=True, extra=("source_id",))
-    pts = _points(base, ("a", "b", "f")).select(
-        "source_id", F.explode(F.array(*[F.lit(k) for k in ks])).alias("_kg"), "_id", "x")
-    with persisted(pts):
-        groups = pts.select("source_id", "_kg").distinct().withColumn("k", F.col("_kg"))
+    pts = _points(base, ("a", "b", "f"))
+    with persisted(pts, balance=True) as held:
+        pts = held.select("source_id", F.explode(F.array(*[F.lit(k) for k in ks])).alias("_kg"), "_id", "x")
+        groups = held.select("source_id").distinct().select(
+            "source_id", F.explode(F.array(*[F.lit(k) for k in ks])).alias("_kg")).withColumn("k", F.col("_kg"))
         engine, state = fit_groups(pts, ["source_id", "_kg"], 3, groups)
         cost = engine.assign(state).groupBy("source_id", "_kg").agg(F.sum("dist2").alias("cost"))
         return cut_lineage(cost.select("source_id", F.col("_kg").cast("int").alias("k"), "cost"))
@@ -106,7 +107,7 @@ def train_source_models(spark: SparkSession, root: str, k: int = K) -> DataFrame
     s = F.when(F.col("cmax") == F.col("cmin"), F.lit(0.0)).otherwise(
         (F.col("c") - F.col("cmin")) / (F.col("cmax") - F.col("cmin")) * F.lit(2.0) - F.lit(1.0))
     pts = _points(base.join(b, "source_id").withColumn("s", s), ("a", "b", "s"))
-    with persisted(pts):
+    with persisted(pts, balance=True) as pts:
         groups = bounds.where(F.col("points") >= k).select("source_id", F.lit(k).alias("k"))
         _, state = fit_groups(pts, "source_id", 3, groups)
         model_id = F.abs(F.xxhash64(F.lit("centrum-model"), F.col("source_id")))

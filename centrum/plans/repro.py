@@ -70,7 +70,7 @@ def _measurements(spark: SparkSession, root: str) -> DataFrame:
 
 def repro_centres(points: DataFrame, features=("a", "b"), k: int = K, group: str | None = None) -> DataFrame:
     """Final centres ``([group,] cluster, <features>)`` of the reproducible fit."""
-    with persisted(points):
+    with persisted(points, balance=True) as points:
         _, state = fit_repro(points, features, k, group)
         return _centres(state, list(features), group)
 
@@ -89,7 +89,7 @@ def repro_centres_by_source(spark: SparkSession, root: str) -> DataFrame:
 def scaled_centres_repro(spark: SparkSession, root: str) -> DataFrame:
     """Reproducible k=5 centres of (a, b, c scaled to [-1, 1]), c restored to original units."""
     points = usable_points(_measurements(spark, root), ("a", "b", "c"))
-    with persisted(points):
+    with persisted(points, balance=True) as points:
         b = learn_bounds(points, ["c"])["c"]
         scaled = points.select("reading_id", "a", "b", scale("c", b).alias("s"))
         centres = repro_centres(scaled, ("a", "b", "s"))
@@ -117,7 +117,7 @@ def elbow_curve_repro(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
     ks = list(ks)
     points = usable_points(_measurements(spark, root), ("a", "b"), with_label=True)
     feats = ["a", "b", "f"]
-    with persisted(points):
+    with persisted(points, balance=True) as points:
         base = _prepare(points, feats, None)
         engine0 = GroupedKMeans(base, ALL, 3, 1)
         groups0 = base.sparkSession.createDataFrame([(0, max(ks))], f"{ALL} int, k int")
@@ -127,16 +127,14 @@ def elbow_curve_repro(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
             [(k, k, [list(c) for c in firsts[:k]], False, 0) for k in ks],
             "g int, k int, centres array<array<double>>, done boolean, rounds int")
         per_k = base.select(F.explode(F.array(*[F.lit(k) for k in ks])).alias("g"), "_id", "x")
-        with persisted(per_k):
-            engine = GroupedKMeans(per_k, "g", 3, len(ks))
-            state = engine.run(starts, max_iter=ROUNDS, tol=None, update="fixed")
-            rows = (engine.assign(state).groupBy("g").agg(F.sum("dist2").alias("cost"))
-                    .collect())
+        engine = GroupedKMeans(per_k, "g", 3, len(ks))
+        state = engine.run(starts, max_iter=ROUNDS, tol=None, update="fixed")
+        rows = engine.assign(state).groupBy("g").agg(F.sum("dist2").alias("cost")).collect()
     return spark.createDataFrame(sorted((int(r["g"]), float(r["cost"])) for r in rows), "k int, cost double")
 
 
 def _assigned(points: DataFrame, features):
-    with persisted(points):
+    with persisted(points, balance=True) as points:
         engine, state = fit_repro(points, features)
         assigned = engine.assign(state).select(
             F.col("_id").alias("reading_id"), F.col("cluster").cast("int").alias("cluster"), "dist2")
@@ -166,7 +164,7 @@ def hotspot_readings(spark: SparkSession, root: str, threshold: float = HOTSPOT_
     """Readings whose nearest reproducible centre is a Fatal hotspot, with the trimmed label."""
     m = _measurements(spark, root)
     points = usable_points(m, ("a", "b"), with_label=True, extra=("source_id",))
-    with persisted(points):
+    with persisted(points, balance=True) as points:
         engine, state = fit_repro(points.drop("source_id"), ("a", "b", "f"))
         hot = _centres(state, ["a", "b", "f"]).where(F.col("f") > F.lit(threshold))
         assigned = engine.assign(state).select(F.col("_id").alias("reading_id"),

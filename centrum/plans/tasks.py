@@ -99,7 +99,7 @@ def elbow_curve_of(points: DataFrame, features=("a", "b", "f"), low: int = ELBOW
     An empty range gives an empty table.
     """
     ks = list(range(low, high + 1))
-    with persisted(points.select(*features)) as pts:
+    with persisted(points.select(*features), balance=True) as pts:
         models = fit_sweep(pts, features, ks, seed)
         # One row per k: small enough to hold on the driver once the points are released.
         rows = cost_by_k(pts, features, models).collect()
@@ -117,7 +117,7 @@ def silhouette_curve(points: DataFrame, features=("a", "b", "f"), low: int = ELB
     ks = list(range(low, high + 1))
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster",
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
-    with persisted(points.select(*features)) as pts:
+    with persisted(points.select(*features), balance=True) as pts:
         models = fit_sweep(pts, features, ks, seed)
         out = []
         for k, centres in models.items():
@@ -164,14 +164,14 @@ def _save(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 def plain_centres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Profile ``a`` and ``b`` of the usable readings, fit k-means on them, write the centres."""
     points = usable_points(_measurements(spark, root), ("a", "b"))
-    with persisted(points):
+    with persisted(points, balance=True) as points:
         _save(spark, "plain_centres_profile", column_stats(points, ["a", "b"]))
         return _save(spark, "plain_centres", cluster_points(points, ("a", "b"), k))
 
 
 def _scaled_job(spark: SparkSession, root: str, name: str, restore: str, k: int) -> DataFrame:
     points = usable_points(_measurements(spark, root), ("a", "b", "c"))
-    with persisted(points):
+    with persisted(points, balance=True) as points:
         _save(spark, f"{name}_describe", describe(points, ["a", "b", "c"]))
         return _save(spark, name, cluster_scaled(points, k, restore=restore))
 
@@ -189,7 +189,7 @@ def scaled_centres_stretched(spark: SparkSession, root: str, k: int = 5) -> Data
 def fully_scaled_centres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Fit on a, b and c each scaled onto [-1, 1]; centres restored to original units."""
     points = usable_points(_measurements(spark, root), ("a", "b", "c"))
-    with persisted(points):
+    with persisted(points, balance=True) as points:
         return cluster_scaled(points, k, scaled=("a", "b", "c"), plain=())
 
 
@@ -197,7 +197,7 @@ def fatal_hotspots(spark: SparkSession, root: str, k: int = 5,
                    threshold: float = HOTSPOT_THRESHOLD) -> DataFrame:
     """Centres of (a, b, Fatal indicator) whose Fatal share exceeds ``threshold``; written."""
     points = usable_points(_measurements(spark, root), ("a", "b"), with_label=True)
-    with persisted(points):
+    with persisted(points, balance=True) as points:
         return _save(spark, "fatal_hotspots", label_hotspots(points, k, threshold))
 
 

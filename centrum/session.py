@@ -47,18 +47,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over as many partitions as the session's parallelism.
+
+    Iterative jobs pass over their input many times; after a selective filter
+    or a copy-removing aggregation the input can sit in a few partitions, and
+    every round would then use a few cores. One shuffle of the narrow input
+    balances it once for all rounds.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n)
+
+
 @contextlib.contextmanager
-def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
-    """Persist ``df`` for iterative work and always release it afterwards.
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK, balance: bool = False):
+    """Persist ``df`` (balanced over all cores with ``balance``) and always release it afterwards.
 
-    Lost cached blocks are recomputed from lineage, so an executor loss slows
-    the job down but does not fail it.
+    Use the yielded DataFrame. Lost cached blocks are recomputed from lineage,
+    so an executor loss slows the job down but does not fail it.
     """
-    df.persist(level)
+    held = spread(df) if balance else df
+    held.persist(level)
     try:
-        yield df
+        yield held
     finally:
-        df.unpersist()
+        held.unpersist()
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
