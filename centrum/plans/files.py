@@ -42,8 +42,11 @@ def resent(files: DataFrame, lines: DataFrame) -> DataFrame:
     cand = (prints.join(first, ["n", "h1", "h2"])
             .select("file_id", F.col("_o.file_id").alias("original_id"), "n")
             .where(F.col("file_id") != F.col("original_id")))
+    cand = small_side(cand)
     mine = lines.join(cand, "file_id").select("file_id", "original_id", "n", "line_no", "line")
-    theirs = lines.select(F.col("file_id").alias("original_id"), "line_no", F.col("line").alias("_ol"))
+    originals = cand.select(F.col("original_id").alias("file_id")).distinct()
+    theirs = (lines.join(originals, "file_id", "left_semi")
+              .select(F.col("file_id").alias("original_id"), "line_no", F.col("line").alias("_ol")))
     same = (mine.join(theirs, ["original_id", "line_no"])
             .where(F.col("line") == F.col("_ol"))
             .groupBy("file_id", "original_id", "n").agg(F.count(F.lit(1)).alias("_m")))

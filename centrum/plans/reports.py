@@ -53,7 +53,8 @@ def quarantine_measurements(spark: SparkSession, root: str) -> DataFrame:
     """
     sources = small_side(read_table(spark, root, SOURCES, ["source_id"]).distinct()
                          .withColumn("_known", F.lit(True)))
-    m = once_per_reading(_m(spark, root)).join(sources, "source_id", "left")
+    cols = ["reading_id", "source_id", "ts", "a", "b", "c", "label"]
+    m = once_per_reading(_m(spark, root, cols)).join(sources, "source_id", "left")
     checked = m.withColumn("reason", quarantine_reason(F.col("_known").isNotNull()))
     out = output_path(spark, "quarantine_measurements")
     write_table(checked.where(F.col("reason").isNull())
