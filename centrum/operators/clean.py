@@ -17,9 +17,15 @@ from centrum.functions.columns import (FATAL, all_finite, clean_label, fatal_fla
 FEATURES = ("a", "b", "c")
 
 
-def once_per_reading(df: DataFrame, key: str = "reading_id") -> DataFrame:
-    """One row per ``key``; the rows sharing a key are copies, so any one is kept."""
-    return df.dropDuplicates([key])
+def once_per_reading(df: DataFrame) -> DataFrame:
+    """One row per reading: rows sharing a ``reading_id`` are exact copies.
+
+    Because copies are equal in every column, removing duplicate rows is the
+    same as keeping one row per ``reading_id``, and it runs as a hash
+    aggregation with map-side combining (no sort), however many copies a
+    reading has.
+    """
+    return df.distinct()
 
 
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:

@@ -31,8 +31,8 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def saved_centres(model_centres: DataFrame) -> DataFrame:
-    """Saved centres once per (model_id, cluster)."""
-    return model_centres.dropDuplicates(["model_id", "cluster"])
+    """Saved centres once per (model_id, cluster); repeated rows are exact copies."""
+    return model_centres.distinct()
 
 
 def models_table(centres: DataFrame) -> DataFrame:
@@ -78,15 +78,17 @@ def usable_for(dims: Column) -> Column:
 def score(readings: DataFrame, models: DataFrame, extra=()) -> DataFrame:
     """Readings (once per reading) of sources with a model, with their nearest centre.
 
-    ``models`` holds one model per source. The join is broadcast when the
-    model table is small; the copy removal runs after it, so readings of
-    sources without a model never reach the shuffle.
+    ``models`` holds one model per source. Readings meet the model table in a
+    broadcast join (size-checked), so readings of sources without a model are
+    dropped before the copy-removing shuffle; the centre arrays are attached
+    after it, in a second broadcast join.
     """
     cols = ["reading_id", "source_id", "a", "b", "c", *extra]
-    m = small_side(models.select("source_id", "model_id", "dims", "centres"))
-    joined = (readings.select(*dict.fromkeys(cols)).join(m, "source_id")
+    m = models.select("source_id", "model_id", "dims", "centres")
+    keys = small_side(m.select("source_id", "model_id", "dims"))
+    joined = (readings.select(*dict.fromkeys(cols)).join(keys, "source_id")
               .where(usable_for(F.col("dims"))))
-    joined = once_per_reading(joined)
+    joined = once_per_reading(joined).join(small_side(m.select("model_id", "centres")), "model_id")
     n = nearest_model_centre(feature_vector(F.col("dims")), F.col("centres"))
     return joined.withColumn("_n", n).select(
         *[c for c in joined.columns if c not in ("centres", "_n")],
