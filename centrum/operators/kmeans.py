@@ -11,6 +11,7 @@ plain projections and aggregates that stay in whole-stage code generation.
 from __future__ import annotations
 
 import contextlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
@@ -25,6 +26,8 @@ from centrum.session import persisted
 SEED = 1
 MAX_ITER = 20
 TOL = 1e-4
+# Fits of a k sweep that may run at the same time.
+SWEEP_PARALLELISM = 3
 
 
 def check_k(k) -> int:
@@ -66,13 +69,21 @@ def fit_kmeans(points: DataFrame, features, k: int, seed: int = SEED,
 
 
 def fit_sweep(points: DataFrame, features, ks, seed: int = SEED, max_iter: int = MAX_ITER,
-              tol: float = TOL) -> dict[int, list[list[float]]]:
-    """Fit a separate model per k over one persisted copy of the feature vectors."""
+              tol: float = TOL, parallelism: int = SWEEP_PARALLELISM) -> dict[int, list[list[float]]]:
+    """Fit a separate model per k over one persisted copy of the feature points.
+
+    Up to ``parallelism`` fits run at once from driver threads, as MLlib's
+    model-tuning tools do: each fit's jobs are small and mostly wait on job
+    latency, so overlapping them uses the cluster better. Each running fit
+    caches its own training instances, which bounds the useful parallelism.
+    """
     ks = [check_k(k) for k in ks]
     if not ks:
         return {}
     with _held(points, features) as pts:
-        return {k: _fit(_vectors(pts, features), k, seed, max_iter, tol) for k in ks}
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+            fits = {k: pool.submit(_fit, _vectors(pts, features), k, seed, max_iter, tol) for k in ks}
+            return {k: f.result() for k, f in fits.items()}
 
 
 def centres_frame(spark: SparkSession, centres, names) -> DataFrame:

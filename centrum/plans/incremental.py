@@ -14,6 +14,8 @@ is written so that a rerun after a stop neither loses nor repeats rows:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,14 +179,17 @@ def run_tasks(spark: SparkSession, measurements: DataFrame, run_dir: str, k: int
         "fatal_hotspots": lambda: label_hotspots(abf, k),
         "elbow_curve": lambda: elbow_curve_of(abf, ("a", "b", "f")),
     }
-    out = []
-    for name, job in jobs.items():
+    def run(name):
         path = f"{run_dir}/{name}"
         resumed = path_exists(spark, f"{path}/_SUCCESS")
         if not resumed:
-            with persisted(job()) as result:
+            with persisted(jobs[name]()) as result:
                 result.write.mode("overwrite").parquet(path)
-        out.append((name, spark.read.parquet(path).count(), resumed, path))
+        return name, spark.read.parquet(path).count(), resumed, path
+
+    # The four analyses are independent: run the unfinished ones side by side.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        out = list(pool.map(run, jobs))
     return spark.createDataFrame(out, "task string, rows long, resumed boolean, path string")
 
 

@@ -15,6 +15,8 @@ fits, and writes its result table under the shared folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 
 from centrum.operators.clean import usable_points
 from centrum.operators.features import learn_bounds, scale, unscale_value
-from centrum.operators.kmeans import SEED, centres_frame, cost_by_k, fit_kmeans, fit_sweep, nearest
+from centrum.operators.kmeans import (SEED, SWEEP_PARALLELISM, centres_frame, cost_by_k, fit_kmeans, fit_sweep,
+                                      nearest)
 from centrum.operators.stats import column_stats, describe
 from centrum.session import output_path, persisted, write_table
 from centrum.sources.tables import MEASUREMENTS, read_table
@@ -119,12 +122,15 @@ def silhouette_curve(points: DataFrame, features=("a", "b", "f"), low: int = ELB
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
     with persisted(points.select(*features), balance=True) as pts:
         models = fit_sweep(pts, features, ks, seed)
-        out = []
-        for k, centres in models.items():
+
+        def score(k):
+            centres = models[k]
             scored = pts.select(array_to_vector(F.array(*[F.col(c) for c in features])).alias("features"),
                                 nearest(features, centres)["cluster"].cast("double").alias("cluster"))
-            value = evaluator.evaluate(scored) if len(centres) > 1 else None
-            out.append((k, len(centres), value))
+            return k, len(centres), (evaluator.evaluate(scored) if len(centres) > 1 else None)
+
+        with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
+            out = list(pool.map(score, models))
     return points.sparkSession.createDataFrame(out, "k int, centres int, silhouette double")
 
 
