@@ -53,16 +53,27 @@ CENTRES_TYPE = T.ArrayType(T.ArrayType(T.DoubleType()))
 
 # ---------------------------------------------------------------- expressions
 
-def nearest_of(x: str | Column, centres: str | Column) -> Column:
+def nearest_of(x: str | Column, centres: str | Column, dims: int | None = None) -> Column:
     """``struct(dist2, cluster)`` of the nearest centre in an array of centres.
 
     Structs compare by distance first and index second, so ties go to the
-    lower cluster number.
+    lower cluster number. With ``dims`` (every point and centre has exactly
+    that many coordinates) the distance is written out term by term, one
+    lambda per centre instead of nested array functions; the terms are added
+    in the same order either way.
     """
     x = F.col(x) if isinstance(x, str) else x
     cs = F.col(centres) if isinstance(centres, str) else centres
-    return F.array_min(F.transform(cs, lambda c, i: F.struct(array_sq_dist(x, c).alias("dist2"),
-                                                             i.alias("cluster"))))
+
+    def dist(c):
+        if dims is None:
+            return array_sq_dist(x, c)
+        d = (x[0] - c[0]) * (x[0] - c[0])
+        for j in range(1, dims):
+            d = d + (x[j] - c[j]) * (x[j] - c[j])
+        return d
+
+    return F.array_min(F.transform(cs, lambda c, i: F.struct(dist(c).alias("dist2"), i.alias("cluster"))))
 
 
 def uniform(seed: int, salt: int, key: Column) -> Column:
@@ -92,7 +103,9 @@ def _joined(points: DataFrame, state: DataFrame, group, small: bool) -> DataFram
 class GroupedKMeans:
     """Driver of the per-group rounds over one persisted point table."""
 
-    def __init__(self, points: DataFrame, group, dims: int, n_groups: int | None = None):
+    def __init__(self, points: DataFrame, group, dims: int, n_groups: int | None = None,
+                 fixed_dims: bool = False):
+        self.fixed = dims if fixed_dims else None
         self.group = _group_cols(group)
         self.points = points.select(*self.group, "_id", "x")
         self.spark = points.sparkSession
@@ -169,6 +182,32 @@ class GroupedKMeans:
                 return
             m *= 8
 
+    def _round_sums(self, active: list[dict], update: str, scale: float) -> DataFrame:
+        """Per group and nearest centre: point count and coordinate sums of one round.
+
+        Each task assigns its Arrow batches of points with NumPy against the
+        round's centres (shipped in the task closure; the driver-held state is
+        small) and emits one partial row per group and centre it saw; Spark then
+        adds the partials up by group and centre. With ``update="fixed"`` the
+        sums are of ``floor(x * scale + 0.5)`` as exact integers.
+        """
+        g, dims = self.group, self.dims
+        centres = {r["key"]: np.array(r["centres"], dtype=float) for r in active}
+        fixed = update == "fixed"
+        cols = [*g, *[F.try_element_at("x", F.lit(j + 1)).alias(f"_x{j}") for j in range(dims)]]
+        sum_type = T.LongType() if fixed else T.DoubleType()
+        schema = T.StructType(list(self._key_schema.fields)
+                              + [T.StructField("cluster", T.IntegerType()), T.StructField("_n", T.LongType())]
+                              + [T.StructField(f"_s{j}", sum_type) for j in range(dims)])
+        ship_by_value()
+        partial = self.points.select(*cols).mapInPandas(
+            lambda it: _partial_sums(it, g, dims, centres, fixed, scale), schema)
+        aggs = [F.sum("_n").alias("_n")]
+        for j in range(dims):
+            s_j = F.col(f"_s{j}").cast("decimal(38,0)") if fixed else F.col(f"_s{j}")
+            aggs.append(F.sum(s_j).alias(f"_s{j}"))
+        return partial.groupBy(*g, "cluster").agg(*aggs)
+
     def _grow_small(self, rows: list[dict], order: Column, target, max_rounds: int) -> None:
         g = self.group
         pts = self.points.select(*g, "x", order.alias("_ord"))
@@ -198,14 +237,14 @@ class GroupedKMeans:
             if not live:
                 break
             costed = self._with_centres(self.points, live).withColumn(
-                "_cost", nearest_of("x", "centres")["dist2"])
+                "_cost", nearest_of("x", "centres", self.fixed)["dist2"])
             totals = {self._key(t): t["_total"] for t in
                       costed.groupBy(*g).agg(F.sum("_cost").alias("_total")).collect()}
             live = [r for r in live if (totals.get(r["key"]) or 0.0) > 0]
             if not live:
                 break
             picked = (self._with_centres(self.points, live, {"_total": totals})
-                      .withColumn("_cost", nearest_of("x", "centres")["dist2"])
+                      .withColumn("_cost", nearest_of("x", "centres", self.fixed)["dist2"])
                       .where(uniform(seed, step, F.col("_id"))
                              < F.lit(2.0) * F.col("k") * F.col("_cost") / F.col("_total"))
                       .groupBy(*g).agg(F.collect_list("x").alias("_new")).collect())
@@ -222,7 +261,7 @@ class GroupedKMeans:
         if over:
             weights = {}
             for w in (self._with_centres(self.points, over)
-                      .select(*g, nearest_of("x", "centres")["cluster"].alias("_c"))
+                      .select(*g, nearest_of("x", "centres", self.fixed)["cluster"].alias("_c"))
                       .groupBy(*g, "_c").agg(F.count(F.lit(1)).alias("_w")).collect()):
                 weights.setdefault(self._key(w), {})[w["_c"]] = w["_w"]
             for r in over:
@@ -246,14 +285,8 @@ class GroupedKMeans:
                     r["done"] = True
             if not active:
                 break
-            assigned = self._with_centres(self.points, active).select(
-                *g, "x", nearest_of("x", "centres")["cluster"].alias("cluster"))
-            aggs = [F.count(F.lit(1)).alias("_n")]
-            for i in range(self.dims):
-                v = F.try_element_at("x", F.lit(i + 1))
-                aggs.append(F.sum(fixed_point(v, scale) if update == "fixed" else v).alias(f"_s{i}"))
             sums: dict = {}
-            for s_ in assigned.groupBy(*g, "cluster").agg(*aggs).collect():
+            for s_ in self._round_sums(active, update, scale).collect():
                 sums.setdefault(self._key(s_), {})[s_["cluster"]] = s_
             for r in active:
                 mine = sums.get(r["key"], {})
@@ -346,7 +379,7 @@ class GroupedKMeans:
         pts = self.points
         for step in range(1, steps + 1):
             costed = _joined(pts, state.select(*g, "k", "centres"), g, self.small).withColumn(
-                "_cost", nearest_of("x", "centres")["dist2"])
+                "_cost", nearest_of("x", "centres", self.fixed)["dist2"])
             totals = _materialise(costed.groupBy(*g).agg(F.sum("_cost").alias("_total")), self.small)
             picked = (_joined(costed, totals, g, self.small)
                       .where((F.col("_total") > 0) & (uniform(seed, step, F.col("_id"))
@@ -358,7 +391,7 @@ class GroupedKMeans:
                 .drop("_new"), self.small)
         state = self.grow_distinct(state, uniform(seed, steps + 1, F.col("_id")))
         weights = (_joined(pts, state.select(*g, "centres"), g, self.small)
-                   .select(*g, nearest_of("x", "centres")["cluster"].alias("_c"))
+                   .select(*g, nearest_of("x", "centres", self.fixed)["cluster"].alias("_c"))
                    .groupBy(*g, "_c").agg(F.count(F.lit(1)).alias("_w"))
                    .groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("_c", "_w"))).alias("_wm")))
         cands = state.join(weights, g, "left")
@@ -389,7 +422,7 @@ class GroupedKMeans:
                 break
             active = state.where(~F.col("done")).select(*g, "centres")
             assigned = _joined(self.points, active, g, self.small).select(
-                *g, "x", nearest_of("x", "centres")["cluster"].alias("cluster"))
+                *g, "x", nearest_of("x", "centres", self.fixed)["cluster"].alias("cluster"))
             aggs = [F.count(F.lit(1)).alias("_n")]
             for i in range(self.dims):
                 v = F.try_element_at("x", F.lit(i + 1))
@@ -422,10 +455,10 @@ class GroupedKMeans:
         """Every point with its nearest final centre: ``(group..., _id, cluster, dist2)`` plus ``x``."""
         g = self.group
         if self.small:
-            n = nearest_of("x", "centres")
+            n = nearest_of("x", "centres", self.fixed)
             return (self._with_centres(self.points, self._rows(state))
                     .select(*g, "_id", "x", n["cluster"].alias("cluster"), n["dist2"].alias("dist2")))
-        n = nearest_of("x", "centres")
+        n = nearest_of("x", "centres", self.fixed)
         return (_joined(self.points, state.select(*g, "centres"), g, self.small)
                 .select(*g, "_id", "x", n["cluster"].alias("cluster"), n["dist2"].alias("dist2")))
 
@@ -436,6 +469,56 @@ def centres_table(state: DataFrame, group) -> DataFrame:
     return state.select(*g, F.posexplode("centres").alias("cluster", "centre"))
 
 
+# ---------------------------------------------------------------- one round on a task
+
+def _partial_sums(batches, group, dims: int, centres: dict, fixed: bool, scale: float):
+    """Assign a task's points to their nearest centres and sum them per group and centre.
+
+    All groups of a batch are handled at once: each row picks up its group's
+    centre set (padded to the largest k with infinitely far centres), squared
+    distances ``(x0 - c0)^2 + (x1 - c1)^2 + ...`` are added left to right, and
+    ties go to the lower centre (``argmin`` keeps the first), as everywhere else.
+    """
+    keys = list(centres)
+    kmax = max(len(c) for c in centres.values())
+    table = np.full((len(keys), kmax, dims), np.inf)
+    for i, key in enumerate(keys):
+        c = centres[key]
+        table[i, :len(c), :c.shape[1]] = c
+    sizes = np.array([centres[k].shape[1] for k in keys])
+    index = pd.MultiIndex.from_tuples(keys) if len(group) > 1 else pd.Index([k[0] for k in keys])
+    cols = [f"_x{j}" for j in range(dims)]
+    names = [*group, "cluster", "_n", *[f"_s{j}" for j in range(dims)]]
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        rows = pd.MultiIndex.from_frame(pdf[list(group)]) if len(group) > 1 else pd.Index(pdf[group[0]])
+        gi = index.get_indexer(rows)
+        keep = gi >= 0
+        gi = gi[keep]
+        x = pdf[cols].to_numpy(dtype=float)[keep]
+        cs = table[gi]
+        dist = np.zeros((len(gi), kmax))
+        for j in range(dims):
+            used = sizes[gi] > j
+            term = (x[:, None, j] - cs[:, :, j]) * (x[:, None, j] - cs[:, :, j])
+            dist = np.where(used[:, None], dist + term if j else term, dist)
+        lab = dist.argmin(axis=1)
+        cell = gi * kmax + lab
+        n = np.bincount(cell, minlength=len(keys) * kmax)
+        vals = np.floor(x * scale + 0.5) if fixed else x
+        sums = [np.bincount(cell, weights=np.nan_to_num(vals[:, j]), minlength=len(keys) * kmax)
+                for j in range(dims)]
+        out = []
+        for c in np.nonzero(n)[0]:
+            key, k = keys[c // kmax], int(c % kmax)
+            d = int(sizes[c // kmax])
+            row = [*key, k, int(n[c])]
+            row += [(int(sums[j][c]) if fixed else float(sums[j][c])) if j < d else None for j in range(dims)]
+            out.append(row)
+        yield pd.DataFrame(out, columns=names)
+
+
 # ---------------------------------------------------------------- candidate reduction
 
 def _key_seed(key: tuple) -> int:

@@ -33,7 +33,7 @@ def fit_groups(points: DataFrame, group, dims: int, ks: DataFrame, seed: int = S
     """
     ks = cut_lineage(ks)
     n_groups = ks.count()
-    engine = GroupedKMeans(points, group, dims, n_groups)
+    engine = GroupedKMeans(points, group, dims, n_groups, fixed_dims=True)
     state = engine.kmeans_parallel(ks, seed)
     return engine, engine.run(state, max_iter, tol)
 

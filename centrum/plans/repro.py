@@ -46,7 +46,7 @@ def fit_repro(points: DataFrame, features, k: int = K, group: str | None = None,
     g = group or ALL
     groups = pts.select(g).distinct().withColumn("k", F.lit(k))
     n_groups = groups.count()
-    engine = GroupedKMeans(pts, g, len(features), n_groups)
+    engine = GroupedKMeans(pts, g, len(features), n_groups, fixed_dims=True)
     state = engine.first_distinct(groups)
     state = engine.run(state, max_iter=rounds, tol=None, update="fixed")
     return engine, state
@@ -119,7 +119,7 @@ def elbow_curve_repro(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
     feats = ["a", "b", "f"]
     with persisted(points, balance=True) as points:
         base = _prepare(points, feats, None)
-        engine0 = GroupedKMeans(base, ALL, 3, 1)
+        engine0 = GroupedKMeans(base, ALL, 3, 1, fixed_dims=True)
         groups0 = base.sparkSession.createDataFrame([(0, max(ks))], f"{ALL} int, k int")
         firsts = engine0.first_distinct(groups0).first()["centres"]
         spark = points.sparkSession
@@ -127,7 +127,7 @@ def elbow_curve_repro(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
             [(k, k, [list(c) for c in firsts[:k]], False, 0) for k in ks],
             "g int, k int, centres array<array<double>>, done boolean, rounds int")
         per_k = base.select(F.explode(F.array(*[F.lit(k) for k in ks])).alias("g"), "_id", "x")
-        engine = GroupedKMeans(per_k, "g", 3, len(ks))
+        engine = GroupedKMeans(per_k, "g", 3, len(ks), fixed_dims=True)
         state = engine.run(starts, max_iter=ROUNDS, tol=None, update="fixed")
         rows = engine.assign(state).groupBy("g").agg(F.sum("dist2").alias("cost")).collect()
     return spark.createDataFrame(sorted((int(r["g"]), float(r["cost"])) for r in rows), "k int, cost double")
