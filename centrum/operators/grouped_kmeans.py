@@ -186,10 +186,10 @@ class GroupedKMeans:
         """Per group and nearest centre: point count and coordinate sums of one round.
 
         Each task assigns its Arrow batches of points with NumPy against the
-        round's centres (shipped in the task closure; the driver-held state is
-        small) and emits one partial row per group and centre it saw; Spark then
-        adds the partials up by group and centre. With ``update="fixed"`` the
-        sums are of ``floor(x * scale + 0.5)`` as exact integers.
+        round's centres (a broadcast variable, sent once per executor) and emits
+        one partial row per group and centre it saw; Spark then adds the
+        partials up by group and centre. With ``update="fixed"`` the sums are
+        of ``floor(x * scale + 0.5)`` as exact integers.
         """
         g, dims = self.group, self.dims
         centres = {r["key"]: np.array(r["centres"], dtype=float) for r in active}
@@ -200,13 +200,14 @@ class GroupedKMeans:
                               + [T.StructField("cluster", T.IntegerType()), T.StructField("_n", T.LongType())]
                               + [T.StructField(f"_s{j}", sum_type) for j in range(dims)])
         ship_by_value()
+        shared = self.spark.sparkContext.broadcast(centres)
         partial = self.points.select(*cols).mapInPandas(
-            lambda it: _partial_sums(it, g, dims, centres, fixed, scale), schema)
+            lambda it: _partial_sums(it, g, dims, shared.value, fixed, scale), schema)
         aggs = [F.sum("_n").alias("_n")]
         for j in range(dims):
             s_j = F.col(f"_s{j}").cast("decimal(38,0)") if fixed else F.col(f"_s{j}")
             aggs.append(F.sum(s_j).alias(f"_s{j}"))
-        return partial.groupBy(*g, "cluster").agg(*aggs)
+        return partial.groupBy(*g, "cluster").agg(*aggs), shared
 
     def _grow_small(self, rows: list[dict], order: Column, target, max_rounds: int) -> None:
         g = self.group
@@ -286,7 +287,10 @@ class GroupedKMeans:
             if not active:
                 break
             sums: dict = {}
-            for s_ in self._round_sums(active, update, scale).collect():
+            round_sums, shared = self._round_sums(active, update, scale)
+            collected = round_sums.collect()
+            shared.unpersist()
+            for s_ in collected:
                 sums.setdefault(self._key(s_), {})[s_["cluster"]] = s_
             for r in active:
                 mine = sums.get(r["key"], {})
