@@ -91,3 +91,10 @@ def utc_day(ts: str | Column = "ts") -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / F.lit(micros_per_day)).cast("int"))
+
+
+def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in whole seconds, truncated toward zero (integer arithmetic on microseconds)."""
+    micros = F.unix_micros(col_(end)) - F.unix_micros(col_(start))
+    # The remainder takes the sign of the dividend, so this rounds toward zero.
+    return ((micros - micros % F.lit(1_000_000)) / F.lit(1_000_000)).cast("long")

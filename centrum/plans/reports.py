@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.functions.columns import FATAL, all_finite, finite, known_label, trim_ws, utc_day
+from centrum.functions.columns import (FATAL, all_finite, finite, known_label, trim_ws, utc_day,
+                                       whole_seconds_between)
 from centrum.operators.clean import (clean_points as clean_points_of, dedupe_measurements as dedupe_of,
                                      once_per_reading, quarantine_reason, usable_points)
 from centrum.operators.features import index_labels, learn_bounds, scale
@@ -187,7 +188,7 @@ def late_arrivals_daily(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy(utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum((delay > F.lit(MICROS_PER_DAY)).cast("long")).alias("late"),
-        F.max(F.floor(delay / F.lit(1_000_000))).cast("long").alias("max_delay_s"))
+        F.max(whole_seconds_between("ts", "ingested_at")).alias("max_delay_s"))
 
 
 def delivery_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -99,7 +99,7 @@ WHERE unknown + before + after > 0"""
 LATE_ARRIVALS_DAILY_SQL = f"""
 SELECT {UTC_DAY} AS day, count(*) AS readings,
        count(*) FILTER (epoch_us(ingested_at) - epoch_us(ts) > 86400000000) AS late,
-       max(floor((epoch_us(ingested_at) - epoch_us(ts)) / 1000000))::BIGINT AS max_delay_s
+       max(trunc((epoch_us(ingested_at) - epoch_us(ts)) / 1000000))::BIGINT AS max_delay_s
 FROM {READINGS} GROUP BY 1"""
 
 # Per source: rows, distinct readings, extra copies and readings delivered twice or more.
