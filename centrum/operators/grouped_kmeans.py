@@ -233,26 +233,34 @@ class GroupedKMeans:
         rows = [{"key": self._key(r), "k": int(r["k"]), "centres": [], "done": False, "rounds": 0,
                  "counts": []} for r in ks.collect()]
         self._grow_small(rows, uniform(seed, 0, F.col("_id")), lambda r: 1, 1)
+        dims = self.dims
+        xcols = [F.try_element_at("x", F.lit(j + 1)).alias(f"_x{j}") for j in range(dims)]
+        key_fields = list(self._key_schema.fields)
+        ship_by_value()
         for step in range(1, steps + 1):
             live = [r for r in rows if r["centres"]]
             if not live:
                 break
-            costed = self._with_centres(self.points, live).withColumn(
-                "_cost", nearest_of("x", "centres", self.fixed)["dist2"])
+            shared = self.spark.sparkContext.broadcast({r["key"]: np.array(r["centres"], dtype=float) for r in live})
+            cost_schema = T.StructType(key_fields + [T.StructField("_total", T.DoubleType())])
             totals = {self._key(t): t["_total"] for t in
-                      costed.groupBy(*g).agg(F.sum("_cost").alias("_total")).collect()}
-            live = [r for r in live if (totals.get(r["key"]) or 0.0) > 0]
-            if not live:
-                break
-            picked = (self._with_centres(self.points, live, {"_total": totals})
-                      .withColumn("_cost", nearest_of("x", "centres", self.fixed)["dist2"])
-                      .where(uniform(seed, step, F.col("_id"))
-                             < F.lit(2.0) * F.col("k") * F.col("_cost") / F.col("_total"))
-                      .groupBy(*g).agg(F.collect_list("x").alias("_new")).collect())
-            by_key = {self._key(p): p["_new"] for p in picked}
+                      self.points.select(*g, *xcols)
+                      .mapInPandas(lambda it: _cost_sums(it, g, dims, shared.value), cost_schema)
+                      .groupBy(*g).agg(F.sum("_total").alias("_total")).collect()}
+            ks = {r["key"]: r["k"] for r in live}
+            pick_schema = T.StructType(key_fields + [T.StructField(f"_x{j}", T.DoubleType()) for j in range(dims)])
+            picked = (self.points.select(*g, *xcols, uniform(seed, step, F.col("_id")).alias("_u"))
+                      .mapInPandas(lambda it: _sampled(it, g, dims, shared.value, totals, ks), pick_schema)
+                      .collect())
+            shared.unpersist()
+            by_key: dict = {}
+            for p in picked:
+                by_key.setdefault(self._key(p), []).append([p[f"_x{j}"] for j in range(dims)])
             for r in live:
+                d = len(r["centres"][0])
                 seen = {tuple(c) for c in r["centres"]}
                 for x in by_key.get(r["key"], []):
+                    x = x[:d]
                     if tuple(x) not in seen:
                         seen.add(tuple(x))
                         r["centres"].append(list(x))
@@ -261,10 +269,10 @@ class GroupedKMeans:
         over = [r for r in rows if len(r["centres"]) > r["k"]]
         if over:
             weights = {}
-            for w in (self._with_centres(self.points, over)
-                      .select(*g, nearest_of("x", "centres", self.fixed)["cluster"].alias("_c"))
-                      .groupBy(*g, "_c").agg(F.count(F.lit(1)).alias("_w")).collect()):
-                weights.setdefault(self._key(w), {})[w["_c"]] = w["_w"]
+            counted, shared = self._round_sums(over, "mean", 1.0)
+            for w in counted.collect():
+                weights.setdefault(self._key(w), {})[w["cluster"]] = w["_n"]
+            shared.unpersist()
             for r in over:
                 wm = weights.get(r["key"], {})
                 w = np.array([float(wm.get(i, 0)) for i in range(len(r["centres"]))])
@@ -475,54 +483,95 @@ def centres_table(state: DataFrame, group) -> DataFrame:
 
 # ---------------------------------------------------------------- one round on a task
 
-def _partial_sums(batches, group, dims: int, centres: dict, fixed: bool, scale: float):
-    """Assign a task's points to their nearest centres and sum them per group and centre.
+class _Centres:
+    """Centre sets of many groups, padded into one array for vectorised nearest-centre search."""
+
+    def __init__(self, centres: dict, group, dims: int):
+        self.keys = list(centres)
+        self.kmax = max(len(c) for c in centres.values())
+        self.table = np.full((len(self.keys), self.kmax, dims), np.inf)
+        for i, key in enumerate(self.keys):
+            c = centres[key]
+            self.table[i, :len(c), :c.shape[1]] = c
+        self.sizes = np.array([centres[k].shape[1] for k in self.keys])
+        self.group, self.dims = list(group), dims
+        self.index = (pd.MultiIndex.from_tuples(self.keys) if len(group) > 1
+                      else pd.Index([k[0] for k in self.keys]))
+
+    def nearest(self, pdf: pd.DataFrame):
+        """``(rows kept, group index, points, squared distances to every centre)`` of a batch.
+
+        Distances ``(x0 - c0)^2 + (x1 - c1)^2 + ...`` are added left to right;
+        padded centres are infinitely far, and ``argmin`` keeps the first of
+        equal distances, so ties go to the lower centre.
+        """
+        g = self.group
+        rows = pd.MultiIndex.from_frame(pdf[g]) if len(g) > 1 else pd.Index(pdf[g[0]])
+        gi = self.index.get_indexer(rows)
+        keep = gi >= 0
+        gi = gi[keep]
+        x = pdf[[f"_x{j}" for j in range(self.dims)]].to_numpy(dtype=float)[keep]
+        cs = self.table[gi]
+        dist = np.zeros((len(gi), self.kmax))
+        for j in range(self.dims):
+            used = self.sizes[gi] > j
+            term = (x[:, None, j] - cs[:, :, j]) * (x[:, None, j] - cs[:, :, j])
+            dist = np.where(used[:, None], dist + term if j else term, dist)
+        return keep, gi, x, dist
 
-    All groups of a batch are handled at once: each row picks up its group's
-    centre set (padded to the largest k with infinitely far centres), squared
-    distances ``(x0 - c0)^2 + (x1 - c1)^2 + ...`` are added left to right, and
-    ties go to the lower centre (``argmin`` keeps the first), as everywhere else.
-    """
-    keys = list(centres)
-    kmax = max(len(c) for c in centres.values())
-    table = np.full((len(keys), kmax, dims), np.inf)
-    for i, key in enumerate(keys):
-        c = centres[key]
-        table[i, :len(c), :c.shape[1]] = c
-    sizes = np.array([centres[k].shape[1] for k in keys])
-    index = pd.MultiIndex.from_tuples(keys) if len(group) > 1 else pd.Index([k[0] for k in keys])
-    cols = [f"_x{j}" for j in range(dims)]
+
+def _partial_sums(batches, group, dims: int, centres: dict, fixed: bool, scale: float):
+    """Assign a task's points to their nearest centres and sum them per group and centre."""
+    cs = _Centres(centres, group, dims)
     names = [*group, "cluster", "_n", *[f"_s{j}" for j in range(dims)]]
+    cells = len(cs.keys) * cs.kmax
     for pdf in batches:
         if not len(pdf):
             continue
-        rows = pd.MultiIndex.from_frame(pdf[list(group)]) if len(group) > 1 else pd.Index(pdf[group[0]])
-        gi = index.get_indexer(rows)
-        keep = gi >= 0
-        gi = gi[keep]
-        x = pdf[cols].to_numpy(dtype=float)[keep]
-        cs = table[gi]
-        dist = np.zeros((len(gi), kmax))
-        for j in range(dims):
-            used = sizes[gi] > j
-            term = (x[:, None, j] - cs[:, :, j]) * (x[:, None, j] - cs[:, :, j])
-            dist = np.where(used[:, None], dist + term if j else term, dist)
-        lab = dist.argmin(axis=1)
-        cell = gi * kmax + lab
-        n = np.bincount(cell, minlength=len(keys) * kmax)
+        _, gi, x, dist = cs.nearest(pdf)
+        cell = gi * cs.kmax + dist.argmin(axis=1)
+        n = np.bincount(cell, minlength=cells)
         vals = np.floor(x * scale + 0.5) if fixed else x
-        sums = [np.bincount(cell, weights=np.nan_to_num(vals[:, j]), minlength=len(keys) * kmax)
-                for j in range(dims)]
+        sums = [np.bincount(cell, weights=np.nan_to_num(vals[:, j]), minlength=cells) for j in range(dims)]
         out = []
         for c in np.nonzero(n)[0]:
-            key, k = keys[c // kmax], int(c % kmax)
-            d = int(sizes[c // kmax])
-            row = [*key, k, int(n[c])]
+            key, d = cs.keys[c // cs.kmax], int(cs.sizes[c // cs.kmax])
+            row = [*key, int(c % cs.kmax), int(n[c])]
             row += [(int(sums[j][c]) if fixed else float(sums[j][c])) if j < d else None for j in range(dims)]
             out.append(row)
         yield pd.DataFrame(out, columns=names)
 
 
+def _cost_sums(batches, group, dims: int, centres: dict):
+    """Per group, the summed squared distance of a task's points to their nearest centre."""
+    cs = _Centres(centres, group, dims)
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        _, gi, _, dist = cs.nearest(pdf)
+        total = np.bincount(gi, weights=dist.min(axis=1), minlength=len(cs.keys))
+        seen = np.nonzero(np.bincount(gi, minlength=len(cs.keys)))[0]
+        yield pd.DataFrame([[*cs.keys[i], float(total[i])] for i in seen], columns=[*group, "_total"])
+
+
+def _sampled(batches, group, dims: int, centres: dict, totals: dict, ks: dict):
+    """Points kept with probability ``min(1, 2 k d^2 / cost)`` (one k-means|| step), by their ``_u``."""
+    cs = _Centres(centres, group, dims)
+    tot = np.array([totals.get(k, 0.0) or 0.0 for k in cs.keys])
+    kk = np.array([ks[k] for k in cs.keys], dtype=float)
+    cols = [f"_x{j}" for j in range(dims)]
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        keep, gi, x, dist = cs.nearest(pdf)
+        cost = dist.min(axis=1)
+        u = pdf["_u"].to_numpy(dtype=float)[keep]
+        t = tot[gi]
+        chosen = (t > 0) & (u < 2.0 * kk[gi] * cost / np.where(t > 0, t, 1.0))
+        part = pdf[keep][chosen]
+        yield part[[*group, *cols]]
+
+
 # ---------------------------------------------------------------- candidate reduction
 
 def _key_seed(key: tuple) -> int:
