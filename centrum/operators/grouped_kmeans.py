@@ -210,23 +210,41 @@ class GroupedKMeans:
         return partial.groupBy(*g, "cluster").agg(*aggs), shared
 
     def _grow_small(self, rows: list[dict], order: Column, target, max_rounds: int) -> None:
-        g = self.group
-        pts = self.points.select(*g, "x", order.alias("_ord"))
-        exhausted = set()
-        for _ in range(max_rounds):
-            need = [r for r in rows if len(r["centres"]) < target(r) and r["key"] not in exhausted]
-            if not need:
-                break
-            found = {self._key(x): list(x["_new"]) for x in
-                     self._with_centres(pts, need)
-                     .where(~F.array_contains(F.col("centres"), F.col("x")))
-                     .groupBy(*g).agg(F.min_by("x", "_ord").alias("_new")).collect()}
-            for r in need:
-                x = found.get(r["key"])
-                if x is None:
-                    exhausted.add(r["key"])
-                else:
-                    r["centres"].append(x)
+        """Append to each group, least ``order`` first, distinct points not yet among its centres.
+
+        One pass: every task proposes, per group, its first ``wanted + held``
+        distinct points by ``order`` (enough to skip the ones already held),
+        and the driver keeps the globally first ``wanted`` of the proposals,
+        which is the same answer as walking all points in order.
+        """
+        g, dims = self.group, self.dims
+        wanted = {r["key"]: min(target(r), len(r["centres"]) + max_rounds) - len(r["centres"]) for r in rows}
+        need = [r for r in rows if wanted[r["key"]] > 0]
+        if not need:
+            return
+        limits = {r["key"]: wanted[r["key"]] + len(r["centres"]) for r in need}
+        pts = self.points.select(*g, *[F.try_element_at("x", F.lit(j + 1)).alias(f"_x{j}") for j in range(dims)],
+                                 order.alias("_ord"))
+        schema = T.StructType(list(self._key_schema.fields)
+                              + [T.StructField(f"_x{j}", T.DoubleType()) for j in range(dims)]
+                              + [T.StructField("_ord", pts.schema["_ord"].dataType)])
+        ship_by_value()
+        shared = self.spark.sparkContext.broadcast(limits)
+        proposals = pts.mapInPandas(lambda it: _first_distinct(it, g, dims, shared.value), schema).collect()
+        shared.unpersist()
+        by_key: dict = {}
+        for p in proposals:
+            by_key.setdefault(self._key(p), []).append(p)
+        for r in need:
+            held = {tuple(c) for c in r["centres"]}
+            for p in sorted(by_key.get(r["key"], []), key=lambda p: p["_ord"]):
+                if wanted[r["key"]] <= 0:
+                    break
+                x = tuple(p[f"_x{j}"] for j in range(dims) if p[f"_x{j}"] is not None)
+                if x not in held:
+                    held.add(x)
+                    r["centres"].append(list(x))
+                    wanted[r["key"]] -= 1
 
     def _parallel_small(self, ks: DataFrame, seed: int, steps: int) -> list[dict]:
         g = self.group
@@ -483,6 +501,23 @@ def centres_table(state: DataFrame, group) -> DataFrame:
 
 # ---------------------------------------------------------------- one round on a task
 
+def _first_distinct(batches, group, dims: int, limits: dict):
+    """Per group, the first ``limit`` distinct points of each batch by ``_ord``."""
+    cols = [f"_x{j}" for j in range(dims)]
+    keys = list(limits)
+    index = pd.MultiIndex.from_tuples(keys) if len(group) > 1 else pd.Index([k[0] for k in keys])
+    lim = np.array([limits[k] for k in keys])
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        rows = pd.MultiIndex.from_frame(pdf[list(group)]) if len(group) > 1 else pd.Index(pdf[group[0]])
+        gi = index.get_indexer(rows)
+        part = pdf[gi >= 0].assign(_gi=gi[gi >= 0]).sort_values("_ord", kind="stable")
+        part = part.drop_duplicates(["_gi", *cols])
+        part = part[part.groupby("_gi").cumcount().to_numpy() < lim[part["_gi"].to_numpy()]]
+        yield part[[*group, *cols, "_ord"]]
+
+
 class _Centres:
     """Centre sets of many groups, padded into one array for vectorised nearest-centre search."""
 
