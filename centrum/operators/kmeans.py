@@ -122,3 +122,12 @@ def cost_by_k(points: DataFrame, features, models: dict[int, list[list[float]]])
     parts = ", ".join(f"{k}, coalesce(k{k}, 0d)" for k in models)
     return sums.selectExpr(f"stack({len(models)}, {parts}) as (k, cost)").select(
         F.col("k").cast("int"), F.col("cost").cast("double"))
+
+
+def filter_centres(centres: DataFrame, flag: str, threshold: float, keep=("a", "b")) -> DataFrame:
+    """Centres whose ``flag`` coordinate is strictly above ``threshold``, with it as ``share``.
+
+    For a 0/1 indicator of a label the coordinate is the label's share among
+    the centre's points.
+    """
+    return centres.where(F.col(flag) > F.lit(threshold)).select(*keep, F.col(flag).alias("share"))

@@ -18,6 +18,7 @@ from centrum.functions.columns import clean_label
 from centrum.operators.clean import usable_points
 from centrum.operators.features import learn_bounds, scale
 from centrum.operators.grouped_kmeans import GroupedKMeans, centres_table
+from centrum.operators.kmeans import filter_centres
 from centrum.session import cut_lineage, persisted
 from centrum.sources.tables import MEASUREMENTS, read_table
 
@@ -104,7 +105,7 @@ def hotspots_repro(spark: SparkSession, root: str, threshold: float = HOTSPOT_TH
     """Reproducible centres of (a, b, Fatal indicator) whose Fatal share exceeds ``threshold``."""
     points = usable_points(_measurements(spark, root), ("a", "b"), with_label=True)
     centres = repro_centres(points, ("a", "b", "f"))
-    return centres.where(F.col("f") > F.lit(threshold)).select("cluster", "a", "b", F.col("f").alias("share"))
+    return filter_centres(centres, "f", threshold, ("cluster", "a", "b"))
 
 
 def elbow_curve_repro(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:

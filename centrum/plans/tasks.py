@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from centrum.operators.clean import usable_points
 from centrum.operators.features import learn_bounds, scale, unscale_value
-from centrum.operators.kmeans import (SEED, SWEEP_PARALLELISM, centres_frame, cost_by_k, fit_kmeans, fit_sweep,
-                                      nearest)
+from centrum.operators.kmeans import (SEED, SWEEP_PARALLELISM, centres_frame, cost_by_k, filter_centres, fit_kmeans,
+                                      fit_sweep, nearest)
 from centrum.operators.stats import column_stats, describe
 from centrum.session import output_path, persisted, write_table
 from centrum.sources.tables import MEASUREMENTS, read_table
@@ -89,9 +89,7 @@ def label_hotspots(points: DataFrame, k: int = 5, threshold: float = HOTSPOT_THR
     ``flag`` is a 0/1 indicator of the positive label, so a centre's flag
     coordinate is the positive share of its cluster.
     """
-    centres = cluster_points(points, [*features, flag], k, seed)
-    return (centres.where(F.col(flag) > F.lit(threshold))
-            .select(*features, F.col(flag).alias("share")))
+    return filter_centres(cluster_points(points, [*features, flag], k, seed), flag, threshold, features)
 
 
 def elbow_curve_of(points: DataFrame, features=("a", "b", "f"), low: int = ELBOW_LOW,
