@@ -30,8 +30,7 @@ from centrum.operators.stats import column_stats, describe
 from centrum.session import output_path, persisted, write_table
 from centrum.sources.tables import MEASUREMENTS, read_table
 
-# Bounds the stretched variant maps centre c values onto: the smallest and the
-# largest c of the original two-group sample data set.
+# Fixed bounds the stretched variant maps the centres' c values onto (lowest, highest).
 STRETCH_LO = 9.5387
 STRETCH_HI = 991.9577
 
