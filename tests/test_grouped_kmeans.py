@@ -6,9 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import centrum.operators.grouped_kmeans as grouped
 from centrum.operators.grouped_kmeans import GroupedKMeans, centres_table
 
 
+@pytest.fixture(autouse=True, params=["driver_state", "table_state"])
+def state_mode(request, monkeypatch):
+    """Run every test with the model state held on the driver and kept as a checkpointed table."""
+    if request.param == "table_state":
+        monkeypatch.setattr(grouped, "DRIVER_STATE_LIMIT", 0)
+    return request.param
+
+
 def _points(spark, groups):
     rows = [(g, i, [float(v) for v in p]) for g, pts in groups.items() for i, p in enumerate(pts)]
     return spark.createDataFrame(rows, "g long, _id long, x array<double>")
