@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm import decontamination, encoding, packing, token_files
+from centrum.llm import decontamination, encoding, language_id, line_quality, packing, personal_data, token_files
 from centrum.session import output_path
 from centrum.sources.tables import read_table
 
@@ -24,6 +24,37 @@ def word_vocabulary() -> str:
     return encoding.vocabulary_text(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
 
 
+def fold(parts: int) -> Column:
+    """The part, from 0, that a document's id puts it in."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(parts))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = read_table(spark, root, "documents")
+    model = language_id.fit(docs.where(fold(5) != 0))
+    return (language_id.identify(docs, model)
+            .select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from two thirds of the labels."""
+    docs = read_table(spark, root, "documents")
+    model = line_quality.fit(docs, read_table(spark, root, "labels").where(fold(3) != 1))
+    return (line_quality.score(docs, model)
+            .select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
+    base = ("email", "ip", "card", "phone")
+    every = [F.col(f"found_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *[F.size(f"found_{kind}").cast("bigint").alias(f"n_{kind}") for kind in base],
+                        F.sha2(personal_data.listed(*every[:len(base)]), 256).alias("base_sha256"),
+                        personal_data.listed(*every).alias("spans"))
+
+
 def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents into token files and report every document as the files hold it."""
     path = output_path(spark, "token_files")

@@ -8,6 +8,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
+from centrum.session import ship_by_value
+
+ship_by_value()
+
 CACHE = "centrum_worker_cache"
 
 
