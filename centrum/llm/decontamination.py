@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from centrum.llm.worker import kept_in_process
 
@@ -30,6 +32,10 @@ NORMALISE = bytes(
 #: The items are held by every worker, so their whole text must stay under this size.
 MOST_BENCHMARK_BYTES = 64 << 20
 
+#: What is found in each text.
+FOUND = pa.schema([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
+                   ("passages", pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))])
+
 
 def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(NORMALISE).split()
@@ -89,12 +95,15 @@ def places(text: str, ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
     return [{"begin": int(points[turns[a, 0]]), "end": int(points[turns[b - 1, 1]])} for a, b in ranges]
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """Benchmark passages in ``docs`` (doc_id, text); ``benchmark`` has item_id and text.
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10,
+                        keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Benchmark passages in the texts of ``docs``; ``benchmark`` has item_id and text.
 
-    Returns doc_id, n_words, n_hit (words inside a passage), items (their ids as
-    sorted strings) and passages (code-point places in the original text).
+    Returns the columns ``keep`` with n_words, n_hit (words inside a passage), items
+    (their ids as sorted strings) and passages (code-point places in the original
+    text). Columns of ``docs`` with these names give way.
     """
+    keep = tuple(name for name in keep if name not in FOUND.names)
     kept = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("name"),
                                                          F.coalesce("text", F.lit("")).alias("text"))
     size = kept.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -108,18 +117,13 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10)
         windows = kept_in_process(key, lambda: Windows(held.value, width))
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                text = text.as_py()
+            for text in batch["text"]:
+                text = text.as_py() or ""
                 n_words, ranges, names = windows.scan(text)
-                rows.append((doc_id, n_words, sum(b - a for a, b in ranges), names, places(text, ranges)))
+                rows.append((n_words, sum(b - a for a, b in ranges), names, places(text, ranges)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), FOUND.types)], schema=FOUND)
-
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(scan, "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, "
-                                 "passages array<struct<begin:bigint,end:bigint>>")
+                found = [pa.array(c, t) for c, t in zip(zip(*rows), FOUND.types)]
+                yield pa.RecordBatch.from_arrays([*(batch[name] for name in keep), *found], names=[*keep, *FOUND.names])
 
-
-FOUND = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()),
-                   ("items", pa.list_(pa.string())),
-                   ("passages", pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))])
+    return docs.select(*dict.fromkeys((*keep, "text"))).mapInArrow(
+        scan, T.StructType([docs.schema[name] for name in keep] + from_arrow_schema(FOUND).fields))

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from centrum.llm.worker import kept_in_process
 
@@ -198,15 +199,20 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> L
     return train(list(zip(lines, sizes)), rows["quality"].to_numpy())
 
 
-def score(docs: DataFrame, model: LineModel) -> DataFrame:
-    """doc_id and score (0 to 1, higher is better) of every row of ``docs`` (doc_id, text)."""
+def score(docs: DataFrame, model: LineModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every row of ``docs`` and its ``score`` (0 to 1, higher is better).
+
+    A column of ``docs`` that is called ``score`` already gives way.
+    """
+    keep = tuple(name for name in keep if name != "score")
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                found = model.score([line_features(text.as_py()) for text in part["text"]])
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found, pa.float64())],
-                                                 names=["doc_id", "score"])
+                found = model.score([line_features(text.as_py() or "") for text in part["text"]])
+                yield pa.RecordBatch.from_arrays([*(part[name] for name in keep), pa.array(found, pa.float64())],
+                                                 names=[*keep, "score"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(apply, "doc_id bigint, score double")
+    rows = docs.select(*dict.fromkeys((*keep, "text")))
+    return rows.mapInArrow(apply, T.StructType([docs.schema[name] for name in keep] + [T.StructField("score", T.DoubleType())]))

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm import decontamination, encoding, language_id, line_quality, packing, personal_data, token_files
+from centrum.llm import (decontamination, encoding, language_id, line_quality, main_text, neighbour_graph, packing,
+                         personal_data, shingle_join, token_files)
 from centrum.session import output_path
 from centrum.sources.tables import read_table
 
@@ -77,3 +78,19 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length in code points."""
+    found = main_text.extract_main_text(read_table(spark, root, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share nine tenths of their three-word shingles, directly or through others."""
+    return shingle_join.near_duplicates(read_table(spark, root, "documents"), width=3, similarity=0.9)
+
+
+def embedding_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.98 or more."""
+    return neighbour_graph.near_duplicate_vectors(read_table(spark, root, "embeddings"))
