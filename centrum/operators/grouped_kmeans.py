@@ -4,12 +4,13 @@ A "group" is whatever owns a model: a source, a (source, k) pair of an elbow
 sweep, a clustering request. Points are ``(group..., _id, x array<double>)``;
 the model state is one row per group ``(group..., k, centres, done, rounds)``.
 
-Every round joins the points with the small state table (broadcast when the
-number of groups is modest) and runs one ``groupBy(group, cluster)`` with
-map-side partial sums, so a group holding a third of all rows is summed by all
-tasks in parallel and never collected into one. Only per-group centre sums
-cross the shuffle. The state is rebuilt after each round from the driver (few
-groups) or from a reliable checkpoint (many groups), which also cuts lineage.
+Every round scans the points once: tasks assign them to the nearest centre of
+their group and emit partial sums per group and centre they saw, which Spark
+adds up, so a group holding a third of all rows is summed by all tasks in
+parallel and never collected into one. The state holds models, not points: a
+handful of centres per group. The driver updates it between rounds and sends it
+to the tasks. More groups than :data:`GROUPS_AT_ONCE` are advanced slice by slice
+through the same steps; a group's result depends on its own points alone.
 
 Two update rules are offered:
 
@@ -26,28 +27,20 @@ Centres without points keep their previous value in both rules.
 
 from __future__ import annotations
 
-import json
 import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centrum.functions.columns import array_sq_dist, fixed_point
-from centrum.session import cut_lineage, ship_by_value
+from centrum.functions.columns import array_sq_dist
+from centrum.session import output_path, ship_by_value
 
-# Groups up to this many are held on the driver between rounds and sent to the
-# point scan with each round; more groups are checkpointed and joined with a shuffle.
-DRIVER_STATE_LIMIT = 200_000
-# Driver-held state of up to this many groups and numbers travels as one constant
-# map in the plan (no join at all); a map lookup scans its keys, so more groups
-# are broadcast and hash-joined instead.
-LITERAL_STATE_GROUPS = 16
-LITERAL_STATE_VALUES = 250_000
+#: Groups whose models are advanced together; bounds what the driver and each task hold.
+GROUPS_AT_ONCE = 50_000
 
-STATE_COLS = ("k", "centres", "done", "rounds")
 CENTRES_TYPE = T.ArrayType(T.ArrayType(T.DoubleType()))
 
 
@@ -88,18 +81,6 @@ def _group_cols(group) -> list[str]:
     return [group] if isinstance(group, str) else list(group)
 
 
-def _materialise(state: DataFrame, small: bool) -> DataFrame:
-    if small:
-        spark = state.sparkSession
-        return spark.createDataFrame(state.collect(), state.schema)
-    return cut_lineage(state)
-
-
-def _joined(points: DataFrame, state: DataFrame, group, small: bool) -> DataFrame:
-    side = F.broadcast(state) if small else state
-    return points.join(side, list(group))
-
-
 class GroupedKMeans:
     """Driver of the per-group rounds over one persisted point table."""
 
@@ -112,7 +93,7 @@ class GroupedKMeans:
         self.dims = dims
         if n_groups is None:
             n_groups = points.select(*self.group).distinct().count()
-        self.small = n_groups <= DRIVER_STATE_LIMIT
+        self.slices = max(1, -(-n_groups // GROUPS_AT_ONCE))
         key_fields = [self.points.schema[c] for c in self.group]
         self._key_schema = T.StructType(key_fields)
         self._state_schema = T.StructType(key_fields + [
@@ -120,7 +101,7 @@ class GroupedKMeans:
             T.StructField("done", T.BooleanType()), T.StructField("rounds", T.IntegerType()),
             T.StructField("counts", T.ArrayType(T.LongType()))])
 
-    # ---- driver-held state (up to DRIVER_STATE_LIMIT groups)
+    # ---- model state
 
     def _key(self, row) -> tuple:
         return tuple(row[c] for c in self.group)
@@ -139,48 +120,15 @@ class GroupedKMeans:
         data = [(*r["key"], r["k"], r["centres"], r["done"], r["rounds"], r["counts"]) for r in rows]
         return self.spark.createDataFrame(data, self._state_schema)
 
-    def _with_centres(self, pts: DataFrame, rows: list[dict], extra: dict | None = None) -> DataFrame:
-        """``pts`` restricted to the groups of ``rows``, with their ``k``, ``centres`` and ``extra`` values.
-
-        Small states become one map literal looked up by group key, which the
-        optimizer folds into a constant: no join and no broadcast job. Larger
-        states are broadcast and joined.
-        """
-        names = list(extra or {})
-        size = sum(len(r["centres"]) * max(1, len(r["centres"][0]) if r["centres"] else 1) for r in rows)
-        if size <= LITERAL_STATE_VALUES and len(rows) <= LITERAL_STATE_GROUPS:
-            payload = {"|".join(str(v) for v in r["key"]): [r["k"], r["centres"], *[extra[n][r["key"]] for n in names]]
-                       for r in rows}
-            entry_type = "struct<k:int,centres:array<array<double>>" + "".join(f",{n}:double" for n in names) + ">"
-            mapping = F.from_json(F.lit(json.dumps({k: dict(zip(["k", "centres", *names], v))
-                                                    for k, v in payload.items()})),
-                                  f"map<string,{entry_type}>")
-            key = F.concat_ws("|", *[F.col(c).cast("string") for c in self.group])
-            found = pts.withColumn("_st", F.element_at(mapping, key)).where(F.col("_st").isNotNull())
-            return found.select(*pts.columns, "_st.*")
-        fields = list(self._key_schema.fields) + [T.StructField("k", T.IntegerType()),
-                                                  T.StructField("centres", CENTRES_TYPE)]
-        fields += [T.StructField(n, T.DoubleType()) for n in names]
-        data = [(*r["key"], r["k"], r["centres"], *[float(extra[n][r["key"]]) for n in names]) for r in rows]
-        return pts.join(F.broadcast(self.spark.createDataFrame(data, T.StructType(fields))), self.group)
-
-    def _first_distinct_single(self, row: dict, order: Column) -> None:
-        """First ``k`` distinct points of a single group from one distributed top-m, m grown if copies crowd it."""
-        k, m = row["k"], max(64, 8 * row["k"])
-        while True:
-            got = self.points.select("x", order.alias("_ord")).orderBy("_ord").limit(m).collect()
-            seen, firsts = set(), []
-            for r in got:
-                t = tuple(r["x"])
-                if t not in seen:
-                    seen.add(t)
-                    firsts.append(list(t))
-                    if len(firsts) == k:
-                        break
-            if len(firsts) == k or len(got) < m:
-                row["centres"] = firsts
-                return
-            m *= 8
+    def _advance(self, groups: DataFrame, step) -> DataFrame:
+        """Apply ``step`` (rows of state in, rows of state out) to all groups, one slice at a time."""
+        if self.slices == 1:
+            return self._frame(step(self._rows(groups)))
+        path = output_path(self.spark, "grouped_kmeans")
+        slice_of = F.pmod(F.xxhash64(*self.group), F.lit(self.slices))
+        for at in range(self.slices):
+            self._frame(step(self._rows(groups.where(slice_of == at)))).write.parquet(f"{path}/slice={at}")
+        return self.spark.read.schema(self._state_schema).parquet(*[f"{path}/slice={at}" for at in range(self.slices)])
 
     def _round_sums(self, active: list[dict], update: str, scale: float) -> DataFrame:
         """Per group and nearest centre: point count and coordinate sums of one round.
@@ -209,13 +157,13 @@ class GroupedKMeans:
             aggs.append(F.sum(s_j).alias(f"_s{j}"))
         return partial.groupBy(*g, "cluster").agg(*aggs), shared
 
-    def _grow_small(self, rows: list[dict], order: Column, target, max_rounds: int) -> None:
+    def _grow(self, rows: list[dict], order: Column, target, max_rounds: int) -> None:
         """Append to each group, least ``order`` first, distinct points not yet among its centres.
 
-        One pass: every task proposes, per group, its first ``wanted + held``
-        distinct points by ``order`` (enough to skip the ones already held),
-        and the driver keeps the globally first ``wanted`` of the proposals,
-        which is the same answer as walking all points in order.
+        One pass: every batch proposes, per group, its first ``wanted + held``
+        distinct points by ``order`` (enough to skip the ones already held);
+        Spark merges the proposals and keeps as many per group, so the driver
+        receives a few points per model however many readings there are.
         """
         g, dims = self.group, self.dims
         wanted = {r["key"]: min(target(r), len(r["centres"]) + max_rounds) - len(r["centres"]) for r in rows}
@@ -223,21 +171,24 @@ class GroupedKMeans:
         if not need:
             return
         limits = {r["key"]: wanted[r["key"]] + len(r["centres"]) for r in need}
-        pts = self.points.select(*g, *[F.try_element_at("x", F.lit(j + 1)).alias(f"_x{j}") for j in range(dims)],
+        coords = [f"_x{j}" for j in range(dims)]
+        pts = self.points.select(*g, *[F.try_element_at("x", F.lit(j + 1)).alias(c) for j, c in enumerate(coords)],
                                  order.alias("_ord"))
-        schema = T.StructType(list(self._key_schema.fields)
-                              + [T.StructField(f"_x{j}", T.DoubleType()) for j in range(dims)]
+        schema = T.StructType(list(self._key_schema.fields) + [T.StructField(c, T.DoubleType()) for c in coords]
                               + [T.StructField("_ord", pts.schema["_ord"].dataType)])
         ship_by_value()
         shared = self.spark.sparkContext.broadcast(limits)
-        proposals = pts.mapInPandas(lambda it: _first_distinct(it, g, dims, shared.value), schema).collect()
+        place = F.row_number().over(Window.partitionBy(*g).orderBy("_ord", *coords))
+        proposals = (pts.mapInPandas(lambda it: _first_distinct(it, g, dims, shared.value), schema)
+                     .groupBy(*g, *coords).agg(F.min("_ord").alias("_ord"))
+                     .withColumn("_place", place).where(F.col("_place") <= max(limits.values())).collect())
         shared.unpersist()
         by_key: dict = {}
         for p in proposals:
             by_key.setdefault(self._key(p), []).append(p)
         for r in need:
             held = {tuple(c) for c in r["centres"]}
-            for p in sorted(by_key.get(r["key"], []), key=lambda p: p["_ord"]):
+            for p in sorted(by_key.get(r["key"], []), key=lambda p: p["_place"]):
                 if wanted[r["key"]] <= 0:
                     break
                 x = tuple(p[f"_x{j}"] for j in range(dims) if p[f"_x{j}"] is not None)
@@ -246,11 +197,9 @@ class GroupedKMeans:
                     r["centres"].append(list(x))
                     wanted[r["key"]] -= 1
 
-    def _parallel_small(self, ks: DataFrame, seed: int, steps: int) -> list[dict]:
+    def _parallel_start(self, rows: list[dict], seed: int, steps: int) -> list[dict]:
         g = self.group
-        rows = [{"key": self._key(r), "k": int(r["k"]), "centres": [], "done": False, "rounds": 0,
-                 "counts": []} for r in ks.collect()]
-        self._grow_small(rows, uniform(seed, 0, F.col("_id")), lambda r: 1, 1)
+        self._grow(rows, uniform(seed, 0, F.col("_id")), lambda r: 1, 1)
         dims = self.dims
         xcols = [F.try_element_at("x", F.lit(j + 1)).alias(f"_x{j}") for j in range(dims)]
         key_fields = list(self._key_schema.fields)
@@ -277,12 +226,12 @@ class GroupedKMeans:
             for r in live:
                 d = len(r["centres"][0])
                 seen = {tuple(c) for c in r["centres"]}
-                for x in by_key.get(r["key"], []):
-                    x = x[:d]
+                # in the order of their values, so that the layout of the input doesn't matter
+                for x in sorted(p[:d] for p in by_key.get(r["key"], [])):
                     if tuple(x) not in seen:
                         seen.add(tuple(x))
                         r["centres"].append(list(x))
-        self._grow_small(rows, uniform(seed, steps + 1, F.col("_id")), lambda r: r["k"], max(
+        self._grow(rows, uniform(seed, steps + 1, F.col("_id")), lambda r: r["k"], max(
             [r["k"] for r in rows], default=0))
         over = [r for r in rows if len(r["centres"]) > r["k"]]
         if over:
@@ -300,7 +249,7 @@ class GroupedKMeans:
                 r["centres"] = _weighted_kmeans_pp(np.array(r["centres"], dtype=float), w, r["k"], rng).tolist()
         return rows
 
-    def _run_small(self, rows: list[dict], max_iter: int, tol: float | None, update: str,
+    def _lloyd(self, rows: list[dict], max_iter: int, tol: float | None, update: str,
                    scale: float) -> list[dict]:
         g = self.group
         for r in rows:
@@ -342,53 +291,13 @@ class GroupedKMeans:
 
     # ---- start points
 
-    def grow_distinct(self, state: DataFrame, order: Column, target: str | Column = "k",
-                      max_rounds: int | None = None) -> DataFrame:
-        """Append distinct points, least ``order`` first, until groups hold ``target`` centres.
-
-        Each round is one partial aggregate over the points, so at most
-        ``max(target)`` rounds run, fewer when all groups are full or have no
-        other distinct points.
-        """
-        g = self.group
-        state = state.withColumn("_target", F.col(target) if isinstance(target, str) else target)
-        pts = self.points.select(*g, "x", order.alias("_ord"))
-        limit = max_rounds
-        if limit is None:
-            limit = state.agg(F.max("_target")).first()[0] or 0
-        for _ in range(int(limit)):
-            need = state.where(F.size("centres") < F.col("_target")).select(*g, "centres")
-            if need.isEmpty():
-                break
-            extra = (_joined(pts, need, g, self.small)
-                     .where(~F.array_contains(F.col("centres"), F.col("x")))
-                     .groupBy(*g).agg(F.min_by("x", "_ord").alias("_new")))
-            merged = (state.join(extra, g, "left")
-                      .withColumn("centres", F.when(F.col("_new").isNull(), F.col("centres"))
-                                  .otherwise(F.concat("centres", F.array("_new"))))
-                      .withColumn("_target", F.when(F.col("_new").isNull(), F.size("centres"))
-                                  .otherwise(F.col("_target")))
-                      .drop("_new"))
-            state = _materialise(merged, self.small)
-        return state.drop("_target")
-
-    def empty_state(self, ks: DataFrame) -> DataFrame:
-        """State with no centres yet for every group of ``ks`` = ``(group..., k)``."""
-        return ks.select(*self.group, F.col("k").cast("int"),
-                         F.array().cast(CENTRES_TYPE).alias("centres"),
-                         F.lit(False).alias("done"), F.lit(0).alias("rounds"))
-
     def first_distinct(self, ks: DataFrame, order: str = "_id") -> DataFrame:
         """Start at the first ``k`` distinct points of each group by ascending ``order``."""
-        if self.small:
-            rows = [{"key": self._key(r), "k": int(r["k"]), "centres": [], "done": False, "rounds": 0,
-                     "counts": []} for r in ks.collect()]
-            if len(rows) == 1:
-                self._first_distinct_single(rows[0], F.col(order))
-            else:
-                self._grow_small(rows, F.col(order), lambda r: r["k"], max([r["k"] for r in rows], default=0))
-            return self._frame(rows)
-        return self.grow_distinct(_materialise(self.empty_state(ks), self.small), F.col(order))
+        def start(rows: list[dict]) -> list[dict]:
+            self._grow(rows, F.col(order), lambda r: r["k"], max([r["k"] for r in rows], default=0))
+            return rows
+
+        return self._advance(ks, start)
 
     def kmeans_parallel(self, ks: DataFrame, seed: int = 1, steps: int = 2) -> DataFrame:
         """k-means|| start (Bahmani et al., 2012) per group.
@@ -396,39 +305,12 @@ class GroupedKMeans:
         A random first point, then ``steps`` rounds that keep each point with
         probability ``min(1, 2 k d^2 / cost)``; the distinct candidates are
         weighted by how many points they attract and reduced to ``k`` with a
-        weighted k-means++ on the driver-free side (one small row per group).
+        weighted k-means++.
         Groups with fewer than ``k`` distinct candidates are topped up with
         further distinct points, so a group with at least ``k`` distinct points
         always gets ``k`` centres.
         """
-        if self.small:
-            return self._frame(self._parallel_small(ks, seed, steps))
-        g = self.group
-        state = _materialise(self.empty_state(ks), self.small)
-        state = self.grow_distinct(state, uniform(seed, 0, F.col("_id")), F.lit(1), max_rounds=1)
-        pts = self.points
-        for step in range(1, steps + 1):
-            costed = _joined(pts, state.select(*g, "k", "centres"), g, self.small).withColumn(
-                "_cost", nearest_of("x", "centres", self.fixed)["dist2"])
-            totals = _materialise(costed.groupBy(*g).agg(F.sum("_cost").alias("_total")), self.small)
-            picked = (_joined(costed, totals, g, self.small)
-                      .where((F.col("_total") > 0) & (uniform(seed, step, F.col("_id"))
-                                                      < F.lit(2.0) * F.col("k") * F.col("_cost") / F.col("_total")))
-                      .groupBy(*g).agg(F.collect_list("x").alias("_new")))
-            state = _materialise(
-                state.join(picked, g, "left").withColumn(
-                    "centres", F.array_distinct(F.concat("centres", F.coalesce("_new", F.array().cast(CENTRES_TYPE)))))
-                .drop("_new"), self.small)
-        state = self.grow_distinct(state, uniform(seed, steps + 1, F.col("_id")))
-        weights = (_joined(pts, state.select(*g, "centres"), g, self.small)
-                   .select(*g, nearest_of("x", "centres", self.fixed)["cluster"].alias("_c"))
-                   .groupBy(*g, "_c").agg(F.count(F.lit(1)).alias("_w"))
-                   .groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("_c", "_w"))).alias("_wm")))
-        cands = state.join(weights, g, "left")
-        schema = state.schema
-        ship_by_value()
-        reduced = cands.mapInPandas(lambda it: _reduce_candidates(it, g, seed), schema)
-        return _materialise(reduced, self.small)
+        return self._advance(ks, lambda rows: self._parallel_start(rows, seed, steps))
 
     # ---- rounds
 
@@ -439,57 +321,17 @@ class GroupedKMeans:
         The returned state also holds ``counts``: the points of every centre in
         the group's last round.
         """
-        if self.small:
-            return self._frame(self._run_small(self._rows(state), max_iter, tol, update, scale))
-        g = self.group
-        state = (state.withColumn("done", F.lit(False)).withColumn("rounds", F.lit(0))
-                 .withColumn("counts", F.transform("centres", lambda c: F.lit(0).cast("long"))))
-        for _ in range(max_iter):
-            if self.small:
-                if not any(not r["done"] for r in state.select("done").collect()):
-                    break
-            elif state.where(~F.col("done")).isEmpty():
-                break
-            active = state.where(~F.col("done")).select(*g, "centres")
-            assigned = _joined(self.points, active, g, self.small).select(
-                *g, "x", nearest_of("x", "centres", self.fixed)["cluster"].alias("cluster"))
-            aggs = [F.count(F.lit(1)).alias("_n")]
-            for i in range(self.dims):
-                v = F.try_element_at("x", F.lit(i + 1))
-                aggs.append(F.sum(fixed_point(v, scale) if update == "fixed" else v).alias(f"_s{i}"))
-            sums = assigned.groupBy(*g, "cluster").agg(*aggs)
-            if update == "fixed":
-                means = [F.col(f"_s{i}").cast("double") / F.col("_n") / F.lit(scale) for i in range(self.dims)]
-            else:
-                means = [F.col(f"_s{i}") / F.col("_n") for i in range(self.dims)]
-            moved = (sums.select(*g, "cluster", F.struct(F.array(*means).alias("m"), F.col("_n").alias("n")).alias("_v"))
-                     .groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("cluster", "_v"))).alias("_mm")))
-            nxt = state.join(moved, g, "left")
-            new_centres = F.transform(
-                "centres", lambda c, i: F.coalesce(F.slice(F.try_element_at("_mm", i)["m"], 1, F.size(c)), c))
-            new_counts = F.transform(
-                "centres", lambda c, i: F.coalesce(F.try_element_at("_mm", i)["n"], F.lit(0).cast("long")))
-            nxt = (nxt.withColumn("_new", F.when(F.col("done"), F.col("centres")).otherwise(new_centres))
-                   .withColumn("counts", F.when(F.col("done"), F.col("counts")).otherwise(new_counts)))
-            shift = F.array_max(F.zip_with("centres", "_new", lambda o, n: array_sq_dist(o, n)))
-            finished = F.lit(False) if tol is None else F.coalesce(shift <= F.lit(tol * tol), F.lit(True))
-            nxt = (nxt.withColumn("rounds", F.when(F.col("done"), F.col("rounds")).otherwise(F.col("rounds") + 1))
-                   .withColumn("done", F.col("done") | finished)
-                   .withColumn("centres", F.col("_new")).drop("_new", "_mm"))
-            state = _materialise(nxt, self.small)
-        return state
+        return self._advance(state, lambda rows: self._lloyd(rows, max_iter, tol, update, scale))
 
     # ---- results
 
     def assign(self, state: DataFrame) -> DataFrame:
         """Every point with its nearest final centre: ``(group..., _id, cluster, dist2)`` plus ``x``."""
         g = self.group
-        if self.small:
-            n = nearest_of("x", "centres", self.fixed)
-            return (self._with_centres(self.points, self._rows(state))
-                    .select(*g, "_id", "x", n["cluster"].alias("cluster"), n["dist2"].alias("dist2")))
         n = nearest_of("x", "centres", self.fixed)
-        return (_joined(self.points, state.select(*g, "centres"), g, self.small)
+        models = state.select(*g, "centres")
+        models = F.broadcast(models) if self.slices == 1 else models
+        return (self.points.join(models, g)
                 .select(*g, "_id", "x", n["cluster"].alias("cluster"), n["dist2"].alias("dist2")))
 
 
@@ -556,25 +398,25 @@ class _Centres:
 
 
 def _partial_sums(batches, group, dims: int, centres: dict, fixed: bool, scale: float):
-    """Assign a task's points to their nearest centres and sum them per group and centre."""
+    """Assign a task's points to their nearest centres; one row of sums per group and centre it saw."""
     cs = _Centres(centres, group, dims)
-    names = [*group, "cluster", "_n", *[f"_s{j}" for j in range(dims)]]
-    cells = len(cs.keys) * cs.kmax
+    held: dict[int, np.ndarray] = {}
     for pdf in batches:
         if not len(pdf):
             continue
         _, gi, x, dist = cs.nearest(pdf)
-        cell = gi * cs.kmax + dist.argmin(axis=1)
-        n = np.bincount(cell, minlength=cells)
-        vals = np.floor(x * scale + 0.5) if fixed else x
-        sums = [np.bincount(cell, weights=np.nan_to_num(vals[:, j]), minlength=cells) for j in range(dims)]
-        out = []
-        for c in np.nonzero(n)[0]:
-            key, d = cs.keys[c // cs.kmax], int(cs.sizes[c // cs.kmax])
-            row = [*key, int(c % cs.kmax), int(n[c])]
-            row += [(int(sums[j][c]) if fixed else float(sums[j][c])) if j < d else None for j in range(dims)]
-            out.append(row)
-        yield pd.DataFrame(out, columns=names)
+        cell, at = np.unique(gi * cs.kmax + dist.argmin(axis=1), return_inverse=True)
+        vals = np.nan_to_num(np.floor(x * scale + 0.5) if fixed else x)
+        sums = np.stack([np.bincount(at, minlength=len(cell)),
+                         *[np.bincount(at, weights=vals[:, j], minlength=len(cell)) for j in range(dims)]], axis=1)
+        sums = sums.astype(np.int64) if fixed else sums
+        for c, row in zip(cell.tolist(), sums):
+            held[c] = held[c] + row if c in held else row
+    out = []
+    for c, row in held.items():
+        d = int(cs.sizes[c // cs.kmax])
+        out.append([*cs.keys[c // cs.kmax], c % cs.kmax, int(row[0]), *row[1:d + 1].tolist(), *[None] * (dims - d)])
+    yield pd.DataFrame(out, columns=[*group, "cluster", "_n", *[f"_s{j}" for j in range(dims)]])
 
 
 def _cost_sums(batches, group, dims: int, centres: dict):
@@ -640,22 +482,3 @@ def _weighted_kmeans_pp(cands: np.ndarray, w: np.ndarray, k: int, rng: np.random
             if w[m].sum() > 0:
                 centres[j] = (cands[m] * w[m, None]).sum(axis=0) / w[m].sum()
     return centres
-
-
-def _reduce_candidates(batches, group, seed: int):
-    for pdf in batches:
-        out = []
-        for r in pdf.to_dict("records"):
-            cands = [list(c) for c in r["centres"]]
-            k = int(r["k"])
-            if len(cands) > k:
-                wm = r.get("_wm")
-                wm = dict(wm) if wm is not None else {}
-                w = np.array([float(wm.get(i, 0) or 0) for i in range(len(cands))])
-                if w.sum() <= 0:
-                    w = np.ones(len(cands))
-                rng = np.random.default_rng([seed, _key_seed(tuple(r[c] for c in group))])
-                cands = _weighted_kmeans_pp(np.array(cands, dtype=float), w, k, rng).tolist()
-            out.append({**{c: r[c] for c in group}, "k": k, "centres": cands,
-                        "done": bool(r["done"]), "rounds": int(r["rounds"])})
-        yield pd.DataFrame(out, columns=[*group, *STATE_COLS])

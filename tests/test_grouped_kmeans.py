@@ -10,11 +10,11 @@ import centrum.operators.grouped_kmeans as grouped
 from centrum.operators.grouped_kmeans import GroupedKMeans, centres_table
 
 
-@pytest.fixture(autouse=True, params=["driver_state", "table_state"])
-def state_mode(request, monkeypatch):
-    """Run every test with the model state held on the driver and kept as a checkpointed table."""
-    if request.param == "table_state":
-        monkeypatch.setattr(grouped, "DRIVER_STATE_LIMIT", 0)
+@pytest.fixture(autouse=True, params=["together", "sliced"])
+def at_once(request, monkeypatch):
+    """Run every test with all groups advanced together and one at a time."""
+    if request.param == "sliced":
+        monkeypatch.setattr(grouped, "GROUPS_AT_ONCE", 1)
     return request.param
 
 
@@ -89,3 +89,28 @@ def test_every_point_goes_to_its_nearest_centre(spark, groups):
         d = ((cs[r["g"]] - np.array(r["x"])) ** 2).sum(axis=1)
         assert r["cluster"] == int(d.argmin())
         assert abs(r["dist2"] - d.min()) < 1e-9
+
+
+def test_result_depends_neither_on_slices_nor_on_partitions(spark, groups, monkeypatch):
+    found = []
+    for at_once, partitions in ((100, 1), (1, 7), (2, 3)):
+        monkeypatch.setattr(grouped, "GROUPS_AT_ONCE", at_once)
+        pts = _points(spark, groups).repartition(partitions)
+        engine = GroupedKMeans(pts, "g", 2)
+        state = engine.run(engine.kmeans_parallel(pts.select("g").distinct().withColumn("k", F.lit(4)), seed=1))
+        found.append({r["g"]: np.array(r["centres"]) for r in state.collect()})
+    for other in found[1:]:
+        assert other.keys() == found[0].keys()
+        assert all(np.allclose(other[g], found[0][g], rtol=0, atol=1e-9) for g in other)
+
+
+def test_start_points_reach_the_driver_per_model_not_per_reading(spark, monkeypatch):
+    """A group with fewer distinct points than centres must not send its readings to the driver."""
+    pts = spark.range(20_000).selectExpr("id % 50 as g", "id as _id", "array(double(id % 3), 0d) as x").repartition(8)
+    collected = []
+    collect = type(pts).collect
+    monkeypatch.setattr(type(pts), "collect", lambda self: collected.append(collect(self)) or collected[-1])
+    monkeypatch.setattr(grouped, "GROUPS_AT_ONCE", 100)
+    state = GroupedKMeans(pts, "g", 2).first_distinct(pts.select("g").distinct().withColumn("k", F.lit(5)))
+    assert {len(r["centres"]) for r in collect(state)} == {3}
+    assert max(map(len, collected)) <= 50 * 5
