@@ -4,7 +4,7 @@ Blocks of text pass points for their length and commas to the elements around
 them: all to the parent, half to the next, a third to the one after. An
 element's points are discounted by the share of its text that is links. The
 element with most points is the article; siblings with enough points of their
-own, and prose paragraphs beside it, belong to it too. Elements that announce
+own, prose paragraphs beside it and a heading before it belong to it too. Elements that announce
 themselves as menus, adverts, forms, notices or comments never take part.
 
 Defined cases: null html counts as empty; a page without text of its own gives
@@ -182,7 +182,8 @@ def main_text(page: str) -> str:
     for element in seen.values():
         if element.parent is best.parent and element is not best:
             prose = element.tag == "p" and density(element) < 0.25 and element.chars > 80
-            if prose or element.points * (1 - density(element)) >= max(3.0, 0.2 * most):
+            heads = element.tag in ("h1", "h2") and element.order < best.order and best.parent.tag not in ("body", "html", "")
+            if prose or heads or element.points * (1 - density(element)) >= max(3.0, 0.2 * most):
                 kept.add(element.order)
     return " ".join(text for element, text, *_ in blocks if belongs(element, kept))
 
