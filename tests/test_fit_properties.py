@@ -41,6 +41,11 @@ def test_hotspot_shares_are_fatal_shares(spark, sf001):
     pts = np.column_stack([m.a, m.b, f])
     hot = tasks.fatal_hotspots(spark, sf001).toPandas()
     assert 0 <= len(hot) <= 5 and (hot.share > 0.43).all()
+    every = tasks.cluster_points(spark.createDataFrame(pd.DataFrame(pts, columns=["a", "b", "f"])), ("a", "b", "f"))
+    every = every.toPandas()[["a", "b", "f"]].to_numpy()
+    nearest = ((pts[:, None, :] - every[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    true = sorted(pts[nearest == j, 2].mean() for j in range(len(every)) if pts[nearest == j, 2].mean() > 0.43)
+    assert np.allclose(sorted(hot.share), true, atol=2e-2)
 
 
 def test_scaled_centres_restore_mean_c(spark, sf001):
@@ -62,6 +67,8 @@ def test_per_source_centres(spark, sf001):
         n_distinct = len({tuple(p) for p in pts})
         assert len(cs) == min(5, n_distinct)
         assert sorted(cs.cluster) == list(range(len(cs)))
+        # a fit may stop at its last round before it has settled, so a small move is allowed
+        _assert_centres_are_means(pts, cs[["a", "b"]].to_numpy(), rel=3e-2)
 
 
 def test_warm_start_matches_brute_force(spark, sf001):

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from centrum.operators import features
 from centrum.plans import stages
 
 
@@ -17,7 +18,27 @@ def test_drop_missing_keeps_infinity_only(spark, sf0001):
 def test_coerce_double_turns_text_into_null(spark, sf0001):
     df = stages.coerce_double(spark, sf0001)
     assert dict(df.dtypes)["a"] == "double"
-    assert df.where(F.col("a").isNull()).count() >= 0
+    lines = spark.read.parquet(f"{sf0001}/point_lines.parquet").where("line_no > 1").collect()
+
+    def number(text: str) -> bool:
+        try:
+            float(text)
+        except ValueError:
+            return False
+        return True
+
+    firsts = [r.line.split(",")[0].strip() for r in lines]
+    assert df.where("a is not null").count() == sum(map(number, firsts))
+
+
+def test_drop_columns_leaves_the_others(spark, sf0001):
+    df, feed = stages.drop_columns(spark, sf0001), spark.read.parquet(f"{sf0001}/measurements.parquet")
+    assert df.columns == [c for c in feed.columns if c not in ("label", "note")] and df.count() == feed.count()
+
+
+def test_vectors_hold_the_features_in_order(spark):
+    points = spark.createDataFrame([(1.0, 2.0, 3.0), (4.0, 5.0, 6.0)], "a double, b double, c double")
+    assert [r[-1] for r in features.assemble(points, ["a", "b", "c"]).collect()] == [[1.0, 2.0, 3.0], [4.0, 5.0, 6.0]]
 
 
 def test_project_cast_labels_are_ranks(spark, sf0001):
