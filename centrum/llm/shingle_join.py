@@ -30,17 +30,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centrum.llm.components import smallest_reachable
+from centrum.llm.components import shuffles_freed, smallest_reachable
 from centrum.llm.worker import runs
 from centrum.session import output_path, write_table
 
 #: Shingles and sets in a tile: what a task holds of a cluster at a time is two tiles.
 TILE_SHINGLES = 3_000_000
 TILE_SETS = 4_096
+#: Keys that a task compares at a time.
+BUCKET_KEYS = 2_000_000
 #: Largest size over smallest size within a band, not counting the documents that visit it.
 BAND = 1.2
 #: Words remembered by a worker before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,6 +77,11 @@ def shingles(text: str, width: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(found)
 
 
+def fingerprint(found: np.ndarray) -> int:
+    """One number for the whole set."""
+    return int(mixed(found).sum(dtype=np.uint64).astype(np.int64))
+
+
 def bands(size: int, similarity: float) -> list[int]:
     """The band of a set's size, and the next one if larger linked sets may lie there."""
     own = int(np.log(size) / np.log(BAND))
@@ -150,39 +157,33 @@ def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, similar
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every row of ``docs``."""
+    with shuffles_freed(docs.sparkSession):
+        return joined(docs, width, similarity)
+
+
+def joined(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     spark, path = docs.sparkSession, output_path(docs.sparkSession, "shingle_join")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                part = batch.slice(begin, 1000)
-                sets = [shingles(text.as_py(), width, hashes) for text in part["text"]]
-                # sets that small are linked only with equal ones
-                keys = [group_keys(s, similarity) if len(s) * (1 - similarity) / similarity >= 1 - 1e-9 else s[:0].view(np.int64)
-                        for s in sets]
-                prints = [int(mixed(s).sum(dtype=np.uint64)) for s in sets]
-                yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(np.asarray(prints, np.uint64).view(np.int64)), pa.array(keys, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "print", "keys"])
-
-    described = write_table(texts.mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, print bigint, keys array<bigint>"), f"{path}/described")
+            sets = [shingles(text.as_py(), width, hashes) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([fingerprint(s) for s in sets], pa.int64())], names=["doc_id", "n_shingles", "print"])
+
+    described = write_table(texts.mapInArrow(describe, "doc_id bigint, n_shingles bigint, print bigint"),
+                            f"{path}/described")
     some = described.where("n_shingles > 0 and doc_id is not null")
     # equal sets are one from here on
     classes = write_table(some.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("first")), f"{path}/classes")
-    firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles", "print")
-    keyed = (some.where(F.size("keys") > 0).join(firsts, ["doc_id", "n_shingles", "print"], "left_semi")
-             .select("doc_id", F.explode("keys").alias("key")))
-    # documents that share a key hang on the smallest of them: no pairs
-    shared = (keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
-                                       F.count("*").alias("n")).where("a < b"))
-    shared = write_table(shared, f"{path}/shared")
-    more = keyed.join(shared.where("n > 2").select("key", "a"), "key").select("a", F.col("doc_id").alias("b"))
-    meetings = shared.select("a", "b").union(more).where("a < b").distinct()
-    clusters = write_table(smallest_reachable(meetings, "shingle_clusters"), f"{path}/clusters")
+    keys = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    keys *= 3 * (1 - similarity) / similarity  # about as many as all sets have in their bands
+    meetings = meeting_sets(texts.where("doc_id is not null"), width, similarity, 1 + int(keys / BUCKET_KEYS))
+    clusters = smallest_reachable(meetings, "shingle_clusters").withColumnRenamed("id", "print")
+    clusters = write_table(classes.join(clusters, "print").select(F.col("first").alias("id"), "component_id"),
+                           f"{path}/clusters")
     links = compare_clusters(texts, clusters, some, width, similarity)
     equal = (some.select("doc_id", "n_shingles", "print").distinct().join(classes, ["n_shingles", "print"])
              .where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
@@ -192,6 +193,66 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def hang_on_smallest(keys: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the smallest set that has each, and links (a, b) from it to the others."""
+    order = np.argsort(keys, kind="stable")
+    keys, prints = keys[order], prints[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    smallest = np.minimum.reduceat(prints, starts)
+    above = np.repeat(smallest, np.diff(np.append(starts, len(keys))))
+    links = np.unique(np.stack([above, prints], axis=1)[above != prints], axis=0)
+    return keys[starts], smallest, links
+
+
+def meeting_sets(texts: DataFrame, width: int, similarity: float, buckets: int) -> DataFrame:
+    """Links (a, b) between fingerprints that connect all sets with a common key.
+
+    Sets with a common key hang on the smallest of them, first within each task's
+    batches, then among what is left: no pairs, and a key that very many sets have
+    is sent once per batch. Keys travel in packed buckets, eight bytes each.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 5000):
+                found: dict[int, np.ndarray] = {}
+                for text in batch["text"].slice(begin, 5000):
+                    own = shingles(text.as_py(), width, hashes)
+                    # smaller sets are linked only with equal ones
+                    if len(own) * (1 - similarity) / similarity >= 1 - 1e-9 and fingerprint(own) not in found:
+                        found[fingerprint(own)] = group_keys(own, similarity).view(np.uint64)
+                if not found:
+                    continue
+                owners = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in found.values()])
+                keys, smallest, links = hang_on_smallest(np.concatenate(list(found.values())), owners)
+                bucket = (keys % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                for at in np.flatnonzero(np.diff(edges)):
+                    part = order[edges[at]:edges[at + 1]]
+                    sets, place = np.unique(smallest[part], return_inverse=True)
+                    short = np.ascontiguousarray((keys[part] >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6])
+                    yield pa.RecordBatch.from_pydict({
+                        "bucket": pa.array([at], pa.int32()), "keys": [short.tobytes()], "sets": [sets.tobytes()],
+                        "place": [place.astype(np.uint16).tobytes()], "links": [links.tobytes()]})
+                    links = links[:0]
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, "bucket"):
+            keys, prints, links = [], [], []
+            for row in rows.select(["keys", "sets", "place", "links"]).to_pylist():
+                short = np.frombuffer(row["keys"], np.uint8).reshape(-1, 6)
+                keys.append(np.pad(short, ((0, 0), (0, 2))).view(np.uint64).ravel())
+                prints.append(np.frombuffer(row["sets"], np.int64)[np.frombuffer(row["place"], np.uint16)])
+                links.append(np.frombuffer(row["links"], np.int64).reshape(-1, 2))
+            links.append(hang_on_smallest(np.concatenate(keys), np.concatenate(prints))[2])
+            found = np.concatenate(links)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+    packed = texts.select("text").mapInArrow(pack, "bucket int, keys binary, sets binary, place binary, links binary")
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "a bigint, b bigint").distinct()
+
+
 def compare_clusters(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, width: int, similarity: float) -> DataFrame:
     """Links (a, b) that connect the linked documents of each cluster (id, component_id)."""
     members = (clusters.select(F.col("id").alias("doc_id"), F.col("component_id").alias("cluster"))
@@ -206,18 +267,13 @@ def compare_clusters(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, wi
               .select("doc_id", "cluster", "tile", F.explode(meets).alias("with"))
               .select("doc_id", "tile", F.xxhash64("cluster", "with.low", "with.high").alias("block")))
 
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [shingles(text.as_py(), width, hashes).tobytes() for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for rows in runs(batches, "block"):
             if rows.num_rows < 2:
                 continue
             ids, tile_of = rows["doc_id"].to_numpy(), rows["tile"].to_numpy()
-            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
+            sets = [shingles(text.as_py(), width, hashes) for text in rows["text"]]
             inside = tile_of == tile_of.min()
             order = np.concatenate([np.flatnonzero(inside), np.flatnonzero(~inside)])
             left, right = [sets[i] for i in order[:inside.sum()]], [sets[i] for i in order[inside.sum():]]
@@ -226,7 +282,5 @@ def compare_clusters(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, wi
                 ends = ids[order][np.asarray(pairs)]
                 yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
-    found = texts.join(clusters.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
-        reduce, "doc_id bigint, shingles binary")
-    return (found.join(placed, "doc_id").repartition("block").sortWithinPartitions("block")
+    return (texts.join(placed, "doc_id").repartition("block").sortWithinPartitions("block")
             .mapInArrow(compare, "a bigint, b bigint"))
