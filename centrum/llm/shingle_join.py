@@ -4,12 +4,15 @@ The join is exact. With similarity ``t`` two linked sets differ in at most
 ``(1 - t) / t`` times the smaller size. Each set's shingles are dealt by hash into
 a few more groups than that, so linked sets agree in whole groups; documents that
 share a group's content within one band of sizes meet in a cluster. A cluster is
-cut into tiles of bounded size, and pairs of tiles are compared as blocks:
+cut into bands of sizes and these into tiles of bounded size, and pairs of tiles of
+a band are compared as blocks, in two passes:
 
 * a hashed bitmap per set holds the parity of its shingles at every place, so
   the bits in which two bitmaps differ bound their difference from below and
-  their overlap from above;
-* pairs that pass are compared exactly as sorted arrays;
+  their overlap from above. The first pass compares bitmaps alone, which are a
+  small part of the texts' size, and splits each cluster into what may be linked;
+* the second pass sends the texts of these smaller clusters and compares pairs
+  that the bitmaps let through exactly, as sorted arrays;
 * pairs already connected through others are not compared again.
 
 Equal sets are compared once, as one. Only the component of each document is
@@ -36,7 +39,9 @@ from centrum.session import output_path, write_table
 
 #: Shingles and sets in a tile: what a task holds of a cluster at a time is two tiles.
 TILE_SHINGLES = 3_000_000
-TILE_SETS = 4_096
+TILE_SETS = 8_192
+#: Most 64-bit words in a set's bitmap; bounds memory, not results.
+BITMAP_WORDS = 1_024
 #: Keys that a task compares at a time.
 BUCKET_KEYS = 2_000_000
 #: Largest size over smallest size within a band, not counting the documents that visit it.
@@ -114,33 +119,38 @@ def group_keys(found: np.ndarray, similarity: float) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def bitmaps(sets: list[np.ndarray], words: int) -> np.ndarray:
-    """The parity of each set's shingles at 64 * ``words`` hashed places."""
-    bits = np.zeros((len(sets), words * 64), dtype=np.uint8)
-    for row, found in enumerate(sets):
-        bits[row] = np.bincount((found % np.uint64(words * 64)).astype(np.int64), minlength=words * 64) & 1
-    return np.packbits(bits, axis=1).view(np.uint64)
+def bitmap(found: np.ndarray) -> bytes:
+    """The parity of a set's shingles at hashed places, one to two for each shingle."""
+    places = 64 * min(BITMAP_WORDS, 1 << max(0, len(found).bit_length() - 6))
+    parity = np.bincount((found % np.uint64(places)).astype(np.int64), minlength=places) & 1
+    return np.packbits(parity.astype(np.uint8)).tobytes()
 
 
-def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, similarity: float) -> Iterator[tuple[int, int]]:
-    """Pairs of linked sets that connect what was not connected before, within one tile or between two."""
-    sets = left + (right or [])
-    sizes = np.asarray([len(s) for s in sets], dtype=np.int64)
+def same_length(bitmaps: list[bytes]) -> np.ndarray:
+    """Bitmaps folded to the length of the shortest; a fold of parities is the parity at fewer places."""
+    words = min(map(len, bitmaps)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, words), axis=0) for b in bitmaps])
+
+
+def linked_pairs(sizes: np.ndarray, bitmaps: list[bytes], tile: np.ndarray, similarity: float,
+                 sets: list[np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
+    """Pairs of linked sets that connect what was not connected before, within one tile or between two.
+
+    Without ``sets``, pairs that may be linked as far as their bitmaps tell.
+    """
     order = np.argsort(sizes, kind="stable")
-    sets, sizes = [sets[i] for i in order], sizes[order]
-    from_left = order < len(left)
+    sizes, tile, marks = sizes[order], tile[order], same_length(bitmaps)[order]
+    two_tiles = tile.min() != tile.max()
     percent = round(similarity * 1_000_000)
-    words = 1 << max(1, int(np.ceil(np.log2(max(1, np.median(sizes) / 64)))))
-    marks = bitmaps(sets, min(words, 256))
-    label = np.arange(len(sets))
-    for at in range(len(sets)):
+    label = np.arange(len(sizes))
+    for at in range(len(sizes)):
         until = np.searchsorted(sizes, int(sizes[at] / similarity + 1e-9), side="right")
         if until <= at + 1:
             continue
         near = np.arange(at + 1, until)
         near = near[label[near] != label[at]]
-        if right is not None:
-            near = near[from_left[near] != from_left[at]]
+        if two_tiles:
+            near = near[tile[near] != tile[at]]
         if not len(near):
             continue
         apart = np.bitwise_count(marks[near] ^ marks[at]).sum(axis=1, dtype=np.int64)
@@ -149,10 +159,12 @@ def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, similar
         for other in near:
             if label[other] == label[at]:
                 continue
-            both = len(np.intersect1d(sets[at], sets[other], assume_unique=True))
-            if 1_000_000 * both >= percent * (sizes[at] + sizes[other] - both):
-                label[label == label[other]] = label[at]
-                yield int(order[at]), int(order[other])
+            if sets is not None:
+                both = len(np.intersect1d(sets[order[at]], sets[order[other]], assume_unique=True))
+                if 1_000_000 * both < percent * (sizes[at] + sizes[other] - both):
+                    continue
+            label[label == label[other]] = label[at]
+            yield int(order[at]), int(order[other])
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -166,21 +178,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
             sets = [shingles(text.as_py(), width, hashes) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([fingerprint(s) for s in sets], pa.int64())], names=["doc_id", "n_shingles", "print"])
+                pa.array([fingerprint(s) for s in sets], pa.int64()),
+                pa.array([bitmap(s) if len(s) else None for s in sets], pa.binary())],
+                names=["doc_id", "n_shingles", "print", "bitmap"])
 
-    described = write_table(texts.mapInArrow(describe, "doc_id bigint, n_shingles bigint, print bigint"),
+    described = write_table(texts.mapInArrow(describe, "doc_id bigint, n_shingles bigint, print bigint, bitmap binary"),
                             f"{path}/described")
     some = described.where("n_shingles > 0 and doc_id is not null")
     # equal sets are one from here on
-    classes = write_table(some.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("first")), f"{path}/classes")
+    least = some.groupBy("n_shingles", "print").agg(F.min(F.struct("doc_id", "bitmap")).alias("least"))
+    classes = write_table(least.select("n_shingles", "print", F.col("least.doc_id").alias("first"), "least.bitmap"),
+                          f"{path}/classes")
     keys = classes.agg(F.sum("n_shingles")).first()[0] or 0
     keys *= 3 * (1 - similarity) / similarity  # about as many as all sets have in their bands
     meetings = meeting_sets(texts.where("doc_id is not null"), width, similarity, 1 + int(keys / BUCKET_KEYS))
-    clusters = smallest_reachable(meetings, "shingle_clusters").withColumnRenamed("id", "print")
-    clusters = write_table(classes.join(clusters, "print").select(F.col("first").alias("id"), "component_id"),
-                           f"{path}/clusters")
-    links = compare_clusters(texts, clusters, some, width, similarity)
-    equal = (some.select("doc_id", "n_shingles", "print").distinct().join(classes, ["n_shingles", "print"])
+    coarse = smallest_reachable(meetings, "shingle_clusters").withColumnRenamed("id", "print")
+    near = compare_bitmaps(classes.join(coarse, "print").select(
+        F.col("print").alias("id"), F.col("component_id").alias("cluster"), F.col("n_shingles").alias("n"), "bitmap"), similarity)
+    fine = smallest_reachable(near, "shingle_clusters").withColumnRenamed("id", "print")
+    links = compare_texts(texts, write_table(classes.join(fine, "print").select(
+        F.col("first").alias("id"), F.col("component_id").alias("cluster"), F.col("n_shingles").alias("n")),
+        f"{path}/clusters"), width, similarity)
+    equal = (some.select("doc_id", "n_shingles", "print").distinct()
+             .join(classes.drop("bitmap"), ["n_shingles", "print"])
              .where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     components = smallest_reachable(links.union(equal), "shingle_components")
     return (described.select("doc_id", "n_shingles")
@@ -248,34 +268,50 @@ def meeting_sets(texts: DataFrame, width: int, similarity: float, buckets: int)
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "a bigint, b bigint").distinct()
 
 
-def compare_clusters(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Links (a, b) that connect the linked documents of each cluster (id, component_id)."""
-    members = (clusters.select(F.col("id").alias("doc_id"), F.col("component_id").alias("cluster"))
-               .join(sizes.groupBy("doc_id").agg(F.max("n_shingles").alias("n")), "doc_id"))
-    tiles = members.groupBy("cluster").agg(
-        F.greatest(F.ceil(F.sum("n") / TILE_SHINGLES), F.ceil(F.count("*") / TILE_SETS)).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
-    # a tile meets every tile of its cluster, itself included, in one block each
+def in_blocks(members: DataFrame, similarity: float) -> DataFrame:
+    """The sets of each cluster (id, cluster, n: their sizes) with the blocks in which they are compared."""
+    # a band holds the sizes from one power of two to the next, and larger sets that may be linked with those
+    lowest, own = [F.length(F.bin(n)) - 1 for n in (F.ceil(F.col("n") * similarity - 1e-6), F.col("n"))]
+    members = members.withColumn("band", F.explode(F.sequence(lowest, own)))
+    tiles = members.groupBy("cluster", "band").agg(
+        F.greatest(F.ceil(F.sum("n") / TILE_SHINGLES), F.ceil(F.count("*") / TILE_SETS)).cast("int").alias("tiles"),
+        F.count("*").alias("sets")).where("sets > 1")
+    # a tile meets every tile of its band, itself included, in one block each
     meets = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
                         lambda other: F.struct(F.least("tile", other).alias("low"), F.greatest("tile", other).alias("high")))
-    placed = (members.join(tiles, "cluster").withColumn("tile", tile)
-              .select("doc_id", "cluster", "tile", F.explode(meets).alias("with"))
-              .select("doc_id", "tile", F.xxhash64("cluster", "with.low", "with.high").alias("block")))
+    return (members.join(tiles, ["cluster", "band"])
+            .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+            .withColumn("with", F.explode(meets))
+            .withColumn("block", F.xxhash64("cluster", "band", "with.low", "with.high"))
+            .drop("cluster", "band", "tiles", "sets", "with"))
+
+
+def as_links(ids: np.ndarray, pairs: Iterator[tuple[int, int]]) -> pa.RecordBatch:
+    ends = ids[np.asarray(list(pairs), np.int64).reshape(-1, 2)]
+    return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
 
+def compare_bitmaps(members: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all sets of each cluster (id, cluster, n, bitmap) that may be linked."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, "block"):
+            yield as_links(rows["id"].to_numpy(), linked_pairs(
+                rows["n"].to_numpy(), rows["bitmap"].to_pylist(), rows["tile"].to_numpy(), similarity))
+
+    return (in_blocks(members, similarity).repartition("block").sortWithinPartitions("block")
+            .mapInArrow(compare, "a bigint, b bigint"))
+
+
+def compare_texts(texts: DataFrame, members: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Links (a, b) that connect the linked documents of each cluster (id, cluster, n)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for rows in runs(batches, "block"):
-            if rows.num_rows < 2:
-                continue
-            ids, tile_of = rows["doc_id"].to_numpy(), rows["tile"].to_numpy()
             sets = [shingles(text.as_py(), width, hashes) for text in rows["text"]]
-            inside = tile_of == tile_of.min()
-            order = np.concatenate([np.flatnonzero(inside), np.flatnonzero(~inside)])
-            left, right = [sets[i] for i in order[:inside.sum()]], [sets[i] for i in order[inside.sum():]]
-            pairs = list(linked_pairs(left, right or None, similarity))
-            if pairs:
-                ends = ids[order][np.asarray(pairs)]
-                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+            sizes = np.asarray([len(s) for s in sets])
+            yield as_links(rows["doc_id"].to_numpy(), linked_pairs(
+                sizes, [bitmap(s) if len(s) else bytes(8) for s in sets], rows["tile"].to_numpy(), similarity, sets))
 
+    placed = in_blocks(members, similarity).select(F.col("id").alias("doc_id"), "tile", "block")
     return (texts.join(placed, "doc_id").repartition("block").sortWithinPartitions("block")
             .mapInArrow(compare, "a bigint, b bigint"))

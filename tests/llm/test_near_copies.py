@@ -35,6 +35,8 @@ def test_documents(spark, width, similarity):
             words[random.randrange(len(words))] = f"w{random.randrange(300)}"
         rows.append((i, " ".join(words)))
     rows += [(900, None), (901, " "), (902, "a"), (903, "A"), (904, "É"), (905, "é")]
+    # two linked sets on either side of a power of two
+    rows += [(906, " ".join(f"v{k}" for k in range(62))), (907, " ".join(f"v{k}" for k in range(68)))]
     docs = spark.createDataFrame(rows, "doc_id int, text string").withColumnRenamed("x", "n_shingles").repartition(3)
     sets = {}
     for i, text in rows:
