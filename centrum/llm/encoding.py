@@ -8,29 +8,36 @@ it up afterwards, which is many times faster than encoding running text.
 from __future__ import annotations
 
 import re
+import struct
 from pathlib import Path
 
 import numpy as np
 
 from centrum.llm.worker import kept_in_process
 
-#: Chunks remembered by a worker before it starts afresh; bounds memory, not results.
+#: Chunks, and words within them, remembered by a worker before it starts afresh; bounds memory, not results.
 REMEMBERED = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 class ChunkIds(dict):
     """Little-endian unsigned 32-bit ids, as bytes, of every chunk looked up."""
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.words: dict[str, bytes] = {}
-        self.pieces = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+").findall
+        # visible ASCII and the letters of Western European languages, without apostrophes
+        self.plain = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+").fullmatch
+        self.pieces = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+").findall
+        # the vocabulary spells a letter beyond ASCII as one character for each of its bytes
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelled = {letter: spell(chr(letter))[0][0] for letter in range(0xC0, 0x100)}
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk.isprintable() and "'" not in chunk and "<|" not in chunk:
+        if self.plain(chunk) and "<|" not in chunk:
             found = b"".join(self.words.get(p) or self.word(p) for p in self.pieces(chunk.lower()))
         else:
             found = np.asarray(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -38,14 +45,16 @@ class ChunkIds(dict):
         return found
 
     def word(self, piece: str) -> bytes:
-        ids = self.words[piece] = np.asarray([t.id for t in self.tokenizer.model.tokenize(piece)], dtype="<u4").tobytes()
+        found = [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.spelled))]
+        ids = self.words[piece] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
-            self.words.clear()
             self[""] = b""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
