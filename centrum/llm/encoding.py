@@ -45,7 +45,8 @@ class ChunkIds(dict):
         return found
 
     def word(self, piece: str) -> bytes:
-        found = [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.spelled))]
+        spelled = piece if piece.isascii() else piece.translate(self.spelled)
+        found = [t.id for t in self.tokenizer.model.tokenize(spelled)]
         ids = self.words[piece] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
