@@ -17,7 +17,7 @@ from centrum.plans.models import small_side
 from centrum.plans.tasks import cluster_points, cluster_scaled, elbow_curve_of, label_hotspots
 from centrum.session import output_path, persisted, write_table
 from centrum.sources.csv_text import (accepted_points, classify, content_fingerprints, headers,
-                                      inferred_types, quarantined)
+                                      inferred_types, quarantined, typed_rows, unloadable)
 from centrum.sources.tables import POINT_FILES, POINT_LINES, read_table
 
 
@@ -111,6 +111,15 @@ def infer_csv_schema(spark: SparkSession, root: str) -> DataFrame:
     return inferred_types(lines)
 
 
+def load_inferred_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load every file whose features are numeric by inference; the others are reported with the columns at fault."""
+    files, lines = _tables(spark, root)
+    out = output_path(spark, "load_inferred_files")
+    bad = write_table(unloadable(files, inferred_types(lines)), f"{out}/not_loaded")
+    header_rows = headers(lines, files).join(bad, "file_id", "left_anti")
+    return write_table(typed_rows(lines, small_side(header_rows)), f"{out}/rows")
+
+
 def label_counts_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Accepted rows per file and trimmed label, with the label's share of the file."""
     files, lines = _tables(spark, root)

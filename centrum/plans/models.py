@@ -207,7 +207,17 @@ def centre_separation(spark: SparkSession, root: str) -> DataFrame:
         "model_id", "_p.cluster_x", "_p.cluster_y", "_p.dist")
 
 
-def warm_start_kmeans(spark: SparkSession, root: str, max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
+def warm_start_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    """Refit every saved model from its saved centres until no centre moves more than 1e-4."""
+    return refit_saved_models(spark, root, tol=1e-4, update="mean")
+
+
+def warm_start_repro(spark: SparkSession, root: str) -> DataFrame:
+    """The same refit with exact fixed-point means, until no coordinate changes: any engine gets the same centres."""
+    return refit_saved_models(spark, root, tol=0.0, update="fixed")
+
+
+def refit_saved_models(spark: SparkSession, root: str, tol: float, update: str, max_iter: int = 20) -> DataFrame:
     """Refit every saved model from its saved centres on its source's current readings.
 
     All models advance together on the grouped engine: one aggregation per
@@ -227,7 +237,7 @@ def warm_start_kmeans(spark: SparkSession, root: str, max_iter: int = 20, tol: f
         n_models = models.count()
         engine = GroupedKMeans(points, "model_id", 3, n_models)
         state = engine.run(state0.select("model_id", "k", "centres", F.lit(False).alias("done"),
-                                         F.lit(0).alias("rounds")), max_iter, tol)
+                                         F.lit(0).alias("rounds")), max_iter, tol, update)
         state = cut_lineage(state.join(ids, "model_id"))
     has_points = F.aggregate("counts", F.lit(0).cast("long"), lambda acc, v: acc + v) > 0
     rows = state.select("model_id", "dims", F.when(has_points, F.col("rounds")).otherwise(F.lit(0)).alias("rounds"),

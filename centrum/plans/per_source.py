@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from centrum.operators.clean import usable_points
 from centrum.operators.grouped_kmeans import GroupedKMeans, centres_table
-from centrum.plans.models import small_side
+from centrum.plans.models import current_models, models_table, nearest_model_centre, saved_centres, small_side
 from centrum.session import cut_lineage, output_path, persisted, write_table
-from centrum.sources.tables import MEASUREMENTS, read_table
+from centrum.sources.tables import MEASUREMENTS, MODEL_CENTRES, read_table
 
 K = 5
 SEED = 1
 MAX_ITER = 20
 TOL = 1e-4
+# Rounds allowed to a fit that must settle; far more than k-means needs in practice.
+SETTLED = 1_000
 HOTSPOT_THRESHOLD = 0.43
 ELBOW_KS = range(2, 11)
 
@@ -94,7 +96,7 @@ def per_source_elbow(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
         return cut_lineage(cost.select("source_id", F.col("_kg").cast("int").alias("k"), "cost"))
 
 
-def train_source_models(spark: SparkSession, root: str, k: int = K) -> DataFrame:
+def train_source_models(spark: SparkSession, root: str, k: int = K, max_iter: int = MAX_ITER) -> DataFrame:
     """Fit and save a k=5 model per source on (a, b, c scaled with that source's bounds).
 
     Writes the centres (in original units) and every source's scaling bounds
@@ -109,7 +111,7 @@ def train_source_models(spark: SparkSession, root: str, k: int = K) -> DataFrame
     pts = _points(base.join(b, "source_id").withColumn("s", s), ("a", "b", "s"))
     with persisted(pts, balance=True) as pts:
         groups = bounds.where(F.col("points") >= k).select("source_id", F.lit(k).alias("k"))
-        _, state = fit_groups(pts, "source_id", 3, groups)
+        _, state = fit_groups(pts, "source_id", 3, groups, max_iter=max_iter)
         model_id = F.abs(F.xxhash64(F.lit("centrum-model"), F.col("source_id")))
         centres = (state.select("source_id", F.size("centres").cast("int").alias("k"),
                                 F.posexplode("centres").alias("cluster", "centre"))
@@ -122,3 +124,21 @@ def train_source_models(spark: SparkSession, root: str, k: int = K) -> DataFrame
         write_table(bounds.select(model_id.alias("model_id"), "source_id", "cmin", "cmax"), f"{out}/bounds")
         return write_table(table, f"{out}/centres")
 
+
+def moved_centres(new: DataFrame, saved: DataFrame) -> DataFrame:
+    """Every centre of ``new`` (source_id, cluster, a, b, c) with the nearest one of its source's saved model.
+
+    The distance is over the saved model's features, in original units.
+    """
+    near = nearest_model_centre(F.when(F.col("dims") == 3, F.array("a", "b", "c")).otherwise(F.array("a", "b")),
+                                F.col("centres"))
+    saved = saved.select("source_id", F.col("model_id").alias("saved_model_id"), "dims", "centres")
+    return (new.join(small_side(saved), "source_id").withColumn("_n", near)
+            .select("source_id", "cluster", "a", "b", "c", "saved_model_id",
+                    F.col("_n.cluster").cast("int").alias("saved_cluster"), F.sqrt("_n.dist2").alias("shift")))
+
+
+def model_registry_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Newly trained centres per source and how far they moved from the source's current saved model."""
+    saved = current_models(models_table(saved_centres(read_table(spark, root, MODEL_CENTRES))))
+    return moved_centres(train_source_models(spark, root, max_iter=SETTLED), saved)

@@ -131,6 +131,29 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     return out.select("file_id", (F.col("_p") + 1).cast("int").alias("pos"), "name", typ.alias("type"))
 
 
+def unloadable(files: DataFrame, types: DataFrame) -> DataFrame:
+    """Files with lines whose needed columns are missing or not numeric: file_id, missing, not_numeric."""
+    per = types.groupBy("file_id").agg(
+        F.collect_set("name").alias("_names"),
+        F.collect_set(F.when(F.col("type") != "DOUBLE", F.col("name"))).alias("_text"))
+    features = F.when(F.col("dims") == 3, F.array(*map(F.lit, NUMERIC_COLUMNS))).otherwise(
+        F.array(*map(F.lit, NUMERIC_COLUMNS[:2])))
+    return (files.select("file_id", "dims").join(per, "file_id")
+            .select("file_id", F.array_except(F.array_append(features, F.lit(LABEL_COLUMN)), "_names").alias("missing"),
+                    F.array_intersect(features, "_text").alias("not_numeric"))
+            .where((F.size("missing") > 0) | (F.size("not_numeric") > 0)))
+
+
+def typed_rows(lines: DataFrame, header_rows: DataFrame) -> DataFrame:
+    """Data lines with their values by header name; empty and missing fields are null."""
+    text = strip_cr("line")
+    data = (lines.where(F.col("line_no") > 1).where((F.length(trim_ws(text)) > 0) & ~text.startswith("#"))
+            .join(header_rows, "file_id").select("file_id", "line_no", "dims", "names", fields(text).alias("fields")))
+    a, b, c = (_field(name).try_cast("double") for name in NUMERIC_COLUMNS)
+    return data.select("file_id", F.col("line_no").cast("int").alias("line_no"), a.alias("a"), b.alias("b"),
+                       F.when(F.col("dims") == 3, c).alias("c"), F.nullif(_field(LABEL_COLUMN), F.lit("")).alias("label"))
+
+
 def content_fingerprints(lines: DataFrame) -> DataFrame:
     """Per file: line count and two independent order-free 64-bit hash sums of (line_no, line)."""
     h1 = F.xxhash64(F.col("line_no"), F.col("line")).cast("decimal(38,0)")

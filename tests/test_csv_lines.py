@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from centrum.plans.files import classified_lines, resent
+from centrum.sources import csv_text
 from centrum.sources.csv_text import inferred_types
 
 # Made-up landed files: a padded 2-column file with dirty lines, a 3-column file, and a re-send.
@@ -49,3 +50,18 @@ def test_inferred_types(spark):
     assert got[(2, 1)] == ("a", "DOUBLE") and got[(2, 3)] == ("c", "DOUBLE")
     assert got[(2, 4)] == ("LABEL", "STRING")
     assert got[(1, 1)] == ("a", "STRING")
+
+
+def test_files_with_text_in_a_feature_are_reported_and_not_loaded(spark):
+    files = spark.createDataFrame([(1, 2), (2, 2), (3, 3)], "file_id long, dims int")
+    # made-up files: columns in another order, a text value, a missing column
+    texts = {1: ["b, a ,LABEL", "1.5, NaN , Ok\r", "", "# note", "2.5", "3, , "], 2: ["a,b,LABEL", "x,1,Ok"],
+             3: ["a,b,LABEL", "1,2,Fatal"]}
+    lines = spark.createDataFrame([(f, i + 1, t) for f, ts in texts.items() for i, t in enumerate(ts)],
+                                  "file_id long, line_no int, line string")
+    bad = csv_text.unloadable(files, csv_text.inferred_types(lines))
+    assert {r.file_id: (r.missing, r.not_numeric) for r in bad.collect()} == {2: ([], ["a"]), 3: (["c"], [])}
+    heads = csv_text.headers(lines, files).where("file_id = 1")
+    rows = csv_text.typed_rows(lines, heads).orderBy("line_no").collect()
+    assert [(r.line_no, str(r.a), r.b, r.c, r.label) for r in rows] == [
+        (2, "nan", 1.5, None, "Ok"), (5, "None", 2.5, None, None), (6, "None", 3.0, None, None)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from centrum.plans import models, per_source, tasks
 
@@ -71,8 +72,9 @@ def test_per_source_centres(spark, sf001):
         _assert_centres_are_means(pts, cs[["a", "b"]].to_numpy(), rel=3e-2)
 
 
-def test_warm_start_matches_brute_force(spark, sf001):
-    got = models.warm_start_kmeans(spark, sf001).toPandas()
+@pytest.mark.parametrize("exact", [False, True])
+def test_warm_start_matches_brute_force(spark, sf001, exact):
+    got = (models.warm_start_repro if exact else models.warm_start_kmeans)(spark, sf001).toPandas()
     saved = spark.read.parquet(f"{sf001}/model_centres.parquet").toPandas().drop_duplicates(["model_id", "cluster"])
     m = _measurements(spark, sf001)
     for mid, cs in saved.groupby("model_id"):
@@ -86,11 +88,13 @@ def test_warm_start_matches_brute_force(spark, sf001):
             new = centres.copy()
             counts = np.bincount(lab, minlength=len(centres))
             for j in range(len(centres)):
-                if counts[j]:
+                if counts[j] and exact:
+                    new[j] = np.floor(pts[lab == j] * 1e6 + 0.5).sum(axis=0) / counts[j] / 1e6
+                elif counts[j]:
                     new[j] = pts[lab == j].mean(axis=0)
             moved = np.sqrt(((new - centres) ** 2).sum(axis=1)).max()
             centres, rounds = new, rounds + 1
-            if moved <= 1e-4:
+            if moved <= (0 if exact else 1e-4):
                 break
         mine = got[got.model_id == mid].sort_values("cluster")
         assert (mine.rounds == rounds).all()
@@ -106,3 +110,22 @@ def test_elbow_costs_bounded_by_total_scatter(spark, sf001):
     curve = tasks.elbow_curve(spark, sf001).toPandas().sort_values("k")
     assert list(curve.k) == list(range(2, 11))
     assert ((curve.cost >= 0) & (curve.cost <= scatter * (1 + 1e-9))).all()
+
+
+def test_new_centres_are_matched_to_the_nearest_saved_ones(spark, sf0001):
+    got = per_source.model_registry_diff(spark, sf0001).toPandas()
+    saved = spark.read.parquet(f"{sf0001}/model_centres.parquet").toPandas().drop_duplicates(["model_id", "cluster"])
+    m = _finite(_measurements(spark, sf0001), ("a", "b", "c"))
+    assert len(got) and set(got.source_id) <= set(saved.source_id)
+    for sid, new in got.groupby("source_id"):
+        latest = saved[saved.source_id == sid].sort_values(["trained_at", "model_id"]).iloc[-1].model_id
+        old = saved[saved.model_id == latest].sort_values("cluster")
+        dims = ["a", "b", "c"] if old.c.notna().any() else ["a", "b"]
+        dist = np.sqrt(((new[dims].to_numpy()[:, None] - old[dims].to_numpy(dtype=float)[None]) ** 2).sum(axis=2))
+        assert (new.saved_model_id == latest).all()
+        assert list(new.saved_cluster) == list(old.cluster.to_numpy()[dist.argmin(axis=1)])
+        assert np.allclose(new["shift"], dist.min(axis=1), rtol=1e-9)
+        mine = m[m.source_id == sid]
+        lo, hi = mine.c.min(), mine.c.max()
+        scaled = [np.column_stack([t.a, t.b, (t.c - lo) / (hi - lo) * 2 - 1]) for t in (mine, new)]
+        _assert_centres_are_means(*scaled)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from centrum.plans import models, reports
-from centrum.plans.requests import validate
+from centrum.plans.requests import run_centres, run_elbows, shared_fits, validate
 
 # Made-up requests, one per rule.
 REQUESTS = [
@@ -31,6 +31,22 @@ def test_first_problem_per_request(spark):
                    7: (False, "no_c"), 8: (False, "no_label"), 9: (True, None), 10: (False, "bad_features")}
 
 
+def test_equal_requests_share_one_fit(spark):
+    schema = "request_id long, source_id long, k int, k_low int, k_high int, positive_label string, features array<string>"
+    reqs = spark.createDataFrame([(i, None, 2, 2, 3, None, ["a", "b"]) for i in range(5, 25)]
+                                 + [(30, 7, 2, 3, 4, None, ["a", "b"]), (31, 8, 2, 2, 2, None, ["a", "b"])], schema)
+    fits, members = shared_fits(reqs)
+    assert {r.request_id for r in fits.collect()} == {5, 30, 31} and members.count() == 22
+    readings = spark.createDataFrame([(i, 7, float(i % 2), float(i % 2), 1.0, "Ok") for i in range(10)],
+                                     "reading_id long, source_id long, a double, b double, c double, label string")
+    centres = run_centres(readings, reqs).toPandas()
+    assert set(centres.request_id) == {*range(5, 25), 30}  # source 8 has no readings
+    assert all(sorted(map(list, g.centre)) == [[0.0, 0.0], [1.0, 1.0]] for _, g in centres.groupby("request_id"))
+    costs = run_elbows(readings, reqs).toPandas()
+    assert sorted(costs[costs.request_id == 30].k) == [3, 4] and sorted(costs[costs.request_id == 9].k) == [2, 3]
+    assert (costs.cost == 0).all() and len(costs) == 42
+
+
 def _plan(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
