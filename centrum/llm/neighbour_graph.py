@@ -5,7 +5,8 @@ vectors that random projections put beside it. Then, round by round, vectors
 that share a neighbour are compared and every list keeps the best: neighbours of
 neighbours are likely neighbours. Lists that are full of links are saturated and
 hide further ones, so links are followed to clusters, and a vector's list grows to
-its whole cluster, which is compared exactly in blocks.
+its whole cluster and the best neighbours outside it. This repeats until no list
+is full of links to other clusters. Clusters are compared exactly in blocks.
 
 An audit compares a fixed number of vectors with all others. While it finds too
 many links between clusters, projections and rounds are added; the links it
@@ -22,6 +23,7 @@ separate vectors with one id.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,25 +72,46 @@ def matrix(column: pa.ChunkedArray, kind: str = "f8") -> np.ndarray:
     return np.stack([np.frombuffer(v.as_buffer(), kind) for v in column]).astype(np.float64)
 
 
-def best(ids: np.ndarray, units: np.ndarray, keep: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(id, neighbour, cosine) of the ``keep`` nearest among the given vectors, for each of them."""
-    if len(ids) > 1:
+def connecting(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of places, as few as possible, that connect whatever ``linked`` connects."""
+    joined, label = [], np.arange(len(linked))
+    for at in np.flatnonzero(linked.any(axis=1)):
+        others = np.flatnonzero(linked[at] & (label != label[at]))
+        if len(others):
+            others = others[np.unique(label[others], return_index=True)[1]]
+            joined += [(at, other) for other in others]
+            label[np.isin(label, label[others])] = label[at]
+    return joined
+
+
+def best(rows: pa.RecordBatch | pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """(id, near, cosine, joins) of the nearest vectors of other clusters among the given ones, for each of them.
+
+    A list holds ``NEIGHBOURS``; pairs with ``joins`` connect all that are linked, listed or not.
+    """
+    if rows.num_rows > 1:
+        ids, clusters, units = rows["id"].to_numpy(), rows["cluster"].to_numpy(), matrix(rows["rough"], "f4")
         cosine = units @ units.T
-        cosine[ids[:, None] == ids] = -2
-        keep = min(keep, len(ids) - 1)
+        cosine[clusters[:, None] == clusters] = -2
+        keep = min(NEIGHBOURS, len(ids) - 1)
         near = np.argpartition(-cosine, keep - 1, axis=1)[:, :keep]
-        yield np.repeat(ids, keep), ids[near].ravel(), np.take_along_axis(cosine, near, axis=1).ravel()
+        at, place = np.nonzero(np.take_along_axis(cosine, near, axis=1) > -2)
+        other = near[at, place]
+        yield ids[at], ids[other], cosine[at, other], np.zeros(len(at), dtype=bool)
+        at, other = np.asarray(connecting(cosine >= threshold), dtype=np.int64).reshape(-1, 2).T
+        yield ids[at], ids[other], cosine[at, other], np.ones(len(at), dtype=bool)
 
 
-def as_links(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def as_links(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     if found:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["id", "near", "cosine"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                         names=["id", "near", "cosine", "joins"])
 
 
-LINKS = "id bigint, near bigint, cosine double"
+LINKS = "id bigint, near bigint, cosine double, joins boolean"
 
 
-def projected(units: DataFrame, first: int) -> DataFrame:
+def projected(units: DataFrame, first: int, threshold: float) -> DataFrame:
     """Neighbours among the vectors that lie side by side on random projections."""
     sizes = units.groupBy("space").count()
 
@@ -108,9 +131,9 @@ def projected(units: DataFrame, first: int) -> DataFrame:
                     used = np.arange(40) < bits[at][:, None]
                     code = ((side[:, :40] > 0) & used) @ (1 << np.arange(40))
                     yield pa.RecordBatch.from_arrays(
-                        [part["id"], part["space"], pa.array(np.full(len(at), turn)), pa.array(code), pa.array(side[:, 40]),
+                        [part["id"], part["cluster"], part["space"], pa.array(np.full(len(at), turn)), pa.array(code), pa.array(side[:, 40]),
                          pa.array([u.astype("f4").tobytes() for u in units_here], pa.binary())],
-                        names=["id", "space", "turn", "code", "side", "rough"])
+                        names=["id", "cluster", "space", "turn", "code", "side", "rough"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,27 +141,27 @@ def projected(units: DataFrame, first: int) -> DataFrame:
             edges = np.concatenate([[0], np.flatnonzero(spots[1:] != spots[:-1]) + 1, [len(spots)]])
             for begin, end in zip(edges[:-1], edges[1:]):
                 for at in range(begin, end, BLOCK):
-                    part = batch.slice(at, min(BLOCK, end - at))
-                    found += best(part["id"].to_numpy(), matrix(part["rough"], "f4"), NEIGHBOURS)
+                    found += best(batch.slice(at, min(BLOCK, end - at)), threshold)
             yield from as_links(found)
 
     placed = units.join(sizes, "space").mapInArrow(
-        project, "id bigint, space string, turn bigint, code bigint, side double, rough binary")
+        project, "id bigint, cluster bigint, space string, turn bigint, code bigint, side double, rough binary")
     # the side varies within a spot, so a spot that holds a third of all vectors is dealt to many tasks
     spot = F.xxhash64("space", "turn", "code").alias("spot")
-    return (placed.select("id", "side", "rough", spot).repartitionByRange("spot", "side")
-            .sortWithinPartitions("spot", "side", "id").select("id", "spot", "rough").mapInArrow(compare, LINKS))
+    return (placed.select("id", "cluster", "side", "rough", spot).repartitionByRange("spot", "side")
+            .sortWithinPartitions("spot", "side", "id").select("id", "cluster", "spot", "rough").mapInArrow(compare, LINKS))
 
 
 def nearest(links: DataFrame) -> DataFrame:
-    """Every vector's list: the best ``NEIGHBOURS`` of all neighbours found."""
+    """Every vector's list: the best ``NEIGHBOURS`` of all neighbours found, and every pair that joins."""
     order = Window.partitionBy("id").orderBy(F.desc("cosine"), "near")
-    return (links.groupBy("id", "near").agg(F.max("cosine").alias("cosine"))
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place"))
+    return (links.groupBy("id", "near").agg(F.max("cosine").alias("cosine"), F.max("joins").alias("joins"))
+            .withColumn("place", F.row_number().over(order)).where((F.col("place") <= NEIGHBOURS) | F.col("joins")))
 
 
-def refined(graph: DataFrame, units: DataFrame) -> DataFrame:
+def refined(graph: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
     """Neighbours found by comparing the vectors that share a neighbour."""
+    graph = graph.where(F.col("place") <= NEIGHBOURS)
     around = graph.select(F.col("near").alias("centre"), "id").union(graph.select(F.col("id").alias("centre"), "near"))
     around = around.union(graph.select("id", "id")).distinct()
     # a vector that very many have as neighbour is the centre of several groups
@@ -148,18 +171,19 @@ def refined(graph: DataFrame, units: DataFrame) -> DataFrame:
     def roughen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rough = [np.frombuffer(u.as_buffer()).astype("f4").tobytes() for u in batch["unit"]]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(rough, pa.binary())], names=["id", "rough"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["cluster"], pa.array(rough, pa.binary())],
+                                             names=["id", "cluster", "rough"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list = []
         for rows in runs(batches, "spot"):
-            found += best(rows["id"].to_numpy(), matrix(rows["rough"], "f4"), NEIGHBOURS)
+            found += best(rows, threshold)
             if len(found) >= 500:
                 yield from as_links(found)
                 found = []
         yield from as_links(found)
 
-    rough = units.select("id", "unit").mapInArrow(roughen, "id bigint, rough binary")
+    rough = units.select("id", "cluster", "unit").mapInArrow(roughen, "id bigint, cluster bigint, rough binary")
     return (around.join(crowds, "centre").select("id", group).join(rough, "id")
             .repartition("spot").sortWithinPartitions("spot").mapInArrow(compare, LINKS))
 
@@ -191,23 +215,29 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     equal = ["space", "unit"]
     units = write_table(every.groupBy(*equal).agg(F.min("id").alias("id"), F.count("*").alias("times")), f"{path}/units")
 
-    links, clusters = None, None
-    for turn in range(PASSES):
-        found = projected(units, turn * PROJECTIONS)
-        graph = write_table(nearest(found.union(graph) if turn else found), f"{path}/graph-{turn}-0")
+    audited = write_table(audit(units, threshold), f"{path}/audited")
+    # a little below the threshold, as the search works in single precision; the tiles decide exactly
+    rough = threshold - 1e-5
+    placed, earlier, alone = units.withColumn("cluster", F.col("id")), None, None
+    for turn in itertools.count():
+        graph = write_table(nearest(projected(placed, turn * PROJECTIONS, rough)), f"{path}/graph-{turn}-0")
         for step in range(1, ROUNDS + 1):
-            graph = write_table(nearest(refined(graph, units).union(graph)), f"{path}/graph-{turn}-{step}")
-        if turn == 0:
-            links = audited = write_table(audit(units, threshold), f"{path}/audited")
-        # a little below the threshold, as the search works in single precision; the tiles decide exactly
-        near = graph.where(F.col("cosine") >= threshold - 1e-5).select(F.col("id").alias("a"), F.col("near").alias("b"))
+            known = graph.union(earlier) if earlier else graph
+            graph = write_table(nearest(refined(known, placed, rough).union(graph.drop("place"))), f"{path}/graph-{turn}-{step}")
+        near = graph.where("joins").select(F.col("id").alias("a"), F.col("near").alias("b"))
+        near = near.union(alone) if alone else near
         alone = write_table(smallest_reachable(near, "vector_clusters"), f"{path}/clusters-{turn}")
         own = [alone.select(F.col("id").alias(e), F.col("component_id").alias(f"{e}_cluster")) for e in ("a", "b")]
         held = audited.join(own[0], "a", "left").join(own[1], "b", "left").agg(
             F.avg((F.coalesce("a_cluster", "a") == F.coalesce("b_cluster", "b")).cast("int"))).first()[0]
-        if held is None or held >= RECALL:
+        # a full list has joined its vector to others, so there are fewer clusters after each pass that found one
+        full = graph.where((F.col("place") == NEIGHBOURS) & (F.col("cosine") >= rough)).limit(1).count()
+        if not full and (held is None or held >= RECALL or turn + 1 >= PASSES):
             break
-    clusters = write_table(smallest_reachable(near.union(links), "vector_clusters"), f"{path}/clusters")
+        earlier = graph.union(earlier) if earlier else graph
+        placed = write_table(units.join(alone, "id", "left").select(
+            *units.columns, F.coalesce("component_id", "id").alias("cluster")), f"{path}/placed-{turn}")
+    clusters = write_table(smallest_reachable(audited.union(alone), "vector_clusters"), f"{path}/clusters")
     counted = write_table(compare_clusters(units, clusters, threshold), f"{path}/compared")
     components = smallest_reachable(counted.where("b is not null").select("a", "b"), "vector_components")
     linked = counted.where("n is not null").groupBy("a").agg(F.sum("n").alias("n"))
@@ -246,14 +276,9 @@ def compare_clusters(units: DataFrame, clusters: DataFrame, threshold: float) ->
             else:
                 linked &= tile[:, None] != tile
                 counts = linked @ times
-            joined, label = [], np.arange(len(ids))
-            for at in range(len(ids)):
-                others = np.flatnonzero(linked[at] & (label != label[at]))
-                if len(others):
-                    joined += [(ids[at], ids[o]) for o in others]
-                    label[np.isin(label, label[others])] = label[at]
-            a = pa.array([*ids.tolist(), *(int(j[0]) for j in joined)], pa.int64())
-            b = pa.array([None] * len(ids) + [int(j[1]) for j in joined], pa.int64())
+            joined = connecting(linked)
+            a = pa.array([*ids.tolist(), *(int(ids[at]) for at, _ in joined)], pa.int64())
+            b = pa.array([None] * len(ids) + [int(ids[other]) for _, other in joined], pa.int64())
             n = pa.array([*counts.tolist(), *[None] * len(joined)], pa.int64())
             yield pa.RecordBatch.from_arrays([a, b, n], names=["a", "b", "n"])
 

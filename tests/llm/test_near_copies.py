@@ -63,3 +63,15 @@ def test_vectors(spark):
     links = {i: [j for j, (m, w) in units.items() if i != j and m == n and v @ w >= 0.98] for i, (n, v) in units.items()}
     first = smallest_ids([r[0] for r in rows], links)
     assert sorted(map(tuple, found)) == [(i, len(links.get(i, ())), first[i], first[i] == i) for i, *_ in rows]
+
+
+def test_tight_subgroups_are_linked(spark):
+    """Every group has two variants with more near copies than a neighbour list holds."""
+    rng = np.random.default_rng(2)
+    variants = [v + side * 0.07 * w for v, w in (np.linalg.qr(rng.normal(size=(32, 2)))[0].T for _ in range(100)) for side in (-1, 1)]
+    vectors = np.repeat(variants, 15, axis=0) + 0.001 * rng.normal(size=(3000, 32))
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    assert ((units @ units.T >= 0.98).sum(axis=1) == 30).all()
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, 29, i // 30 * 30) for i in range(3000)]
