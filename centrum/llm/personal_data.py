@@ -105,7 +105,8 @@ def spans_of(kind: str, text: Column) -> Column:
     if kind in NEEDS_CONTEXT:
         spans = F.filter(spans, lambda s: s["score"] > SCORES[kind])
     hint = {"email": "@", "phone": "+", "ip": ".", "national_id": "-"}.get(kind)
-    possible = text.contains(hint) if hint else text.rlike("[0-9]{2}")
+    # the digits of a card may all stand apart
+    possible = text.contains(hint) if hint else text.rlike(r"[0-9][\x20-]?[0-9]" if kind == "card" else "[0-9]{2}")
     return F.when(possible, spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 

@@ -59,7 +59,7 @@ def test_personal_data_lies_where_plain_expressions_find_it(spark):
     parts = ["@", ".", "-", " ", "+", "(", "_", "é", "😀", "\x01", "a", "B", "1", "20", "4242 4242 4242 4242", "x@y.org",
              "10.0.0.255", "256", "+1 (415) 555-2671", ","]
     texts = ["".join(random.choices(parts, k=random.randint(0, 25))) for _ in range(400)]
-    texts += ["a" * 2000, "1 " * 2000, "1." * 500, None, ""]
+    texts += ["a" * 2000, "1 " * 2000, "1." * 500, "4 2 4 2 4 2 4 2 4 2 4 2 4 2 4 2", "4-2-" * 7 + "4-2", None, ""]
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
