@@ -8,9 +8,10 @@ hide further ones, so links are followed to clusters, and a vector's list grows
 its whole cluster and the best neighbours outside it. This repeats until no list
 is full of links to other clusters. Clusters are compared exactly in blocks.
 
-An audit compares a fixed number of vectors with all others. While it finds too
-many links between clusters, projections and rounds are added; the links it
-finds are kept.
+An audit compares vectors of every label with all others, until enough of them have
+links or the whole label is compared. While the search misses too many of these
+links, projections and rounds are added; labels where it still does are compared
+exactly in tiles. The links the audit finds are kept.
 
 Equal vectors are one vector with a count. Cosines of reported links are computed
 in double precision.
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from centrum.llm.components import smallest_reachable
@@ -42,8 +43,11 @@ PROJECTIONS = 12
 ROUNDS = 2
 #: Vectors in a tile of a cluster.
 TILE = 2_048
-#: Vectors compared with all others by the audit, the recall it asks for, and the passes it may ask for.
+#: Vectors the audit takes first, and the most it takes at once.
 AUDITED = 256
+MOST_AUDITED = 8_192
+#: Vectors with links the audit wants of every label, the recall it asks for, and the passes before tiles decide.
+LINKED = 50
 RECALL = 0.98
 PASSES = 3
 
@@ -188,24 +192,49 @@ def refined(graph: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
             .repartition("spot").sortWithinPartitions("spot").mapInArrow(compare, LINKS))
 
 
-def audit(units: DataFrame, threshold: float) -> DataFrame:
-    """All links (a, b) of ``AUDITED`` vectors, found by comparing them with every vector."""
-    chosen = units.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
-    asked: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    for space in {r.space for r in chosen}:
-        rows = [r for r in chosen if r.space == space]
-        asked[space] = np.asarray([r.id for r in rows]), np.stack([np.frombuffer(r.unit) for r in rows])
+def links_of(chosen: list[Row], units: DataFrame, threshold: float) -> DataFrame:
+    """All links (a, b, space) of the chosen vectors, found by comparing them with every vector."""
+    rows_of: dict[str, list[Row]] = {}
+    for row in chosen:
+        rows_of.setdefault(row.space, []).append(row)
+    asked = {space: (np.asarray([r.id for r in rows]), np.stack([np.frombuffer(r.unit) for r in rows]))
+             for space, rows in rows_of.items()}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spaces = np.asarray(batch["space"].to_pylist(), dtype=object)
-            for space in set(spaces) & set(asked):
-                part = batch.take(pa.array(np.flatnonzero(spaces == space)))
-                ids, vectors = asked[space]
-                hit, query = np.nonzero(matrix(part["unit"]) @ vectors.T >= threshold)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[query]), part["id"].take(pa.array(hit))], names=["a", "b"])
+            for at in range(0, batch.num_rows, TILE):
+                rows = batch.slice(at, TILE)
+                spaces = np.asarray(rows["space"].to_pylist(), dtype=object)
+                for space in set(spaces) & set(asked):
+                    part = rows.take(pa.array(np.flatnonzero(spaces == space)))
+                    ids, vectors = asked[space]
+                    hit, query = np.nonzero(matrix(part["unit"]) @ vectors.T >= threshold)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[query]), part["id"].take(pa.array(hit)), part["space"].take(pa.array(hit))],
+                        names=["a", "b", "space"])
+
+    return units.mapInArrow(search, "a bigint, b bigint, space string").where("a <> b")
+
 
-    return units.mapInArrow(search, "a bigint, b bigint").where("a <> b")
+def audit(units: DataFrame, threshold: float, path: str) -> tuple[DataFrame, set[str]]:
+    """Links (a, b, space) of audited vectors, and the spaces whose vectors were all audited.
+
+    More vectors are taken from every space until ``LINKED`` of them have links.
+    """
+    short = {r.space: 0 for r in units.select("space").distinct().collect()}
+    slices = max(1, units.count() // AUDITED)
+    piece = F.pmod(F.xxhash64("id"), F.lit(slices))
+    found, first, size = None, 0, 1
+    while first < slices and (short or found is None):
+        chosen = units.where(piece.between(first, first + size - 1) & F.col("space").isin(list(short))).collect()
+        part = write_table(links_of(chosen, units, threshold), f"{path}/audited-{first}")
+        for row in part.groupBy("space").agg(F.count_distinct("a").alias("n")).collect():
+            short[row.space] += row.n
+        first, size = first + size, min(2 * size, MOST_AUDITED // AUDITED)
+        if first < slices:
+            short = {space: n for space, n in short.items() if n < LINKED}
+        found = found.union(part) if found else part
+    return found, set(short)
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
@@ -215,7 +244,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     equal = ["space", "unit"]
     units = write_table(every.groupBy(*equal).agg(F.min("id").alias("id"), F.count("*").alias("times")), f"{path}/units")
 
-    audited = write_table(audit(units, threshold), f"{path}/audited")
+    audited, whole = audit(units, threshold, path)
     # a little below the threshold, as the search works in single precision; the tiles decide exactly
     rough = threshold - 1e-5
     placed, earlier, alone = units.withColumn("cluster", F.col("id")), None, None
@@ -228,16 +257,22 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
         near = near.union(alone) if alone else near
         alone = write_table(smallest_reachable(near, "vector_clusters"), f"{path}/clusters-{turn}")
         own = [alone.select(F.col("id").alias(e), F.col("component_id").alias(f"{e}_cluster")) for e in ("a", "b")]
-        held = audited.join(own[0], "a", "left").join(own[1], "b", "left").agg(
-            F.avg((F.coalesce("a_cluster", "a") == F.coalesce("b_cluster", "b")).cast("int"))).first()[0]
+        held = audited.join(own[0], "a", "left").join(own[1], "b", "left").groupBy("space").agg(
+            F.avg((F.coalesce("a_cluster", "a") == F.coalesce("b_cluster", "b")).cast("int")).alias("recall"))
+        poor = [r.space for r in held.where(F.col("recall") < RECALL).collect() if r.space not in whole]
         # a full list has joined its vector to others, so there are fewer clusters after each pass that found one
         full = graph.where((F.col("place") == NEIGHBOURS) & (F.col("cosine") >= rough)).limit(1).count()
-        if not full and (held is None or held >= RECALL or turn + 1 >= PASSES):
+        if not full and (not poor or turn + 1 >= PASSES):
             break
         earlier = graph.union(earlier) if earlier else graph
         placed = write_table(units.join(alone, "id", "left").select(
             *units.columns, F.coalesce("component_id", "id").alias("cluster")), f"{path}/placed-{turn}")
-    clusters = write_table(smallest_reachable(audited.union(alone), "vector_clusters"), f"{path}/clusters")
+    clusters = smallest_reachable(audited.select("a", "b").union(alone), "vector_clusters")
+    if poor:  # each of these spaces is one cluster, so all its vectors are compared
+        rest = units.where(F.col("space").isin(poor))
+        rest = rest.join(rest.groupBy("space").agg(F.min("id").alias("component_id")), "space").select("id", "component_id")
+        clusters = clusters.join(rest, "id", "left_anti").union(rest)
+    clusters = write_table(clusters, f"{path}/clusters")
     counted = write_table(compare_clusters(units, clusters, threshold), f"{path}/compared")
     components = smallest_reachable(counted.where("b is not null").select("a", "b"), "vector_components")
     linked = counted.where("n is not null").groupBy("a").agg(F.sum("n").alias("n"))

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from centrum.llm import neighbour_graph
 from centrum.llm.neighbour_graph import near_duplicate_vectors
 from centrum.llm.shingle_join import near_duplicates
 
@@ -75,3 +76,17 @@ def test_tight_subgroups_are_linked(spark):
     rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
     found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<double>, label int")).collect()
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, 29, i // 30 * 30) for i in range(3000)]
+
+
+def test_links_that_the_search_misses_are_found(spark, monkeypatch):
+    """The search finds nothing; one label has many links, the other a single one."""
+    monkeypatch.setattr(neighbour_graph, "projected", lambda *_: spark.createDataFrame([], neighbour_graph.LINKS))
+    vectors = np.random.default_rng(4).normal(size=(2000, 32))
+    vectors[1:1000:2] = vectors[:1000:2]
+    vectors[1999] = vectors[1000]
+    vectors[1::2, 0] += 0.01
+    rows = [(i, v.tolist(), i // 1000) for i, v in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<double>, label int")).collect()
+    first = {i: i // 2 * 2 if i < 1000 else i for i in range(1999)} | {1999: 1000}
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [
+        (i, int(i < 1000 or i in (1000, 1999)), first[i]) for i in range(2000)]
