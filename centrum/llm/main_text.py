@@ -3,7 +3,8 @@
 Blocks of text pass points for their length and commas to the elements around
 them: all to the parent, half to the next, a third to the one after. An
 element's points are discounted by the share of its text that is links. The
-element with most points is the article; siblings with enough points of their
+element with most points is the article, or the whole <article> or <main> around
+it; siblings with enough points of their
 own, prose paragraphs beside it and a heading before it belong to it too. Elements that announce
 themselves as menus, adverts, forms, notices or comments never take part.
 
@@ -178,6 +179,7 @@ def main_text(page: str) -> str:
     most, _, best = max(scored, key=lambda s: s[:2])
     if most <= 0:
         return ""
+    best = marked_article(best) or best
     kept = {best.order}
     for element in seen.values():
         if element.parent is best.parent and element is not best:
@@ -188,14 +190,24 @@ def main_text(page: str) -> str:
     return " ".join(text for element, text, *_ in blocks if belongs(element, kept))
 
 
+def marked_article(element: Element) -> Element | None:
+    """The outermost <article> that is or holds ``element``, or else the outermost <main>."""
+    found: dict[str, Element] = {}
+    above: Element | None = element
+    while above is not None:
+        found[above.tag] = above
+        above = above.parent
+    return found.get("article") or found.get("main")
+
+
 def belongs(element: Element, kept: set[int]) -> bool:
-    """Whether a kept element is around ``element`` with no list of links between them."""
+    """Whether a kept element is around ``element``; outside marked articles, with no list of links between them."""
     above: Element | None = element
+    listed = False
     while above is not None and above.order not in kept:
-        if above.tag in ("ul", "ol", "div", "section", "table") and above.links >= 3 and density(above) > 0.7:
-            return False
+        listed |= above.tag in ("ul", "ol", "div", "section", "table") and above.links >= 3 and density(above) > 0.7
         above = above.parent
-    return above is not None
+    return above is not None and (not listed or above.tag in ("article", "main"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

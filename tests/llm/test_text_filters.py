@@ -109,3 +109,12 @@ def test_page_keeps_its_article_only(spark):
                                   "page_id int, url string, html string")
     assert [len(r.text) for r in extract_main_text(pages).orderBy("page_id").collect()] == [46, 0, 0]
     assert main_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_short_section_beside_a_long_one_is_kept():
+    long = "".join(f"<p>Paragraph {i}, which is long, and goes on, and on, for a while.</p>" for i in range(20))
+    links = "<ul><li><a href=a>First source</a><li><a href=b>Second source</a><li><a href=c>Third source</a></ul>"
+    for tag in ("article", "main"):
+        text = main_text(f"<body><nav>Home</nav><{tag}><section>{long}</section><section><p>Short.</p><p>End.</p>{links}</section>"
+                         f"<aside>Advert</aside></{tag}><div><p>Other</p></div></body>")
+        assert text.startswith("Paragraph 0") and text.endswith("while. Short. End. First source Second source Third source")
