@@ -2,7 +2,7 @@
 
 Texts are normalised to words: runs of digits, ASCII letters in lower case and
 characters beyond ASCII. Every ``width`` consecutive words of a benchmark item
-(all of them, if it has fewer) form a window. The automaton's alphabet is word
+(all of them, if it has fewer and short items count) form a window. The automaton's alphabet is word
 numbers, so a document is scanned once, word by word, whatever the number of
 windows; the words inside any occurrence are marked and map back to places in
 the original text.
@@ -51,14 +51,14 @@ class WordNumbers(dict):
 class Windows:
     """The automaton over all items' windows."""
 
-    def __init__(self, items: list[tuple[str, str]], width: int):
+    def __init__(self, items: list[tuple[str, str]], width: int, short_items: bool = True):
         import ahocorasick
 
         self.numbers, self.names = WordNumbers(), [name for name, _ in items]
         owners: dict[tuple[int, ...], set[int]] = {}
         for at, (_, text) in enumerate(items):
             known = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text))
-            for begin in range(max(1, len(known) - width + 1) if known else 0):
+            for begin in range(max(int(short_items), len(known) - width + 1) if known else 0):
                 owners.setdefault(known[begin:begin + width], set()).add(at)
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for window, items_of_it in owners.items():
@@ -96,12 +96,13 @@ def places(text: str, ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10,
-                        keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+                        keep: tuple[str, ...] = ("doc_id",), short_items: bool = True) -> DataFrame:
     """Benchmark passages in the texts of ``docs``; ``benchmark`` has item_id and text.
 
     Returns the columns ``keep`` with n_words, n_hit (words inside a passage), items
     (their ids as sorted strings) and passages (code-point places in the original
-    text). Columns of ``docs`` with these names give way.
+    text). Columns of ``docs`` with these names give way. Without ``short_items``, items
+    of fewer than ``width`` words are not searched.
     """
     keep = tuple(name for name in keep if name not in FOUND.names)
     kept = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("name"),
@@ -114,7 +115,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10,
     key = f"windows:{uuid.uuid4().hex}"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = kept_in_process(key, lambda: Windows(held.value, width))
+        windows = kept_in_process(key, lambda: Windows(held.value, width, short_items))
         for batch in batches:
             rows = []
             for text in batch["text"]:

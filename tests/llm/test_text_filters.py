@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from centrum.llm import decontamination, language_id, line_quality, personal_data, queries
 from centrum.llm.main_text import extract_main_text, main_text
 
@@ -97,6 +98,13 @@ def test_benchmark_words_are_marked_in_place(spark):
     assert decontamination.find_benchmark_text(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_one_word_answers_drop_no_documents(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "Paris"), (2, passage)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "We saw Paris."), (2, f"So {passage}.")], "doc_id int, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 PAGE = """<html><head><title>x</title><script>var t = "</p>";</script></head><body><header><h1>Site</h1></header>
 <nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice"><p>We use cookies, really, we do.</p></div>
 <div class=content><h1>Tea &amp; cake</h1><div><p>One, two<br>three <a href=x>fo<b>ur</b></a>.<p>Five<ul><li>six<li>seven</ul></div>
