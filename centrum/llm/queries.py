@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.llm import (decontamination, encoding, language_id, line_quality, main_text, neighbour_graph, packing,
-                         personal_data, shingle_join, token_files)
+                         personal_data, shared_lines, shingle_join, token_files)
 from centrum.session import output_path
 from centrum.sources.tables import read_table
 
@@ -94,3 +94,9 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def embedding_links(spark: SparkSession, root: str) -> DataFrame:
     """Links between embeddings of one label with a cosine of 0.98 or more."""
     return neighbour_graph.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that ten or more documents have; the text as a checksum."""
+    kept = shared_lines.drop_shared_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
