@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.llm import (decontamination, encoding, language_id, line_quality, main_text, neighbour_graph, packing,
-                         personal_data, shared_lines, shingle_join, token_files)
+                         personal_data, phrases, shared_lines, shingle_join, token_files)
 from centrum.session import output_path
 from centrum.sources.tables import read_table
 
@@ -100,3 +100,8 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that ten or more documents have; the text as a checksum."""
     kept = shared_lines.drop_shared_lines(read_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that keep together best in each language."""
+    return phrases.strongest_phrases(read_table(spark, root, "documents").select("lang", "text"))
