@@ -8,16 +8,20 @@ variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.llm import (decontamination, encoding, language_id, line_quality, main_text, neighbour_graph, packing,
-                         personal_data, phrases, shared_lines, shingle_join, token_files)
-from centrum.session import output_path
+                         personal_data, phrases, shared_lines, shingle_join, token_alignment,
+                         token_files)
+from centrum.session import output_path, write_table
 from centrum.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -105,3 +109,15 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
 def common_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 phrases of two or three words that keep together best in each language."""
     return phrases.strongest_phrases(read_table(spark, root, "documents").select("lang", "text"))
+
+
+def token_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document; the groups as a checksum."""
+    a = encoding.vocabulary_text(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY))
+    b = Path(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY).read_bytes()
+    aligned = token_alignment.align_tokens(read_table(spark, root, "documents"), a, b)
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    aligned = write_table(aligned.withColumn("groups", digest), output_path(spark, "token_alignments"))
+    return token_alignment.weigh_links(aligned, a, b).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))

@@ -1,15 +1,16 @@
-"""Encoding, token files, separator scan and packing against plain encodings of the same texts."""
+"""Encoding, alignment, token files, separator scan and packing against plain encodings of the same texts."""
 
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from centrum.llm import encoding, token_files
+from centrum.llm import encoding, queries, token_alignment, token_files
 from centrum.llm.packing import Example, Packer, pack_documents
 from centrum.llm.separator_scan import count_tokens
 
@@ -96,3 +97,53 @@ def test_all_limits_hold_without_cutting():
         assert sum(p.example.bearing(p.start, p.start + p.length) for p in pieces) <= 30
         seen += [p.example.doc_id for p in pieces if p.start == 0]
     assert sorted(set(seen)) == list(range(300)) and not waiting
+
+
+def plain_alignment(texts, a, b):
+    """Tokens, groups and links of whole texts, end by end."""
+    from collections import Counter
+
+    found, count = [], Counter()
+    for text in texts:
+        ids = (a.tokenizer.encode(" " + text, add_special_tokens=False).ids, b.processor.encode(text)) if text else ([], [])
+        if any(b"".join(v.tokens[i] for i in of) != (" " + text).encode() for v, of in zip((a, b), ids) if text):
+            ids = [], []
+        ends = []
+        for v, of in zip((a, b), ids):
+            at, own = 0, {}
+            for place, i in enumerate(of):
+                own[at := at + len(v.tokens[i])] = place
+            ends.append(own)
+        groups, links, before = [], [], (0, 0)
+        for end in ends[0]:
+            if end in ends[1]:
+                until = ends[0][end] + 1, ends[1][end] + 1
+                groups.append("|".join(",".join(map(str, of[x:y])) for of, x, y in zip(ids, before, until)))
+                links.append((ids[0][until[0] - 1], ids[1][until[1] - 1]))
+                before = until
+        count.update(links)
+        found.append((len(ids[0]), len(ids[1]), len(groups), ";".join(groups), links))
+    best = {}
+    for (_, i), n in count.items():
+        best[i] = max(n, best.get(i, 0))
+    return [(*row, sum(count[x] == best[x[1]] for x in links), sum(count[x] for x in links)) for *row, links in found]
+
+
+def test_token_alignment(spark, sf0001, monkeypatch):
+    """Texts of the documents, and made-up ones with white space, marks and letters in all orders."""
+    folder = os.environ["TOKENIZER_DIR"]
+    a = encoding.vocabulary_text(os.path.join(folder, queries.BYTE_VOCABULARY))
+    b = open(os.path.join(folder, queries.PIECE_VOCABULARY), "rb").read()
+    monkeypatch.setattr(token_alignment, "REMEMBERED", 50)
+    random.seed(6)
+    parts = [" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", ".", ",", "'s", "<|endoftext|>", "<s>", "<0x0A>", "▁", "é", "²", "3.",
+             "中文", "😀", "word", "Word.", "internationalisation", "\x00", "_", "ﬁ", "é", "Ⅷ", "12"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(3000)]
+    texts += [" ".join(random.choices(parts, k=9)) for _ in range(300)] + [None, "", " ", "x" * 5000, "ab, " * 3000]
+    texts += [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").limit(80).collect()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    found = token_alignment.weigh_links(token_alignment.align_tokens(docs, a, b), a, b).orderBy("doc_id").collect()
+    expected = plain_alignment(texts, token_alignment.ByteVocabulary(a), token_alignment.PieceVocabulary(b))
+    for text, row, plain in zip(texts, found, expected):
+        assert tuple(row)[1:] == plain, repr(text)
+    assert token_alignment.align_tokens(docs.limit(0), a, b).count() == 0
