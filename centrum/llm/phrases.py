@@ -10,10 +10,11 @@ A phrase of which most occurrences pass along one edge is a stretch without real
 branches; it is compacted into the longer phrase. Of each remaining phrase the weakest
 cut tells how much more often its parts meet than they appear.
 
-Tasks count the edges of a few million words at a time with NumPy and Spark adds them
-up. Edges lie with the first word they start with, so that nodes are summed without
-another shuffle; those of words and word pairs that hold a large share of a bounded
-sample are spread by their later words. The sample only decides where edges lie.
+Tasks count the edges of a few million words at a time with NumPy and send those with
+the same first word as one row, where they are added up and give the flow out of their
+nodes. A bounded sample tells which words are common: these are sent as short codes, and
+the edges of the most frequent ones are sliced by their later words, so that no task
+gets all of them. Neither changes a result.
 
 Defined cases: A-Z are lower-cased; a null text has no words; a null language is
 ``und``; repeated rows count each time; an empty table gives no rows.
@@ -22,6 +23,7 @@ Defined cases: A-Z are lower-cased; a null text has no words; a null language is
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +31,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centrum.llm.worker import ship_by_value
-from centrum.session import cut_lineage, output_path, write_table
+from centrum.session import output_path, write_table
 
 ship_by_value()
 
 MARKS = b".,;:!?\n\x0b\x0c\r"
 END = b"\xff"  # in no UTF-8 text
 UNKNOWN = "und"
-#: Words, and different words, that a task holds before it counts their edges.
-WORDS_AT_ONCE = 4_000_000
-VOCABULARY_AT_ONCE = 400_000
-#: Characters looked at to find the most frequent words, and the share that makes a word one of them.
+#: Words, and different words, that a task holds before it counts their edges, and edges that it adds up at a time.
+WORDS_AT_ONCE = 2_000_000
+VOCABULARY_AT_ONCE = 250_000
+EDGES_AT_ONCE = 1_000_000
+#: Characters looked at to find common words; no slice of edges should hold more than an ``OFTEN``-th of all.
 SAMPLE_CHARS = 12_000_000
 OFTEN = 20_000
+#: Occurrences in the sample that make a word common: a sample has at most half as many words as characters.
+COMMON = 100
+RARE = 65_535  # the code of words that are not common; there are fewer common ones
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SPREAD = np.int64(-2**63)  # the sign marks edges whose node lies in several places
 
 
 def mixed(*words: np.ndarray) -> np.ndarray:
@@ -71,13 +76,13 @@ class Words:
         words = text.lower().translate(self.marks).replace(END, b" \xff ").split()
         words.append(END)
         try:
-            found = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+            found = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
         except KeyError:
             for word in words:
                 if word not in numbers:
                     numbers[word] = len(self.names)
                     self.names.append((language, word))
-            found = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+            found = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
         self.texts.append(found)
         self.length += len(found)
 
@@ -94,12 +99,12 @@ class Words:
 
     def edges(self, longest: int) -> tuple[np.ndarray, np.ndarray]:
         """The different runs of ``longest`` words [runs, longest] in their order, and how often each occurs."""
-        flat = np.concatenate([*self.texts, np.zeros(longest, np.int64)])
+        flat = np.concatenate([*self.texts, np.zeros(longest, np.int32)])
         starts = np.flatnonzero(flat)
         runs = np.stack([flat[starts + at] for at in range(longest)], axis=1)
         for at in range(1, longest):
             runs[runs[:, at - 1] == 0, at] = 0  # nothing follows the end of a piece
-        size, key, reach = len(self.names), runs[:, 0], len(self.names)
+        size, key, reach = len(self.names), runs[:, 0].astype(np.int64), len(self.names)
         for at in range(1, longest):
             if reach * size >= 2**63:  # too many combinations for one number: number those that occur
                 different, key = np.unique(key, return_inverse=True)
@@ -122,8 +127,36 @@ def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
         yield held
 
 
-def frequent_starts(texts: DataFrame) -> np.ndarray:
-    """Hashes of words and word pairs that start more than an ``OFTEN``-th of all edges, as far as a sample tells."""
+@dataclass
+class Common:
+    """Common words, and word pairs that start many edges, by their hashes in order; and in how many slices they lie."""
+    words: np.ndarray
+    word_slices: np.ndarray
+    pairs: np.ndarray
+    pair_slices: np.ndarray
+
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, at, RARE).astype(np.uint16)
+
+    def places(self, hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Where the edges of the ``runs`` lie; below 0 if those of a word pair lie in several places."""
+        slices = np.append(self.word_slices, 1)[np.minimum(self.codes(hashes), len(self.words))]
+        first, second = hashes[runs[:, 0]], hashes[runs[:, 1]]
+        place = mixed(first, mixed(second) % slices[runs[:, 0]].astype(np.uint64))
+        often = np.flatnonzero(slices[runs[:, 0]] > 1)
+        pair = mixed(first[often], second[often])
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        split = np.flatnonzero(self.pairs[at] == pair) if len(self.pairs) else often[:0]
+        often, at = often[split], at[split]
+        later = mixed(*hashes[runs[often, 2:].T]) if runs.shape[1] > 2 else np.zeros(len(often), np.uint64)
+        sliced = mixed(place[often], pair[split], later % self.pair_slices[at].astype(np.uint64))
+        place = (place >> np.uint64(33)).astype(np.int32)
+        place[often] = -1 - (sliced >> np.uint64(33)).astype(np.int32)
+        return place
+
+
+def common_words(texts: DataFrame) -> Common:
     chars = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     share = min(1.0, SAMPLE_CHARS / max(1, chars))
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
@@ -131,25 +164,28 @@ def frequent_starts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in word_batches(batches):
             hashes, (runs, n) = words.hashes(), words.edges(2)
-            starts = np.concatenate([mixed(hashes[runs[:, 0]]), mixed(*hashes[runs.T])])
-            yield pa.RecordBatch.from_arrays([pa.array(starts.view(np.int64)), pa.array(np.tile(n, 2))], names=["start", "n"])
-
-    starts = cut_lineage(sample.mapInArrow(count, "start bigint, n bigint").groupBy("start").agg(F.sum("n").alias("n"))
-                         .where(F.col("n") >= 100))
-    total = starts.agg(F.sum("n")).first()[0] or 0  # at most twice the sample's words
-    found = starts.where(F.col("n") * 2 * OFTEN > total).select("start").toArrow()["start"].to_numpy()
-    return np.sort(found.view(np.uint64))
-
-
-def places(hashes: np.ndarray, runs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Where each run's edge lies: by its first word, by two words if that is frequent, below 0 by all if both are."""
-    place = mixed(hashes)[runs[:, 0]]
-    often = np.flatnonzero(np.isin(mixed(hashes), frequent)[runs[:, 0]])
-    place[often] = mixed(*hashes[runs[often, :2].T])
-    spread = often[np.isin(place[often], frequent)]
-    place = (place >> np.uint64(33)).astype(np.int32)
-    place[spread] = -1 - (mixed(*hashes[runs[spread].T]) >> np.uint64(33)).astype(np.int32)
-    return place
+            starts = np.concatenate([hashes[runs[:, 0]], mixed(*hashes[runs.T])])
+            yield pa.RecordBatch.from_arrays([pa.array(starts.view(np.int64)), pa.array(np.repeat([1, 2], len(n))),
+                                              pa.array(np.tile(n, 2))], names=["start", "words", "n"])
+
+    starts = (sample.mapInArrow(count, "start bigint, words bigint, n bigint").groupBy("start", "words")
+              .agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON).toArrow().sort_by("n"))
+    start, words, n = [starts[c].to_numpy() for c in ("start", "words", "n")]
+    total = max(1, n[words == 1].sum())
+    found = []
+    for size, most in ((1, RARE - 1), (2, OFTEN)):
+        own = np.flatnonzero((words == size) & ((size == 1) | (n * OFTEN > total)))[-most:]
+        hashes = np.append(start[own].view(np.uint64), [np.uint64(0)] if size == 1 else np.zeros(0, np.uint64))
+        slices = np.append(-(-n[own] * OFTEN // total), [1] if size == 1 else np.zeros(0, np.int64))
+        order = np.argsort(hashes)
+        found += [hashes[order], slices[order].astype(np.int64)]
+    return Common(*found)
+
+
+def binaries(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` from each edge to the next."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
+        None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
 def count_runs(texts: DataFrame, longest: int, at_least: int) -> DataFrame:
@@ -158,62 +194,80 @@ def count_runs(texts: DataFrame, longest: int, at_least: int) -> DataFrame:
     Rows of words (their hashes), n and name (of single words: the language, a newline, the word); the n of
     equal words add up.
     """
-    columns = [f"w{at}" for at in range(longest)]
-    frequent = frequent_starts(texts)
+    common = common_words(texts)
+    names = ["place", "first", "codes", "rare", "n", "name"]
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in word_batches(batches):
             hashes, (runs, n) = words.hashes(), words.edges(longest)
-            of = hashes.view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(places(hashes, runs, frequent)), *(pa.array(of[runs[:, at]]) for at in range(longest)),
-                 pa.array(n), pa.nulls(len(n), pa.binary())], names=["place", *columns, "n", "name"])
-            alone = np.stack([np.arange(1, len(of)), *[np.zeros(len(of) - 1, np.int64)] * (longest - 1)], axis=1)
-            names = [language.encode() + b"\n" + word for language, word in words.names[1:]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(places(hashes, alone, frequent[:0])), pa.array(of[1:]),
-                 *[pa.array(alone[:, at]) for at in range(1, longest)], pa.array(np.zeros(len(names), np.int64)),
-                 pa.array(names, pa.binary())], names=["place", *columns, "n", "name"])
+            place = common.places(hashes, runs)
+            order = np.lexsort((place, runs[:, 0]))
+            runs, n, place = runs[order], n[order], place[order]
+            starts = np.flatnonzero(np.concatenate([[True], (np.diff(runs[:, 0]) != 0) | (np.diff(place) != 0)]))
+            until = np.append(starts, len(runs))
+            codes = common.codes(hashes)[runs[:, 1:]].ravel()
+            rare = codes == RARE
+            before = np.concatenate([[0], np.cumsum(rare)])[until * (longest - 1)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(place[starts]), pa.array(hashes[runs[starts, 0]].view(np.int64)),
+                binaries(codes, until * (longest - 1)), binaries(hashes[runs[:, 1:].ravel()[rare]], before),
+                binaries(n.astype(np.uint32), until), pa.nulls(len(starts), pa.binary())], names=names)
+            spelled = [language.encode() + b"\n" + word for language, word in words.names[1:]]
+            empty = pa.array([b""] * len(spelled), pa.binary())
+            yield pa.RecordBatch.from_arrays([
+                pa.array((hashes[1:] >> np.uint64(33)).astype(np.int32)), pa.array(hashes[1:].view(np.int64)),
+                empty, empty, empty, pa.array(spelled, pa.binary())], names=names)
+
+    def unpacked(batch: pa.RecordBatch) -> np.ndarray:
+        """A row for every edge: first word, place, later words, n."""
+        codes, rare, n = [np.frombuffer(b"".join(batch[c].to_pylist()), kind)
+                          for c, kind in (("codes", np.uint16), ("rare", np.int64), ("n", np.uint32))]
+        sizes = np.diff(np.frombuffer(batch["n"].buffers()[1], np.int32)[batch["n"].offset:][:len(batch) + 1]) // 4
+        later = np.append(common.words, np.uint64(0)).view(np.int64)[np.minimum(codes, len(common.words))]
+        later[codes == RARE] = rare
+        return np.column_stack([np.repeat(batch["first"].to_numpy(), sizes), np.repeat(batch["place"].to_numpy(), sizes),
+                                later.reshape(-1, longest - 1), n.astype(np.int64)])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Edges and the flow out of every node from edges in order; the last run of each length stays open."""
-        still_open: list[tuple | None] = [None] * longest
-        for batch in filter(len, batches):
-            yield from named(batch.filter(batch["name"].is_valid()))
-            rows = np.stack([batch[c].to_numpy() for c in columns], axis=1)
-            n, spread = batch["n"].to_numpy(), batch["place"].to_numpy() < 0
-            for length in range(longest, 0, -1):
-                change = np.concatenate([[True], (rows[1:, :length] != rows[:-1, :length]).any(axis=1)])
-                first = np.flatnonzero(change)
-                runs, total = rows[first, :length], np.add.reduceat(n, first)
-                partly = np.logical_or.reduceat(spread, first)
-                before = still_open[length - 1]
-                if before and (before[0][0] == runs[0]).all():
-                    total[0] += before[1][0]
-                    partly[0] |= before[2][0]
-                elif before:
-                    runs, total, partly = [np.concatenate(pair) for pair in zip(before, (runs, total, partly))]
-                still_open[length - 1] = runs[-1:], total[-1:], partly[-1:]
-                yield from counted(runs[:-1], total[:-1], partly[:-1])
-        for last in filter(None, still_open):
-            yield from counted(*last)
-
-    def named(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        word, first = np.unique(rows["w0"].to_numpy(), return_index=True)
-        yield result(word[:, None], np.zeros(len(word), np.int64), rows["name"].take(pa.array(first)))
-
-    def counted(runs: np.ndarray, total: np.ndarray, partly: np.ndarray) -> Iterator[pa.RecordBatch]:
-        wanted = (runs[:, -1] != 0) & ((total >= at_least) | partly | (runs.shape[1] == 1))
-        yield result(runs[wanted], total[wanted], pa.nulls(int(wanted.sum()), pa.binary()))
+        """Edges, and the flow out of their nodes, slice by slice; a slice that is too large is given out in parts."""
+        held, cut = np.zeros((0, longest + 2), np.int64), None
+        for batch in batches:
+            named = batch.filter(batch["name"].is_valid())
+            word, first = np.unique(named["first"].to_numpy(), return_index=True)
+            yield result(word[:, None], np.zeros(len(word), np.int64), named["name"].take(pa.array(first)))
+            held = np.concatenate([held, unpacked(batch)])
+            if len(held) >= EDGES_AT_ONCE:
+                last = np.flatnonzero((held[:, :2] != held[-1, :2]).any(axis=1))
+                whole = last[-1] + 1 if len(last) else len(held)
+                before, cut = cut, tuple(held[-1, :2]) if not len(last) else cut
+                yield from summed(held[:whole], {before, cut})
+                held = held[whole:]
+        yield from summed(held, {cut})
+
+    def summed(rows: np.ndarray, cut: set) -> Iterator[pa.RecordBatch]:
+        rows = rows[np.lexsort((*rows[:, longest:1:-1].T, rows[:, 0]))]
+        partly = rows[:, 1] < 0
+        for slice_ in cut - {None}:
+            partly |= (rows[:, :2] == slice_).all(axis=1)
+        runs, n = np.delete(rows[:, :-1], 1, axis=1), rows[:, -1]
+        change = np.zeros(max(0, len(rows) - 1), bool)
+        ends = []
+        for at in range(longest if len(rows) else 0):
+            change = change | (runs[1:, at] != runs[:-1, at])
+            ends.append(np.flatnonzero(np.concatenate([[True], change])))
+        for length, first in enumerate(ends, 1):
+            total = np.add.reduceat(n, first)
+            wanted = (runs[first, length - 1] != 0) & (
+                (total >= at_least) | np.logical_or.reduceat(partly, first) | (length == 1))
+            yield result(runs[first[wanted], :length], total[wanted], pa.nulls(int(wanted.sum()), pa.binary()))
 
     def result(runs: np.ndarray, total: np.ndarray, name: pa.Array) -> pa.RecordBatch:
-        edges = pa.array(np.arange(len(runs) + 1, dtype=np.int32) * runs.shape[1])
-        words = pa.ListArray.from_arrays(edges, pa.array(runs.ravel()))
+        until = pa.array(np.arange(len(runs) + 1, dtype=np.int32) * runs.shape[1])
+        words = pa.ListArray.from_arrays(until, pa.array(runs.ravel()))
         return pa.RecordBatch.from_arrays([words, pa.array(total), name], names=["words", "n", "name"])
 
-    schema = ", ".join(f"{c} bigint" for c in columns)
-    return (texts.mapInArrow(edges, f"place int, {schema}, n bigint, name binary")
-            .repartition("place").sortWithinPartitions(*columns)
+    return (texts.mapInArrow(edges, "place int, first bigint, codes binary, rare binary, n binary, name binary")
+            .repartition("place").sortWithinPartitions("first", "place")
             .mapInArrow(add_up, "words array<bigint>, n bigint, name binary"))
 
 

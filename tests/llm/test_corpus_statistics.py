@@ -63,10 +63,11 @@ def plain_phrases(rows, longest, at_least, top):
             for rank, (score, a, p, l, r) in enumerate(sorted(found)[:top], 1)]
 
 
-@pytest.mark.parametrize("longest, often", [(3, 20_000), (3, 4), (2, 20_000), (4, 5)])
-def test_phrases_and_their_counts(spark, monkeypatch, longest, often):
-    """With few words taken for frequent ones and with most of them, and with texts counted in many parts."""
+@pytest.mark.parametrize("longest, often, edges", [(3, 20_000, 1_000_000), (3, 50, 500), (2, 50, 20), (4, 20, 100)])
+def test_phrases_and_their_counts(spark, monkeypatch, longest, often, edges):
+    """With few and many slices for frequent words, and texts and slices that are counted in many parts."""
     monkeypatch.setattr(phrases, "OFTEN", often)
+    monkeypatch.setattr(phrases, "EDGES_AT_ONCE", edges)
     monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 3000)
     random.seed(7)
     vocabulary = ["The", "the", "of", "É", "é", "a", "b-c", "\xa0", "10", "\x00"] + [f"w{i}" for i in range(20)]
