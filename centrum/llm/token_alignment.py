@@ -25,7 +25,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,11 @@ from pyspark.sql import types as T
 
 from centrum.llm.worker import kept_in_process
 
-#: Stretches, and words within them, that a worker remembers before it starts afresh; bounds memory, not results.
-REMEMBERED = 150_000
+#: Stretches, and their longest, that a worker remembers besides those before them; bounds memory, not results.
+REMEMBERED = 100_000
 LONGEST_REMEMBERED = 100
 #: Bytes of text aligned, and of alignments returned, at a time.
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 1_000_000
 
 
 def gallop(wanted: np.ndarray, sought_in: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -126,9 +127,8 @@ class PieceVocabulary:
         return self.processor.encode(stretches, num_threads=1)
 
 
-@dataclass(slots=True)
-class Aligned:
-    """A stretch's groups as text, its links as numbers, and its tokens in each vocabulary."""
+class Aligned(NamedTuple):
+    """A text's groups written out, its links as numbers, and its tokens in each vocabulary."""
     groups: str
     links: bytes
     n_a: int
@@ -139,92 +139,90 @@ class Aligner:
     """Aligns texts, remembering the stretches between single spaces. None stands for what does not come back."""
 
     def __init__(self, a: str, b: bytes):
-        self.a, self.b = ByteVocabulary(a), PieceVocabulary(b)
-        self.sizes = [np.asarray([len(t) for t in v.tokens], np.int64) for v in (self.a, self.b)]
-        self.link_type = "<u4" if len(self.a.tokens) * len(self.b.tokens) <= 2**32 else "<u8"
-        self.stretches: dict[str, Aligned | None] = {}
-        self.words: dict[str, Aligned | None] = {}
+        self.vocabularies = ByteVocabulary(a), PieceVocabulary(b)
+        self.tokens = [v.tokens for v in self.vocabularies]
+        self.sizes = [np.asarray(list(map(len, tokens)), np.int64) for tokens in self.tokens]
+        self.link_type = "<u4" if len(self.tokens[0]) * len(self.tokens[1]) <= 2**32 else "<u8"
+        # ids of both vocabularies as text, with what can follow them
+        self.written = [f"{at}{mark}" for tokens, marks in zip(self.tokens, (",|", ",;\n")) for mark in marks
+                        for at in range(len(tokens))]
+        self.known: dict[str, tuple | None] = {}
+        self.known_before: dict[str, tuple | None] = {}
         # punctuation after a word can stand alone if no token holds both
         self.word_and_marks = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)").fullmatch
         both = re.compile(b"(?:[A-Za-z]|\xc3[\x80-\xbf])[.,;:!?]")
-        self.marks_apart = not any(both.search(t) for v in (self.a, self.b) for t in v.tokens)
+        self.marks_apart = not any(both.search(t) for tokens in self.tokens for t in tokens)
         self.between = re.compile(r"(?<=\S) (?=\S)").split
         self.other_space = re.compile(r"[^\S \n]").search
 
-    def align_stretches(self, stretches: list[str]) -> list[Aligned | None]:
-        """Every stretch on its own, each after a space."""
+    def align_stretches(self, stretches: list[str]) -> list[tuple | None]:
+        """The fields of ``Aligned`` for every stretch on its own, each after a space."""
         if not stretches:
             return []
-        ids = [v.encode(stretches) for v in (self.a, self.b)]
-        counts = [np.fromiter(map(len, found), np.int64, len(found)) for found in ids]
-        flat = [np.fromiter((at for found in lists for at in found), np.int64, int(n.sum())) for lists, n in zip(ids, counts)]
-        # ends count from the start of all stretches, so those that come back have the same base in both
-        want = [(" " + s).encode() for s in stretches]
-        sound = [all(b"".join(map(v.tokens.__getitem__, found[at])) == w for v, found in zip((self.a, self.b), ids))
-                 for at, w in enumerate(want)]
-        base = np.cumsum([0, *map(len, want)])[:-1]
-        ends = []
-        for sizes, found, n in zip(self.sizes, flat, counts):
-            reached = np.cumsum(sizes[found])
-            before = np.concatenate([[0], reached])[np.cumsum(n) - n]
-            ends.append(reached + np.repeat(base - before, n))
+        encoded = [v.encode(stretches) for v in self.vocabularies]
+        counts = [np.fromiter(map(len, lists), np.int64, len(lists)) for lists in encoded]
+        ids = [np.fromiter(chain.from_iterable(lists), np.int64, int(n.sum())) for lists, n in zip(encoded, counts)]
+        texts = [(" " + s).encode() for s in stretches]
+        until = np.cumsum(list(map(len, texts)))
+        ends = [np.cumsum(sizes[of]) for sizes, of in zip(self.sizes, ids)]
+        if any(b"".join(map(t.__getitem__, of.tolist())) != b"".join(texts) or (e[np.cumsum(n) - 1] != until).any()
+               for t, of, e, n in zip(self.tokens, ids, ends, counts)):
+            if len(stretches) == 1:
+                return [None]
+            half = len(stretches) // 2
+            return self.align_stretches(stretches[:half]) + self.align_stretches(stretches[half:])
         at_a, at_b = common_ends(ends[0], counts[0], ends[1], counts[1])
-        links = (flat[0][at_a] * len(self.b.tokens) + flat[1][at_b]).astype(self.link_type)
-        owner = np.searchsorted(np.cumsum(counts[0]), at_a, side="right")
-        edge = np.searchsorted(owner, np.arange(len(stretches) + 1)).tolist()
-        a_until, b_until = (at_a + 1).tolist(), (at_b + 1).tolist()
-        names = [list(map(str, found.tolist())) for found in flat]
-        aligned, a_from, b_from = [], 0, 0
-        for at in range(len(stretches)):
-            groups, n_a, n_b = [], int(counts[0][at]), int(counts[1][at])
-            a, b = a_from, b_from
-            for link in range(edge[at], edge[at + 1]):
-                groups.append(f"{','.join(names[0][a:a_until[link]])}|{','.join(names[1][b:b_until[link]])}")
-                a, b = a_until[link], b_until[link]
-            aligned.append(Aligned(";".join(groups), links[edge[at]:edge[at + 1]].tobytes(), n_a, n_b) if sound[at] else None)
-            a_from, b_from = a_from + n_a, b_from + n_b
-        return aligned
+        links = (ids[0][at_a] * len(self.tokens[1]) + ids[1][at_b]).astype(self.link_type)
+        last = np.isin(ends[0][at_a], until, assume_unique=True)  # a stretch ends here
+        edges = np.concatenate([[0], np.flatnonzero(last) + 1]) * links.itemsize
+
+        # the distance between common ends is the number of a group's tokens, which are written out in order
+        size_a, size_b = map(len, self.tokens)
+        a, b = ids[0].copy(), ids[1] + 2 * size_a
+        a[at_a] += size_a
+        b[at_b] += np.where(last, 2, 1) * size_b
+        group = [np.repeat(2 * np.arange(len(at)) + which, np.diff(at, prepend=-1)) for which, at in enumerate((at_a, at_b))]
+        order = np.argsort(np.concatenate(group), kind="stable")
+        groups = "".join(map(self.written.__getitem__, np.concatenate([a, b])[order].tolist())).split("\n")
+        packed, edges = links.tobytes(), edges.tolist()
+        return list(zip(groups, map(packed.__getitem__, map(slice, edges, edges[1:])), *[n.tolist() for n in counts]))
 
     def learn(self, stretches: set[str]) -> None:
         """Align stretches that were not met before; words that differ in their punctuation only are aligned once."""
+        for stretch in stretches & self.known_before.keys():
+            self.known[stretch] = self.known_before[stretch]
+        stretches = stretches - self.known.keys()
         split = {s: m.groups() for s in stretches if (m := self.word_and_marks(s))} if self.marks_apart else {}
-        new = list({w for w, _ in split.values()} - self.words.keys())
-        whole = [s for s in stretches if s not in split]
-        found = self.align_stretches(new + whole)
-        self.words.update(zip(new, found))
-        self.stretches.update(zip(whole, found[len(new):]))
+        # punctuation is aligned after a letter, whose own part is taken off again
+        parts = {w for w, _ in split.values()} | {f"x{marks}" for _, marks in split.values()} | {"x"}
+        new = [s for s in (stretches - split.keys()) | parts if s not in self.known]
+        self.known.update(zip(new, self.align_stretches(new)))
         for stretch, (word, marks) in split.items():
-            self.stretches[stretch] = self.joined([self.words[word], self.after_word(marks)])
-
-    def after_word(self, marks: str) -> Aligned | None:
-        """Punctuation without the space before it: what it adds to a word."""
-        key = f"x{marks}"
-        if key not in self.words:
-            alone, both = self.align_stretches(["x", key])
-            self.words[key] = both and Aligned(
-                both.groups[len(alone.groups) + 1:], both.links[len(alone.links):], both.n_a - alone.n_a, both.n_b - alone.n_b)
-        return self.words[key]
-
-    @staticmethod
-    def joined(parts: list[Aligned | None]) -> Aligned | None:
-        if None in parts:
-            return None
-        return Aligned(";".join([p.groups for p in parts]), b"".join([p.links for p in parts]),
-                       sum([p.n_a for p in parts]), sum([p.n_b for p in parts]))
-
-    def align(self, texts: list[str]) -> Iterator[Aligned | None]:
+            (groups, links, n_a, n_b), (more_groups, more_links, more_a, more_b) = self.known[word], self.known[f"x{marks}"]
+            letter_groups, letter_links, letter_a, letter_b = self.known["x"]
+            self.known[stretch] = (groups + more_groups[len(letter_groups):], links + more_links[len(letter_links):],
+                                   n_a + more_a - letter_a, n_b + more_b - letter_b)
+
+    def align(self, texts: list[str]) -> list[Aligned | None]:
         """The alignment of every text; None for those without tokens."""
-        if len(self.stretches) > REMEMBERED or len(self.words) > REMEMBERED:
-            self.stretches, self.words = {}, {}
+        if len(self.known) > REMEMBERED:
+            self.known, self.known_before = {}, self.known
         parts = [self.cut(text) for text in texts]
-        new = set().union(*parts) - self.stretches.keys()
+        new = set().union(*parts) - self.known.keys()
         if new:
             self.learn(new)
+        aligned = []
         for text, stretches in zip(texts, parts):
-            yield self.joined(list(map(self.stretches.__getitem__, stretches))) if text else None
+            found = list(map(self.known.__getitem__, stretches))
+            if not text or None in found:
+                aligned.append(None)
+                continue
+            groups, links, n_a, n_b = zip(*found)
+            aligned.append(Aligned(";".join(groups), b"".join(links), sum(n_a), sum(n_b)))
         for stretch in new:
             if len(stretch) > LONGEST_REMEMBERED:
-                del self.stretches[stretch]
+                del self.known[stretch]
+        return aligned
 
     def cut(self, text: str) -> list[str]:
         """Stretches between single spaces that have no white space beside them."""
@@ -279,7 +277,7 @@ def weigh_links(aligned: DataFrame, a: str, b: bytes) -> DataFrame:
     often each link occurs in all texts. ``aligned`` is read twice, so write it first.
     """
     aligner = Aligner(a, b)
-    link_type, size = aligner.link_type, len(aligner.b.tokens)
+    link_type, size = aligner.link_type, len(aligner.tokens[1])
     counts = count_links(aligned, link_type).toArrow().sort_by("link")
     known, n = counts["link"].to_numpy().astype(link_type), counts["n"].to_numpy()
     most = np.zeros(size, np.int64)
