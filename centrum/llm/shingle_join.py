@@ -34,16 +34,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centrum.llm.components import smallest_reachable
-from centrum.llm.worker import runs
+from centrum.llm.worker import kept_in_process, runs
 from centrum.session import output_path, write_table
 
 #: Shingles and sets in a tile: what a task holds of a cluster at a time is two tiles.
-TILE_SHINGLES = 3_000_000
+TILE_SHINGLES = 1_500_000
 TILE_SETS = 8_192
 #: Most 64-bit words in a set's bitmap; bounds memory, not results.
 BITMAP_WORDS = 1_024
+#: Shingles, and texts, whose keys a task packs at a time.
+PACKED_SHINGLES = 1_000_000
+PACKED_TEXTS = 5_000
 #: Keys that a task compares at a time.
-BUCKET_KEYS = 2_000_000
+BUCKET_KEYS = 1_000_000
 #: Largest size over smallest size within a band, not counting the documents that visit it.
 BAND = 1.2
 #: Words remembered by a worker before it starts afresh.
@@ -173,8 +176,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
+        hashes = kept_in_process("word_hashes", WordHashes)
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             sets = [shingles(text.as_py(), width, hashes) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
@@ -226,31 +229,38 @@ def meeting_sets(texts: DataFrame, width: int, similarity: float, buckets: int)
     batches, then among what is left: no pairs, and a key that very many sets have
     is sent once per batch. Keys travel in packed buckets, eight bytes each.
     """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+    def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, np.ndarray]]:
+        """The keys of a bounded number of texts by their sets' fingerprints."""
+        hashes = kept_in_process("word_hashes", WordHashes)
         for batch in batches:
-            for begin in range(0, batch.num_rows, 5000):
-                found: dict[int, np.ndarray] = {}
-                for text in batch["text"].slice(begin, 5000):
-                    own = shingles(text.as_py(), width, hashes)
-                    # smaller sets are linked only with equal ones
-                    if len(own) * (1 - similarity) / similarity >= 1 - 1e-9 and fingerprint(own) not in found:
-                        found[fingerprint(own)] = group_keys(own, similarity).view(np.uint64)
-                if not found:
-                    continue
-                owners = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in found.values()])
-                keys, smallest, links = hang_on_smallest(np.concatenate(list(found.values())), owners)
-                bucket = (keys % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                for at in np.flatnonzero(np.diff(edges)):
-                    part = order[edges[at]:edges[at + 1]]
-                    sets, place = np.unique(smallest[part], return_inverse=True)
-                    short = np.ascontiguousarray((keys[part] >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6])
-                    yield pa.RecordBatch.from_pydict({
-                        "bucket": pa.array([at], pa.int32()), "keys": [short.tobytes()], "sets": [sets.tobytes()],
-                        "place": [place.astype(np.uint16).tobytes()], "links": [links.tobytes()]})
-                    links = links[:0]
+            found, size = {}, 0
+            for text in batch["text"]:
+                own = shingles(text.as_py(), width, hashes)
+                # smaller sets are linked only with equal ones
+                if len(own) * (1 - similarity) / similarity >= 1 - 1e-9 and fingerprint(own) not in found:
+                    found[fingerprint(own)] = group_keys(own, similarity).view(np.uint64)
+                    size += len(own)
+                if size >= PACKED_SHINGLES or len(found) >= PACKED_TEXTS:
+                    yield found
+                    found, size = {}, 0
+            if found:
+                yield found
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in packed_texts(batches):
+            owners = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in found.values()])
+            keys, smallest, links = hang_on_smallest(np.concatenate(list(found.values())), owners)
+            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            for at in np.flatnonzero(np.diff(edges)):
+                part = order[edges[at]:edges[at + 1]]
+                sets, place = np.unique(smallest[part], return_inverse=True)
+                short = np.ascontiguousarray((keys[part] >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6])
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array([at], pa.int32()), "keys": [short.tobytes()], "sets": [sets.tobytes()],
+                    "place": [place.astype(np.uint16).tobytes()], "links": [links.tobytes()]})
+                links = links[:0]
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches, "bucket"):
@@ -305,7 +315,7 @@ def compare_bitmaps(members: DataFrame, similarity: float) -> DataFrame:
 def compare_texts(texts: DataFrame, members: DataFrame, width: int, similarity: float) -> DataFrame:
     """Links (a, b) that connect the linked documents of each cluster (id, cluster, n)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = kept_in_process("word_hashes", WordHashes)
         for rows in runs(batches, "block"):
             sets = [shingles(text.as_py(), width, hashes) for text in rows["text"]]
             sizes = np.asarray([len(s) for s in sets])

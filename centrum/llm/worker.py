@@ -16,15 +16,22 @@ CACHE = "centrum_worker_cache"
 
 
 def kept_in_process(key: str, make: Callable[[], object]):
-    """``make()``'s value, built once per Python worker and shared by the tasks it runs.
+    """``make()``'s value, built once per Python worker and shared by the tasks of a stage that it runs.
 
     Task functions travel by value, so a module-level variable of this package
     would start empty in every task; a module entry lasts as long as the process.
+    A worker outlives its jobs, so what earlier stages kept is dropped when another
+    one first asks for something; only the object asked for may be carried over.
     """
-    held = vars(sys.modules.setdefault(CACHE, types.ModuleType(CACHE)))
-    if key not in held:
-        held[key] = make()
-    return held[key]
+    from pyspark import TaskContext
+
+    held = vars(sys.modules.setdefault(CACHE, types.ModuleType(CACHE))).setdefault("held", {})
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    for other in [k for k, (_, of) in held.items() if of != stage and k != key]:
+        del held[other]
+    held[key] = (held[key][0] if key in held else make(), stage)
+    return held[key][0]
 
 
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
