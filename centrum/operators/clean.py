@@ -37,9 +37,9 @@ def coerce_double(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: F.col(c).try_cast("double") for c in cols})
 
 
-def project_cast(df: DataFrame, specs: dict[str, str | Column]) -> DataFrame:
-    """Select ``{output name: input column}`` with every value cast to double (bad text becomes null)."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).try_cast("double").alias(k)
+def project_cast(df: DataFrame, specs: dict[str, str | Column], keep=()) -> DataFrame:
+    """Select the columns ``keep`` as they are and ``{output name: input column}`` cast to double (bad text becomes null)."""
+    return df.select(*keep, *[(F.col(v) if isinstance(v, str) else v).try_cast("double").alias(k)
                        for k, v in specs.items()])
 
 

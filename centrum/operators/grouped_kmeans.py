@@ -407,9 +407,12 @@ def _partial_sums(batches, group, dims: int, centres: dict, fixed: bool, scale:
         _, gi, x, dist = cs.nearest(pdf)
         cell, at = np.unique(gi * cs.kmax + dist.argmin(axis=1), return_inverse=True)
         vals = np.nan_to_num(np.floor(x * scale + 0.5) if fixed else x)
-        sums = np.stack([np.bincount(at, minlength=len(cell)),
-                         *[np.bincount(at, weights=vals[:, j], minlength=len(cell)) for j in range(dims)]], axis=1)
-        sums = sums.astype(np.int64) if fixed else sums
+        count = np.bincount(at, minlength=len(cell))
+        if fixed:  # whole numbers add up exactly, doubles only as long as they are small
+            in_order = vals.astype(np.int64)[np.argsort(at, kind="stable")]
+            sums = np.column_stack([count, np.add.reduceat(in_order, np.cumsum(count) - count)])
+        else:
+            sums = np.column_stack([count, *[np.bincount(at, weights=vals[:, j], minlength=len(cell)) for j in range(dims)]])
         for c, row in zip(cell.tolist(), sums):
             held[c] = held[c] + row if c in held else row
     out = []

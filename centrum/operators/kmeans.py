@@ -11,7 +11,6 @@ plain projections and aggregates that stay in whole-stage code generation.
 from __future__ import annotations
 
 import contextlib
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
@@ -21,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centrum.functions.columns import col_
+from centrum.operators.shared_fits import SharedFits
 from centrum.session import persisted
 
 SEED = 1
 MAX_ITER = 20
 TOL = 1e-4
-# Fits of a k sweep that may run at the same time.
-SWEEP_PARALLELISM = 3
+# Rounds allowed to a fit that must settle; far more than k-means needs in practice.
+SETTLED = 1_000
 
 
 def check_k(k) -> int:
@@ -41,13 +41,13 @@ def _vectors(points: DataFrame, features) -> DataFrame:
     return points.select(array_to_vector(arr).alias("features"))
 
 
-def _held(points: DataFrame, features):
-    """The feature columns, cached and balanced unless the caller already holds ``points`` cached.
+def _held(points: DataFrame, features, held: bool = False):
+    """The feature columns, cached and balanced unless the caller already holds ``points`` or their source cached.
 
     MLlib is handed an uncached vector column on top, so it caches its own
     training instances for the iterations.
     """
-    if points.storageLevel.useMemory or points.storageLevel.useDisk:
+    if held or points.storageLevel.useMemory or points.storageLevel.useDisk:
         return contextlib.nullcontext(points.select(*features))
     return persisted(points.select(*features), balance=True)
 
@@ -59,31 +59,27 @@ def _fit(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> li
 
 
 def fit_kmeans(points: DataFrame, features, k: int, seed: int = SEED,
-               max_iter: int = MAX_ITER, tol: float = TOL) -> list[list[float]]:
+               max_iter: int = MAX_ITER, tol: float = TOL, held: bool = False) -> list[list[float]]:
     """Fit Euclidean k-means on ``features`` of ``points`` and return the centres.
 
-    Fewer distinct points than ``k`` give fewer centres, as in MLlib.
+    Fewer distinct points than ``k`` give fewer centres, as in MLlib. ``held`` says that ``points`` are computed
+    from a cached table and need no copy of their own.
     """
-    with _held(points, features) as pts:
+    with _held(points, features, held) as pts:
         return _fit(_vectors(pts, features), k, seed, max_iter, tol)
 
 
 def fit_sweep(points: DataFrame, features, ks, seed: int = SEED, max_iter: int = MAX_ITER,
-              tol: float = TOL, parallelism: int = SWEEP_PARALLELISM) -> dict[int, list[list[float]]]:
-    """Fit a separate model per k over one persisted copy of the feature points.
-
-    Up to ``parallelism`` fits run at once from driver threads, as MLlib's
-    model-tuning tools do: each fit's jobs are small and mostly wait on job
-    latency, so overlapping them uses the cluster better. Each running fit
-    caches its own training instances, which bounds the useful parallelism.
-    """
+              tol: float = TOL) -> dict[int, list[list[float]]]:
+    """Fit a separate model per k; all of them pass over one cached copy of the feature points together."""
     ks = [check_k(k) for k in ks]
     if not ks:
         return {}
     with _held(points, features) as pts:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
-            fits = {k: pool.submit(_fit, _vectors(pts, features), k, seed, max_iter, tol) for k in ks}
-            return {k: f.result() for k, f in fits.items()}
+        sweep = SharedFits(pts, features)
+        fits = sweep.parallel_starts(ks, seed)
+        sweep.run(fits, max_iter, tol)
+    return {k: fit.centres.tolist() for k, fit in fits.items()}
 
 
 def centres_frame(spark: SparkSession, centres, names) -> DataFrame:

@@ -1,7 +1,7 @@
 """Per-source clustering: thousands of independent k-means fits in one set of jobs.
 
 Every source gets its own model, with MLlib's recipe (k-means|| start with
-seed 1, at most 20 rounds, tolerance 1e-4) run on the grouped engine: all
+seed 1, tolerance 1e-4) run on the grouped engine: all
 sources advance together in one aggregation per round, and the hottest source
 is summed by every task in parallel instead of being gathered into one.
 """
@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centrum.functions.columns import array_sq_dist
 from centrum.operators.clean import usable_points
 from centrum.operators.grouped_kmeans import GroupedKMeans, centres_table
+from centrum.operators.kmeans import SETTLED
 from centrum.plans.models import current_models, models_table, nearest_model_centre, saved_centres, small_side
 from centrum.session import cut_lineage, output_path, persisted, write_table
 from centrum.sources.tables import MEASUREMENTS, MODEL_CENTRES, read_table
@@ -21,8 +23,6 @@ K = 5
 SEED = 1
 MAX_ITER = 20
 TOL = 1e-4
-# Rounds allowed to a fit that must settle; far more than k-means needs in practice.
-SETTLED = 1_000
 HOTSPOT_THRESHOLD = 0.43
 ELBOW_KS = range(2, 11)
 
@@ -56,10 +56,10 @@ def _groups_with(points: DataFrame, k: int, min_points: int = 1) -> DataFrame:
 
 
 def per_source_centres(spark: SparkSession, root: str, k: int = K) -> DataFrame:
-    """k=5 centres of (a, b) for every source with usable readings."""
+    """k=5 centres of (a, b) for every source with usable readings; every fit runs until it settles."""
     pts = _points(usable_points(_measurements(spark, root), ("a", "b"), extra=("source_id",)), ("a", "b"))
     with persisted(pts, balance=True) as pts:
-        _, state = fit_groups(pts, "source_id", 2, _groups_with(pts, k))
+        _, state = fit_groups(pts, "source_id", 2, _groups_with(pts, k), max_iter=SETTLED)
         out = centres_table(state, "source_id")
         return cut_lineage(out.select("source_id", F.col("cluster").cast("int"),
                                       F.col("centre")[0].alias("a"), F.col("centre")[1].alias("b")))
@@ -78,24 +78,67 @@ def per_source_hotspots(spark: SparkSession, root: str, k: int = K,
         return cut_lineage(out.where(F.col("share") > F.lit(threshold)))
 
 
-def per_source_elbow(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
-    """Per source and k in 2..10: cost of k-means on (a, b, Fatal indicator).
+def fit_source_sweep(held: DataFrame, ks):
+    """Fits of the points (source_id, _id, x) of every source for every k, by source_id and _kg.
 
-    Each point is paired with every k by a generator, so one grouped engine on
-    ``(source_id, k)`` advances all sources and all k together.
+    Each point is paired with every k by a generator, so one grouped engine advances all sources and all k together.
     """
-    ks = list(ks)
-    base = usable_points(_measurements(spark, root), ("a", "b"), with_label=True, extra=("source_id",))
-    pts = _points(base, ("a", "b", "f"))
-    with persisted(pts, balance=True) as held:
-        pts = held.select("source_id", F.explode(F.array(*[F.lit(k) for k in ks])).alias("_kg"), "_id", "x")
-        groups = held.select("source_id").distinct().select(
-            "source_id", F.explode(F.array(*[F.lit(k) for k in ks])).alias("_kg")).withColumn("k", F.col("_kg"))
-        engine, state = fit_groups(pts, ["source_id", "_kg"], 3, groups)
+    every_k = F.explode(F.array(*[F.lit(k) for k in ks])).alias("_kg")
+    groups = held.select("source_id").distinct().select("source_id", every_k).withColumn("k", F.col("_kg"))
+    return fit_groups(held.select("source_id", every_k, "_id", "x"), ["source_id", "_kg"], 3, groups)
+
+
+def _labelled_points(spark: SparkSession, root: str) -> DataFrame:
+    return _points(usable_points(_measurements(spark, root), ("a", "b"), with_label=True, extra=("source_id",)), ("a", "b", "f"))
+
+
+def per_source_elbow(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
+    """Per source and k in 2..10: cost of k-means on (a, b, Fatal indicator)."""
+    with persisted(_labelled_points(spark, root), balance=True) as held:
+        engine, state = fit_source_sweep(held, list(ks))
         cost = engine.assign(state).groupBy("source_id", "_kg").agg(F.sum("dist2").alias("cost"))
         return cut_lineage(cost.select("source_id", F.col("_kg").cast("int").alias("k"), "cost"))
 
 
+def silhouettes(assigned: DataFrame, centres: DataFrame, group) -> DataFrame:
+    """Mean silhouette per group by squared distances, null with fewer than two clusters.
+
+    ``assigned`` holds the points (group..., x, cluster, dist2) and ``centres`` the fits (group..., centres). The mean
+    squared distance from a point to a cluster is that to the cluster's mean, plus the cluster's mean squared distance
+    to its own mean; so every cluster is needed as a few numbers only, and never a pair of points.
+    """
+    group = list(group)
+    dims = len(assigned.select("x").first().x) if not assigned.isEmpty() else 0
+    means = F.array(*[F.avg(F.col("x")[at]) for at in range(dims)]).alias("mean")
+    clusters = (assigned.groupBy(*group, "cluster").agg(F.count("*").alias("n"), means, F.avg("dist2").alias("around"))
+                .join(centres, group))
+    # from the distances to the centre, which lies close by, so that little is lost to rounding
+    spread = F.greatest(F.lit(0.0), F.col("around") - array_sq_dist(F.col("mean"), F.get("centres", F.col("cluster"))))
+    clusters = clusters.groupBy(*group).agg(F.collect_list(F.struct("cluster", "n", "mean", spread.alias("spread"))).alias("clusters"))
+
+    def apart(cluster):
+        return array_sq_dist(F.col("x"), cluster["mean"]) + cluster["spread"]
+
+    own = F.filter("clusters", lambda c: c["cluster"] == F.col("cluster"))[0]
+    others = F.array_min(F.transform(F.filter("clusters", lambda c: c["cluster"] != F.col("cluster")), apart))
+    within = apart(own) * own["n"] / (own["n"] - 1)
+    scores = (assigned.join(small_side(clusters), group)
+              .select(*group, own["n"].alias("n"), F.when(own["n"] > 1, within).alias("within"), others.alias("others")))
+    score = F.when(F.col("others").isNull(), None).when(F.col("n") == 1, 0.0).otherwise(
+        (F.col("others") - F.col("within")) / F.greatest("others", "within"))
+    return scores.groupBy(*group).agg(F.avg(score).alias("silhouette"))
+
+
+def per_source_silhouette(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
+    """Per source and k in 2..10: mean silhouette of k-means on (a, b, Fatal indicator), and the fit's centres."""
+    with persisted(_labelled_points(spark, root), balance=True) as held:
+        engine, state = fit_source_sweep(held, list(ks))
+        state = cut_lineage(state.select("source_id", "_kg", "centres"))
+        found = silhouettes(engine.assign(state), state, ("source_id", "_kg"))
+        return cut_lineage(state.join(found, ["source_id", "_kg"], "left").select(
+            "source_id", F.col("_kg").cast("int").alias("k"), "silhouette", "centres"))
+
+
 def train_source_models(spark: SparkSession, root: str, k: int = K, max_iter: int = MAX_ITER) -> DataFrame:
     """Fit and save a k=5 model per source on (a, b, c scaled with that source's bounds).
 

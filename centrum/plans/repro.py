@@ -19,6 +19,7 @@ from centrum.operators.clean import usable_points
 from centrum.operators.features import learn_bounds, scale
 from centrum.operators.grouped_kmeans import GroupedKMeans, centres_table
 from centrum.operators.kmeans import filter_centres
+from centrum.operators.shared_fits import Fit, SharedFits
 from centrum.session import cut_lineage, persisted
 from centrum.sources.tables import MEASUREMENTS, read_table
 
@@ -111,27 +112,17 @@ def hotspots_repro(spark: SparkSession, root: str, threshold: float = HOTSPOT_TH
 def elbow_curve_repro(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
     """Cost of the reproducible fit of (a, b, Fatal indicator) for every k of ``ks``.
 
-    The points are shared by all k: each is paired with every k by a generator
-    (no join), and one grouped aggregation per round advances all nine fits.
-    The starts of every k are the first distinct points of one common search.
+    All nine fits pass over one copy of the points together, from the first distinct points of one common search.
     """
     ks = list(ks)
     points = usable_points(_measurements(spark, root), ("a", "b"), with_label=True)
-    feats = ["a", "b", "f"]
     with persisted(points, balance=True) as points:
-        base = _prepare(points, feats, None)
-        engine0 = GroupedKMeans(base, ALL, 3, 1, fixed_dims=True)
-        groups0 = base.sparkSession.createDataFrame([(0, max(ks))], f"{ALL} int, k int")
-        firsts = engine0.first_distinct(groups0).first()["centres"]
-        spark = points.sparkSession
-        starts = spark.createDataFrame(
-            [(k, k, [list(c) for c in firsts[:k]], False, 0) for k in ks],
-            "g int, k int, centres array<array<double>>, done boolean, rounds int")
-        per_k = base.select(F.explode(F.array(*[F.lit(k) for k in ks])).alias("g"), "_id", "x")
-        engine = GroupedKMeans(per_k, "g", 3, len(ks), fixed_dims=True)
-        state = engine.run(starts, max_iter=ROUNDS, tol=None, update="fixed")
-        rows = engine.assign(state).groupBy("g").agg(F.sum("dist2").alias("cost")).collect()
-    return spark.createDataFrame(sorted((int(r["g"]), float(r["cost"])) for r in rows), "k int, cost double")
+        sweep = SharedFits(points, ("a", "b", "f"), order="reading_id")
+        firsts = sweep.first_distinct(max(ks))[None]
+        fits = {k: Fit(firsts[:k].copy()) for k in ks}
+        sweep.run(fits, ROUNDS, tolerance=None, scale=1e6)
+        costs = sweep.costs(fits)
+    return spark.createDataFrame(sorted(costs.items()), "k int, cost double")
 
 
 def _assigned(points: DataFrame, features):

@@ -15,8 +15,6 @@ fits, and writes its result table under the shared folder.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +22,7 @@ from pyspark.sql import functions as F
 
 from centrum.operators.clean import usable_points
 from centrum.operators.features import learn_bounds, scale, unscale_value
-from centrum.operators.kmeans import (SEED, SWEEP_PARALLELISM, centres_frame, cost_by_k, filter_centres, fit_kmeans,
+from centrum.operators.kmeans import (MAX_ITER, SEED, SETTLED, centres_frame, cost_by_k, filter_centres, fit_kmeans,
                                       fit_sweep, nearest)
 from centrum.operators.stats import column_stats, describe
 from centrum.session import output_path, persisted, write_table
@@ -40,9 +38,10 @@ ELBOW_LOW, ELBOW_HIGH = 2, 10
 
 # ---------------------------------------------------------------- DataFrame-in analyses
 
-def cluster_points(points: DataFrame, features=("a", "b"), k: int = 5, seed: int = SEED) -> DataFrame:
+def cluster_points(points: DataFrame, features=("a", "b"), k: int = 5, seed: int = SEED,
+                   max_iter: int = MAX_ITER) -> DataFrame:
     """Centres ``(cluster, <features>)`` of k-means on unscaled ``features``."""
-    centres = fit_kmeans(points, features, k, seed)
+    centres = fit_kmeans(points, features, k, seed, max_iter)
     return centres_frame(points.sparkSession, centres, list(features))
 
 
@@ -58,7 +57,8 @@ def cluster_scaled(points: DataFrame, k: int = 5, scaled=("c",), plain=("a", "b"
     bounds = learn_bounds(points, list(scaled))
     feats = list(plain) + [f"_s_{c}" for c in scaled]
     prepared = points.select(*plain, *[scale(c, bounds[c]).alias(f"_s_{c}") for c in scaled])
-    centres = fit_kmeans(prepared, feats, k, seed)
+    held = points.storageLevel.useMemory or points.storageLevel.useDisk
+    centres = fit_kmeans(prepared, feats, k, seed, held=held)
     names = list(plain) + list(scaled)
     n_plain = len(plain)
     rows = []
@@ -86,9 +86,9 @@ def label_hotspots(points: DataFrame, k: int = 5, threshold: float = HOTSPOT_THR
     """``(a, b, share)`` of centres of ``(features, flag)`` whose flag coordinate exceeds ``threshold``.
 
     ``flag`` is a 0/1 indicator of the positive label, so a centre's flag
-    coordinate is the positive share of its cluster.
+    coordinate is the positive share of its cluster. The fit runs until it settles.
     """
-    return filter_centres(cluster_points(points, [*features, flag], k, seed), flag, threshold, features)
+    return filter_centres(cluster_points(points, [*features, flag], k, seed, SETTLED), flag, threshold, features)
 
 
 def elbow_curve_of(points: DataFrame, features=("a", "b", "f"), low: int = ELBOW_LOW,
@@ -120,14 +120,11 @@ def silhouette_curve(points: DataFrame, features=("a", "b", "f"), low: int = ELB
     with persisted(points.select(*features), balance=True) as pts:
         models = fit_sweep(pts, features, ks, seed)
 
-        def score(k):
-            centres = models[k]
+        out = []
+        for k, centres in models.items():
             scored = pts.select(array_to_vector(F.array(*[F.col(c) for c in features])).alias("features"),
                                 nearest(features, centres)["cluster"].cast("double").alias("cluster"))
-            return k, len(centres), (evaluator.evaluate(scored) if len(centres) > 1 else None)
-
-        with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
-            out = list(pool.map(score, models))
+            out.append((k, len(centres), evaluator.evaluate(scored) if len(centres) > 1 else None))
     return points.sparkSession.createDataFrame(out, "k int, centres int, silhouette double")
 
 

@@ -35,18 +35,18 @@ def test_plain_centres_sit_at_their_means(spark, sf001):
     _assert_centres_are_means(pts, cs)
 
 
-def test_hotspot_shares_are_fatal_shares(spark, sf001):
+def test_hotspot_shares_are_fatal_shares(spark, sf001, monkeypatch):
     m = _finite(_measurements(spark, sf001), ("a", "b"))
     m = m[m.label.fillna("").str.strip().str.len() > 0]
-    f = (m.label.str.strip() == "Fatal").astype(float)
-    pts = np.column_stack([m.a, m.b, f])
+    pts = np.column_stack([m.a, m.b, (m.label.str.strip() == "Fatal").astype(float)])
+    fits, fit = [], tasks.fit_kmeans
+    monkeypatch.setattr(tasks, "fit_kmeans", lambda *args, **named: fits.append(fit(*args, **named)) or fits[-1])
     hot = tasks.fatal_hotspots(spark, sf001).toPandas()
-    assert 0 <= len(hot) <= 5 and (hot.share > 0.43).all()
-    every = tasks.cluster_points(spark.createDataFrame(pd.DataFrame(pts, columns=["a", "b", "f"])), ("a", "b", "f"))
-    every = every.toPandas()[["a", "b", "f"]].to_numpy()
+    every = np.asarray(fits[0])
     nearest = ((pts[:, None, :] - every[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-    true = sorted(pts[nearest == j, 2].mean() for j in range(len(every)) if pts[nearest == j, 2].mean() > 0.43)
-    assert np.allclose(sorted(hot.share), true, atol=2e-2)
+    shares = [pts[nearest == j, 2].mean() for j in range(len(every))]
+    assert np.allclose(every[:, 2], shares, atol=1e-3)
+    assert sorted(map(tuple, hot.to_numpy())) == sorted(tuple(c) for c in every if c[2] > 0.43)
 
 
 def test_scaled_centres_restore_mean_c(spark, sf001):
@@ -68,8 +68,10 @@ def test_per_source_centres(spark, sf001):
         n_distinct = len({tuple(p) for p in pts})
         assert len(cs) == min(5, n_distinct)
         assert sorted(cs.cluster) == list(range(len(cs)))
-        # a fit may stop at its last round before it has settled, so a small move is allowed
-        _assert_centres_are_means(pts, cs[["a", "b"]].to_numpy(), rel=3e-2)
+        centres = cs[["a", "b"]].to_numpy()
+        nearest = ((pts[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        means = np.array([pts[nearest == at].mean(axis=0) for at in range(len(centres))])
+        assert np.all(np.abs(means - centres) <= 1e-3 * np.maximum(1, np.abs(means)))
 
 
 @pytest.mark.parametrize("exact", [False, True])

@@ -114,3 +114,12 @@ def test_start_points_reach_the_driver_per_model_not_per_reading(spark, monkeypa
     state = GroupedKMeans(pts, "g", 2).first_distinct(pts.select("g").distinct().withColumn("k", F.lit(5)))
     assert {len(r["centres"]) for r in collect(state)} == {3}
     assert max(map(len, collected)) <= 50 * 5
+
+
+def test_large_values_are_summed_exactly(spark):
+    """Sums of millionths beyond what a double holds."""
+    values = [12_345_678.0 + i / 1e6 for i in range(0, 9000, 3)]
+    pts = spark.createDataFrame([(1, i, [v]) for i, v in enumerate(values)], "g long, _id long, x array<double>").coalesce(1)
+    engine = GroupedKMeans(pts, "g", 1, 1)
+    found, _ = engine._round_sums([{"key": (1,), "centres": [[0.0]]}], "fixed", 1e6)
+    assert int(found.first()["_s0"]) == sum(int(np.floor(v * 1e6 + 0.5)) for v in values)

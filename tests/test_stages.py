@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from centrum.operators import features
+from centrum.operators.clean import drop_missing
 from centrum.plans import stages
 
 
@@ -46,6 +47,22 @@ def test_project_cast_labels_are_ranks(spark, sf0001):
     assert labels <= {0.0, 1.0, 2.0, 3.0, None}
 
 
+def test_casting_leaves_ids_as_they_are(spark):
+    rows = [(2**53 + 1, 1.5, None, "Ok"), (7, float("nan"), 2.0, " Ok"), (8, 1.0, 2.0, "Fatal"), (8, 1.0, 2.0, "Fatal")]
+    found = stages.cast_with_label_index(spark.createDataFrame(rows, "reading_id long, a double, b double, label string"))
+    assert sorted((r.reading_id, r.b, r.label) for r in found.collect() if r.reading_id > 7) == [(8, 2.0, 1.0), (2**53 + 1, None, 0.0)]
+
+
+def test_missing_values_and_infinities(spark):
+    rows = [(1, 1.0), (2, None), (3, float("nan")), (4, float("inf")), (5, float("-inf"))]
+    assert [r.i for r in drop_missing(spark.createDataFrame(rows, "i int, a double"), ["a"]).orderBy("i").collect()] == [1, 4, 5]
+
+
+def test_one_number_becomes_a_vector(spark):
+    found = features.scalar_to_vector(spark.createDataFrame([(2.5,)], "c double"), "c").first()
+    assert found.c_vec == [2.5]
+
+
 def test_kmeans_cost_is_the_sum_of_assigned_distances(spark, sf0001):
     cost = stages.kmeans_cost(spark, sf0001).first()["cost"]
     assigned = stages.kmeans_assign(spark, sf0001)
