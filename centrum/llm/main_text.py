@@ -6,11 +6,13 @@ element's points are discounted by the share of its text that is links. The
 element with most points is the article, or the whole <article> or <main> around
 it; siblings with enough points of their
 own, prose paragraphs beside it and a heading before it belong to it too. Elements that announce
-themselves as menus, adverts, forms, notices or comments never take part.
+themselves as menus, adverts, forms, notices or comments take no part, unless they
+turn out to be wrapped around the article: then they hold most of the page's prose.
 
 Defined cases: null html counts as empty; a page without text of its own gives
 an empty string; unclosed and misnested tags close as browsers close them;
-equal scores go to the element that begins first; nothing is cut by length.
+equal scores go to the element that begins first; nothing is cut by length. The
+time taken grows in proportion to the page, however deep its elements lie.
 """
 
 from __future__ import annotations
@@ -23,9 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+#: Quotes count only around a value; an unquoted value may hold some.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>""")
+PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+QUOTED = re.compile(r""""[^"]*+"|'[^']*+'""")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.IGNORECASE)
+HIDDEN_VALUE = re.compile(r"""aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none""", re.IGNORECASE)
 
 #: Elements whose content is no markup, and elements that have no content.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "object"}
@@ -34,13 +40,16 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
 #: Elements that are never part of an article, and words in class, id or role that say the same.
-OUTSIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
+OUTSIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
 OUTSIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "form", "gdpr", "masthead", "menu", "modal", "nav",
     "navbar", "navigation", "newsletter", "notice", "notices", "notification", "popup", "promo", "promoted", "related",
     "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
     "complementary"}
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
+#: Words that make a name speak of the page's layout, as in has-sidebar or ad-free.
+LAYOUT_WORDS = {"has", "no", "with", "without", "free", "enabled", "disabled", "hide", "show"}
 #: An open element of the first kind ends where one of the second kind begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -48,35 +57,47 @@ SCOPES = {"ul", "ol", "dl", "table"}
 
 
 class Element:
-    __slots__ = ("tag", "parent", "outside", "points", "chars", "linked", "links", "order")
-
-    def __init__(self, tag: str, parent: Element | None, outside: bool, order: int):
-        self.tag, self.parent, self.outside, self.order = tag, parent, outside, order
-        self.points, self.chars, self.linked, self.links = 0.0, 0, 0, 0
-
-
-def announces_outside(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in OUTSIDE or HIDDEN.search(attributes):
-        return True
-    inside_article = False
-    if tag == "header":
-        above: Element | None = parent
-        while above and not inside_article:
-            inside_article, above = above.tag in ("article", "main"), above.parent
-        return not inside_article
-    if tag in ("html", "body", "article", "main"):
-        return False
-    words = {w for found in LABEL.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-    return bool(words & OUTSIDE_WORDS)
-
-
-def blocks_of(page: str) -> list[tuple[Element, str, int, int]]:
-    """The page's blocks outside menus and the like, in order: element, text, characters in links, number of links."""
-    root = Element("", None, False, 0)
-    here, depth_of_links, found = root, 0, []
+    __slots__ = ("tag", "parent", "outside", "words", "in_article", "points", "chars", "linked", "links", "paragraphs",
+                 "signs", "order", "kept", "listed")
+
+    def __init__(self, tag: str, parent: Element | None, order: int):
+        self.tag, self.parent, self.order = tag, parent, order
+        self.outside, self.words = bool(parent and parent.outside), frozenset()
+        self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
+        self.points, self.chars, self.linked, self.links, self.paragraphs = 0.0, 0, 0, 0, 0
+        self.signs = int(tag in ("article", "main", "h1"))  # that the article begins here or further in
+        self.kept: Element | None = None
+        self.listed = False
+
+    def read(self, attributes: str) -> None:
+        """Note whether the element is outside for certain, or by which words it seems to be."""
+        if self.tag in OUTSIDE or self.tag == "header" and not self.in_article:
+            self.outside = True
+        elif attributes:
+            self.outside |= bool(HIDDEN.search(QUOTED.sub("", attributes)) or HIDDEN_VALUE.search(attributes))
+        if self.tag == "form":
+            self.words = frozenset({"form"})
+        elif attributes and self.tag not in ("html", "body", "article", "main"):
+            names = [re.findall("[a-z]+", name) for found in LABEL.findall(attributes) for name in "".join(found).lower().split()]
+            self.words = frozenset(w for name in names if LAYOUT_WORDS.isdisjoint(name) for w in name) & OUTSIDE_WORDS
+
+    def wraps_article(self, prose: int) -> bool:
+        """Whether an element that seems to be outside holds the article: most of the page's ``prose``, and a sign of it."""
+        own = self.chars - self.linked
+        if self.signs:
+            return 2 * own > prose
+        paragraphs = 1 if self.tag == "form" else 3  # some sites wrap whole pages in a form
+        return 10 * own >= 9 * prose and self.paragraphs >= paragraphs and not self.words & COMMENT_WORDS
+
+
+def blocks_of(page: str) -> tuple[list[Element], list[tuple[Element, str, int, int]]]:
+    """The page's elements in order, and its blocks in order: element, text, characters in links, number of links."""
+    root = Element("", None, 0)
+    here, depth_of_links, found, elements = root, 0, [], [root]
     pieces: list[str] = []
-    linked = links = at = order = 0
-    last = page.rfind(">")
+    open_tags: dict[str, int] = {}
+    linked = links = at = 0
+    last, tags = page.rfind(">"), TAG
 
     def end_block() -> None:
         nonlocal pieces, linked, links
@@ -93,6 +114,13 @@ def blocks_of(page: str) -> list[tuple[Element, str, int, int]]:
             pieces.append(text)
             linked += len(text.strip()) if depth_of_links else 0
 
+    def leave(element: Element) -> None:
+        """Close all open elements up to and with ``element``."""
+        nonlocal here
+        while here is not element.parent:
+            open_tags[here.tag] -= 1
+            here = here.parent
+
     while at < len(page):
         begin = page.find("<", at)
         if begin < 0 or begin > last:
@@ -106,7 +134,10 @@ def blocks_of(page: str) -> list[tuple[Element, str, int, int]]:
         if page[begin + 1:begin + 2] in ("!", "?"):
             at = page.find(">", begin) + 1
             continue
-        tag_found = TAG.match(page, begin)
+        tag_found = tags.match(page, begin)
+        if not tag_found and tags is TAG and PLAIN_TAG.match(page, begin):
+            tags = PLAIN_TAG  # an open quote swallows the rest of the page: quotes mean nothing from here on
+            tag_found = tags.match(page, begin)
         if not tag_found:
             add("<")
             at = begin + 1
@@ -125,28 +156,56 @@ def blocks_of(page: str) -> list[tuple[Element, str, int, int]]:
                 at = end.end() if end else len(page)
         elif tag not in VOID and closing:
             end_block()
-            above: Element | None = here
-            while above and above.tag != tag:
-                above = above.parent
-            if above and above.parent:
-                here = above.parent
+            if open_tags.get(tag):
+                above = here
+                while above.tag != tag:
+                    above = above.parent
+                leave(above)
         else:
             end_block()
             depth_of_links = 0
             if tag in VOID:
                 continue
-            if here.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") and here.parent:
-                here = here.parent
-            if tag in CLOSES:
+            if here.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
+                leave(here)
+            if tag in CLOSES and any(map(open_tags.get, CLOSES)):
                 above = here
-                while above and above.tag not in SCOPES and tag not in CLOSES.get(above.tag, ()):
+                while above.parent and above.tag not in SCOPES and tag not in CLOSES.get(above.tag, ()):
                     above = above.parent
-                if above and above.parent and above.tag not in SCOPES:
-                    here = above.parent
-            order += 1
-            here = Element(tag, here, here.outside or announces_outside(tag, attributes, here), order)
+                if above.parent and above.tag not in SCOPES:
+                    leave(above)
+            here = Element(tag, here, len(elements))
+            here.read(attributes)
+            elements.append(here)
+            open_tags[tag] = open_tags.get(tag, 0) + 1
     end_block()
-    return found
+    return elements, found
+
+
+def article_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str, int, int]]]:
+    """The elements with what they hold added up, and the blocks that are not in menus, forms and the like."""
+    elements, blocks = blocks_of(page)
+
+    def add_up() -> None:
+        for element in elements:
+            element.chars = element.linked = element.links = element.paragraphs = 0
+        for element, text, linked, links in blocks:
+            element.chars, element.linked, element.links = element.chars + len(text), element.linked + linked, element.links + links
+            element.paragraphs += len(text) > 80 and 4 * linked < len(text)
+        for element in reversed(elements[1:]):
+            above = element.parent
+            above.chars, above.linked, above.links = above.chars + element.chars, above.linked + element.linked, above.links + element.links
+            above.paragraphs += element.paragraphs
+
+    add_up()
+    for element in reversed(elements[1:]):
+        element.parent.signs += element.signs if not element.outside else 0
+    prose = elements[0].chars - elements[0].linked
+    for element in elements[1:]:
+        element.outside |= element.parent.outside or bool(element.words) and not element.wraps_article(prose)
+    blocks = [block for block in blocks if not block[0].outside]
+    add_up()
+    return elements, blocks
 
 
 def density(element: Element) -> float:
@@ -155,25 +214,18 @@ def density(element: Element) -> float:
 
 def main_text(page: str) -> str:
     """The article's blocks in page order, joined by spaces."""
-    blocks = blocks_of(page)
-    seen: dict[int, Element] = {}
-    for element, text, linked, links in blocks:
+    elements, blocks = article_blocks(page)
+    for element, text, *_ in blocks:
         own = 1 + text.count(",") + min(len(text) / 100, 3)
-        if element.tag in ("p", "pre", "blockquote", "td", "li", "dd") or element.tag.startswith("h"):
-            weights, above = (1.0, 1 / 2, 1 / 3), element.parent
-        else:  # text that stands in a container itself
-            weights, above = (1.0, 1 / 2, 1 / 3), element
-        for weight in weights:
+        # text that stands in a container itself counts for it
+        paragraph = element.tag in ("p", "pre", "blockquote", "td", "li", "dd") or element.tag.startswith("h")
+        above = element.parent if paragraph else element
+        for weight in (1.0, 1 / 2, 1 / 3):
             if above is None:
                 break
             above.points += own * weight
             above = above.parent
-        above = element
-        while above is not None:
-            seen[above.order] = above
-            above.chars, above.linked, above.links = above.chars + len(text), above.linked + linked, above.links + links
-            above = above.parent
-    scored = [(e.points * (1 - density(e)), -e.order, e) for e in seen.values() if e.points]
+    scored = [(e.points * (1 - density(e)), -e.order, e) for e in elements if e.points]
     if not scored:
         return ""
     most, _, best = max(scored, key=lambda s: s[:2])
@@ -181,13 +233,22 @@ def main_text(page: str) -> str:
         return ""
     best = marked_article(best) or best
     kept = {best.order}
-    for element in seen.values():
-        if element.parent is best.parent and element is not best:
+    for element in elements:
+        if element.parent is best.parent and element is not best and element.chars:
             prose = element.tag == "p" and density(element) < 0.25 and element.chars > 80
             heads = element.tag in ("h1", "h2") and element.order < best.order and best.parent.tag not in ("body", "html", "")
             if prose or heads or element.points * (1 - density(element)) >= max(3.0, 0.2 * most):
                 kept.add(element.order)
-    return " ".join(text for element, text, *_ in blocks if belongs(element, kept))
+    for element in elements:  # parents come first
+        above = element.parent
+        if element.order in kept:
+            element.kept = element
+        elif above is not None and above.kept:
+            links_only = element.tag in ("ul", "ol", "div", "section", "table") and element.links >= 3 and density(element) > 0.7
+            element.kept, element.listed = above.kept, above.listed or links_only
+    # a list of links is no part of an article unless the page marks the article itself
+    return " ".join(text for element, text, *_ in blocks
+                    if element.kept and (not element.listed or element.kept.tag in ("article", "main")))
 
 
 def marked_article(element: Element) -> Element | None:
@@ -200,16 +261,6 @@ def marked_article(element: Element) -> Element | None:
     return found.get("article") or found.get("main")
 
 
-def belongs(element: Element, kept: set[int]) -> bool:
-    """Whether a kept element is around ``element``; outside marked articles, with no list of links between them."""
-    above: Element | None = element
-    listed = False
-    while above is not None and above.order not in kept:
-        listed |= above.tag in ("ul", "ol", "div", "section", "table") and above.links >= 3 and density(above) > 0.7
-        above = above.parent
-    return above is not None and (not listed or above.tag in ("article", "main"))
-
-
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every row of ``pages`` (page_id, url, html)."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

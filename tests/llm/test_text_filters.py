@@ -126,3 +126,48 @@ def test_short_section_beside_a_long_one_is_kept():
         text = main_text(f"<body><nav>Home</nav><{tag}><section>{long}</section><section><p>Short.</p><p>End.</p>{links}</section>"
                          f"<aside>Advert</aside></{tag}><div><p>Other</p></div></body>")
         assert text.startswith("Paragraph 0") and text.endswith("while. Short. End. First source Second source Third source")
+
+
+PROSE = "".join(f"<p>Sentence {i} of the story, which goes on, and tells more than eighty characters of news.</p>" for i in range(4))
+
+
+def test_wrappers_with_telling_names_keep_the_article():
+    """Also where the names are plain lies: an element around the whole article is no menu or form."""
+    story = " ".join(re.findall("<p>(.*?)</p>", PROSE))
+    for start in ('<div class="layout has-sidebar">', '<div class="post ad-free">', '<div class="content hidden md:block">',
+                  "<form action=x>", "<form action=x><article>", '<div class="menu"><h1></h1>', "<p title=it's></p>", "<p title='></p>"):
+        for around in ("<nav>Home</nav>", '<div class="sidebar"><p>Read this, and that, too.</p></div>'):
+            assert main_text(f"<body>{around}{start}{PROSE}</div>{around}") == story, start
+    comments = PROSE.replace("story", "comment") * 3
+    assert main_text(f"<body><div class=page>{PROSE}</div><div id=comments>{comments}</div>") == story
+    assert main_text('<div hidden><p>No, no, no.</p></div><div style="display: none"><p>No, no.</p></div>') == ""
+
+
+def test_articles_of_generated_pages():
+    random.seed(8)
+    for _ in range(200):
+        def sentence():
+            return " ".join(random.choices(["tea", "milk,", "cup", "&amp;", "spoon", "sugar,"], k=random.randint(8, 40)))
+
+        parts = [(random.choice(["p", "p", "p", "h2", "blockquote"]), sentence()) for _ in range(random.randint(3, 12))]
+        article = "".join(f"<{tag}>{text}</{tag}>" for tag, text in parts)
+        tag = random.choice(["article", "main", "div class=story", "section id=text"])
+        wrapper = random.choice(["", "<div class=wrap>", "<form id=page>", '<div class="no-sidebar">'])
+        outside = [f"<nav><a href=x>{sentence()}</a></nav>", f"<div class=ads><p>{sentence()}</p></div>",
+                   f"<aside><p>{sentence()}</p></aside>", f"<ul class=menu><li><a href=y>{sentence()}</a></ul>"]
+        page = f"<html><body>{wrapper}{random.choice(outside)}<{tag}>{article}</{tag.split()[0]}>{random.choice(outside)}"
+        assert main_text(page) == " ".join(text for _, text in parts).replace("&amp;", "&"), page
+
+
+def test_time_grows_with_the_page_only():
+    import time
+
+    def seconds(make, size):
+        page, begin = make(size), time.process_time()
+        main_text(page)
+        return time.process_time() - begin
+
+    for make in (lambda n: "<div>text, " * n, lambda n: "<a b='" * n + ">", lambda n: "<div>" * n + "</p>" * n,
+                 lambda n: "<div x=\"y>" * n, lambda n: "<div>" * n + "<li>x" * n):
+        small, large = (min(seconds(make, size) for _ in range(3)) for size in (4_000, 32_000))
+        assert large < 24 * small + 0.2
