@@ -29,8 +29,8 @@ from centrum.llm.worker import kept_in_process
 #: Bytes to spaces for whatever separates words, upper-case ASCII letters to lower case.
 NORMALISE = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-#: The items are held by every worker, so their whole text must stay under this size.
-MOST_BENCHMARK_BYTES = 64 << 20
+#: Every worker holds the items' automaton, about 120 times their text, so that must stay under this size.
+MOST_BENCHMARK_BYTES = 4 << 20
 
 #: What is found in each text.
 FOUND = pa.schema([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
@@ -80,7 +80,7 @@ class Windows:
                     ranges[-1] = (ranges[-1][0], max(end, ranges[-1][1]))
                 else:
                     ranges.append((begin, end))
-        return len(numbers), ranges, sorted(self.names[i] for i in found)
+        return len(numbers), ranges, sorted({self.names[i] for i in found})
 
 
 def places(text: str, ranges: list[tuple[int, int]]) -> list[dict[str, int]]:

@@ -72,22 +72,21 @@ class LanguageFilter:
 
     @classmethod
     def build(cls, languages: list[str], gram: np.ndarray, language: np.ndarray) -> LanguageFilter:
-        if len(languages) > 64:
-            raise ValueError("a mask holds 64 languages at most")
-        masks = np.zeros(SLOTS, dtype=np.uint64)
+        """One row of masks for every 64 languages."""
+        masks = np.zeros((-(-len(languages) // 64), SLOTS), dtype=np.uint64)
         for place in places(gram):
-            np.bitwise_or.at(masks, place, np.uint64(1) << language.astype(np.uint64))
-        filled = np.asarray([((masks >> np.uint64(i)) & np.uint64(1)).mean() for i in range(len(languages))])
+            np.bitwise_or.at(masks, (language // 64, place), np.uint64(1) << (language % 64).astype(np.uint64))
+        filled = np.asarray([((masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(languages))])
         return cls(languages, masks, filled**PLACES)
 
     def decide(self, text: str | None) -> tuple[str, float]:
         gram = grams(text) if text else np.zeros(0, np.uint64)
-        if not len(gram):
+        if not len(gram) or not self.languages:
             return UNKNOWN, 0.0
-        mask = np.full(len(gram), ~np.uint64(0))
-        for place in places(gram):
-            mask &= self.masks[place]
-        counts = np.asarray([np.count_nonzero(mask & (np.uint64(1) << np.uint64(i))) for i in range(len(self.languages))])
+        at = places(gram)
+        masks = [np.bitwise_and.reduce([row[place] for place in at]) for row in self.masks]
+        counts = np.asarray([np.count_nonzero(masks[i // 64] & (np.uint64(1) << np.uint64(i % 64)))
+                             for i in range(len(self.languages))])
         real = np.clip((counts - len(gram) * self.by_chance) / (1 - self.by_chance), 0, None)
         best = int(real.argmax())
         return self.languages[best], float(min(1.0, real[best] / len(gram)))
@@ -99,12 +98,15 @@ def places(gram: np.ndarray) -> list[np.ndarray]:
 
 
 def fit(docs: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageFilter:
-    """Learn from ``docs`` (doc_id, text, lang); rows without text or language are left out."""
+    """Learn from ``docs`` (doc_id, text, lang); rows without text or language are left out.
+
+    Without any such row, no text gets a language.
+    """
     known = docs.where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).orderBy(F.desc("chars"), "lang").limit(65)
+    sizes = known.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).orderBy(F.desc("chars"), "lang")
     sizes = [(r.lang, r.chars) for r in sizes.collect() if r.chars]
     if not sizes:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageFilter.build([], np.zeros(0, np.uint64), np.zeros(0, np.int64))
     share = F.create_map(*[F.lit(x) for lang, chars in sizes for x in (lang, min(1.0, sample_chars / chars))])
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     order = {lang: at for at, (lang, _) in enumerate(sizes)}

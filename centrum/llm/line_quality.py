@@ -10,7 +10,8 @@ Training lines take the label of their document. At most ``SAMPLE_DOCS``
 labelled documents are used, chosen by a hash of their id.
 
 Defined cases: null text counts as empty; an empty text is one empty line; a
-training set with one label only gives every document a score on its side.
+training set with one label only gives every document a score on its side;
+without any labelled document every score is 0.5.
 """
 
 from __future__ import annotations
@@ -192,7 +193,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> L
     rows = (texts.join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), "text")
             .mapInArrow(features, "quality int, lines binary, sizes binary").toArrow())
     if not rows.num_rows:
-        raise ValueError("no labelled document to learn from")
+        return LineModel(np.zeros(line_features("")[0].shape[1]), np.zeros((2, 2)))
     sizes = [np.frombuffer(s, "<f8") for s in rows["sizes"].to_pylist()]
     lines = [np.frombuffer(f, "<f4").reshape(len(s), -1).astype(np.float64)
              for f, s in zip(rows["lines"].to_pylist(), sizes)]

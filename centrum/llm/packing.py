@@ -79,7 +79,7 @@ class Packer:
         """Full sequences; stops when ``waiting`` may be too small to fill one well, unless ``all_of_them``."""
         needs = np.asarray([self._needs(e) for e in waiting], dtype=np.float64).reshape(-1, 3)
         live = np.ones(len(waiting), dtype=bool)
-        while live.any() and (all_of_them or needs[live, 0].sum() >= self.tokens * 64):
+        while live.any() and (all_of_them or needs[live, 0].sum() >= self.tokens * 64 or live.sum() >= WINDOW_EXAMPLES // 2):
             free, pieces = self.limits.copy(), []
             while free.min() >= 1 and live.any():
                 fits = live & (needs <= free).all(axis=1)
