@@ -53,7 +53,7 @@ class SharedFits:
         self.coordinates = [f"x{at}" for at in range(len(self.features))]
 
     def _map(self, points: DataFrame, shared, step: Callable[..., pa.RecordBatch | None], schema: str) -> DataFrame:
-        """``step(x, rows, shared)`` for every batch: its points, the batch itself and what all tasks share."""
+        """``step(x, rows, shared)`` for every batch: its points, the batch itself and plain values that all tasks share."""
         ship_by_value()
         held, names = points.sparkSession.sparkContext.broadcast(shared), self.coordinates
 
@@ -72,11 +72,11 @@ class SharedFits:
         def step(x, batch, fits):
             whole = np.floor(x * scale + 0.5).astype(np.int64) if scale else x
             rows = []
-            for key, fit in fits.items():
-                use = batch["period"].to_numpy() < fit.until if fit.until is not None else slice(None)
-                apart = distances(x[use], fit.centres)
+            for key, (centres, until) in fits.items():
+                use = batch["period"].to_numpy() < until if until is not None else slice(None)
+                apart = distances(x[use], centres)
                 nearest = apart.argmin(axis=1)
-                cost = np.bincount(nearest, weights=apart.min(axis=1), minlength=len(fit.centres))
+                cost = np.bincount(nearest, weights=apart.min(axis=1), minlength=len(centres))
                 for at in np.unique(nearest).tolist():
                     mine = whole[use][nearest == at]
                     rows.append((key, at, len(mine), float(cost[at]), *mine.sum(axis=0).tolist()))
@@ -86,7 +86,8 @@ class SharedFits:
                                               names=["fit", "centre", "n", "cost", *names])
 
         kind = "bigint" if scale else "double"
-        partial = self._map(self.points, fits, step, "fit int, centre int, n bigint, cost double, "
+        shared = {key: (fit.centres, fit.until) for key, fit in fits.items()}
+        partial = self._map(self.points, shared, step, "fit int, centre int, n bigint, cost double, "
                             + ", ".join(f"{c} {kind}" for c in self.coordinates))
         total = [F.sum(F.col(c).cast("decimal(38,0)") if scale else F.col(c)).alias(c) for c in self.coordinates]
         found = {key: (np.zeros(len(fit.centres), np.int64), [None] * len(fit.centres), np.zeros(len(fit.centres)))
