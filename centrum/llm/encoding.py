@@ -16,8 +16,8 @@ import numpy as np
 from centrum.llm.worker import kept_in_process
 
 #: Chunks, and words within them, remembered by a worker before it starts afresh; bounds memory, not results.
-REMEMBERED = 250_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED = 400_000
+REMEMBERED_WORDS = 500_000
 
 
 class ChunkIds(dict):
