@@ -93,6 +93,16 @@ def utc_day(ts: str | Column = "ts") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / F.lit(micros_per_day)).cast("int"))
 
 
+def month_number(ts: str) -> Column:
+    """Months since year 0 of a timestamp's UTC month."""
+    return F.year(utc_day(ts)) * 12 + F.month(utc_day(ts)) - 1
+
+
+def month_start(month: str) -> Column:
+    """The first day of a month given by ``month_number``."""
+    return F.make_date(F.floor(F.col(month) / 12).cast("int"), F.col(month) % 12 + 1, F.lit(1))
+
+
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in whole seconds, truncated toward zero (integer arithmetic on microseconds)."""
     micros = F.unix_micros(col_(end)) - F.unix_micros(col_(start))

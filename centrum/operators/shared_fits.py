@@ -7,6 +7,7 @@ Only centres and sums travel, however many points there are.
 
 With ``period``, a fit may use the points of earlier periods only. ``order`` names the
 column that tells which points come first where a fit starts at the first distinct ones.
+``weight`` names a column of whole numbers: a point with weight n counts as n equal points.
 """
 
 from __future__ import annotations
@@ -45,11 +46,13 @@ def distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 class SharedFits:
     """Fits over ``points``, which the caller holds cached."""
 
-    def __init__(self, points: DataFrame, features, period: str | None = None, order: str | None = None):
-        self.features = list(features)
+    def __init__(self, points: DataFrame, features, period: str | None = None, order: str | None = None,
+                 weight: str | None = None):
+        self.features, self.weighted = list(features), weight is not None
         self.points = points.select(*[F.col(c).cast("double").alias(f"x{at}") for at, c in enumerate(self.features)],
                                     (F.col(period) if period else F.lit(0)).cast("int").alias("period"),
-                                    *([F.col(order).alias("order")] if order else []))
+                                    *([F.col(order).alias("order")] if order else []),
+                                    *([F.col(weight).cast("bigint").alias("weight")] if weight else []))
         self.coordinates = [f"x{at}" for at in range(len(self.features))]
 
     def _map(self, points: DataFrame, shared, step: Callable[..., pa.RecordBatch | None], schema: str) -> DataFrame:
@@ -67,19 +70,21 @@ class SharedFits:
 
     def sums(self, fits: dict[int, Fit], scale: float | None = None) -> dict[int, tuple[np.ndarray, list, np.ndarray]]:
         """Per fit: points, coordinate sums and cost of every centre. With ``scale``, sums of whole numbers of 1 / scale."""
-        names, n_features = self.coordinates, len(self.features)
+        names, n_features, weighted = self.coordinates, len(self.features), self.weighted
 
         def step(x, batch, fits):
             whole = np.floor(x * scale + 0.5).astype(np.int64) if scale else x
+            times = batch["weight"].to_numpy() if weighted else np.ones(len(x), np.int64)
+            whole = whole * times[:, None] if weighted else whole
             rows = []
             for key, (centres, until) in fits.items():
                 use = batch["period"].to_numpy() < until if until is not None else slice(None)
                 apart = distances(x[use], centres)
                 nearest = apart.argmin(axis=1)
-                cost = np.bincount(nearest, weights=apart.min(axis=1), minlength=len(centres))
+                cost = np.bincount(nearest, weights=apart.min(axis=1) * times[use], minlength=len(centres))
                 for at in np.unique(nearest).tolist():
-                    mine = whole[use][nearest == at]
-                    rows.append((key, at, len(mine), float(cost[at]), *mine.sum(axis=0).tolist()))
+                    mine = nearest == at
+                    rows.append((key, at, int(times[use][mine].sum()), float(cost[at]), *whole[use][mine].sum(axis=0).tolist()))
             columns = list(zip(*rows)) or [()] * (4 + n_features)
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.float64(), *[pa.int64() if scale else pa.float64()] * n_features]
             return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.functions.columns import utc_day
+from centrum.functions.columns import month_number, month_start
 from centrum.operators.clean import usable_points
 from centrum.operators.grouped_kmeans import nearest_of
 from centrum.operators.shared_fits import Fit, SharedFits
@@ -27,11 +27,6 @@ REPETITIONS = 4_000
 ENDS = (0.025, 0.975)
 
 
-def month_number(ts: str) -> Column:
-    """Months since year 0 of a timestamp's UTC month."""
-    return F.year(utc_day(ts)) * 12 + F.month(utc_day(ts)) - 1
-
-
 def nearest_in_plane(centres: str | Column) -> Column:
     """The number of the centre nearest in (a, b)."""
     flat = F.transform(centres, lambda c: F.slice(c, 1, 2))
@@ -64,7 +59,7 @@ def backtest(measurements: DataFrame, threshold: float = HOTSPOT_THRESHOLD) -> D
             F.count("*").alias("points"), F.count_if("fatal").alias("fatal"), F.count_if("flagged").alias("flagged"),
             F.count_if(F.col("flagged") & F.col("fatal")).alias("hits"))
         return cut_lineage(counts.select(
-            F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("month"),
+            month_start("month").alias("month"),
             "points", "fatal", "flagged", "hits", F.try_divide("hits", "flagged").alias("precision"),
             F.try_divide("hits", "fatal").alias("recall")))
 

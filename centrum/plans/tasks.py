@@ -25,6 +25,7 @@ from centrum.operators.features import learn_bounds, scale, unscale_value
 from centrum.operators.kmeans import (MAX_ITER, SEED, SETTLED, centres_frame, cost_by_k, filter_centres, fit_kmeans,
                                       fit_sweep, nearest)
 from centrum.operators.stats import column_stats, describe
+from centrum.operators.trimmed_kmeans import fit_trimmed
 from centrum.session import output_path, persisted, write_table
 from centrum.sources.tables import MEASUREMENTS, read_table
 
@@ -81,6 +82,13 @@ def cluster_scaled(points: DataFrame, k: int = 5, scaled=("c",), plain=("a", "b"
     return centres_frame(points.sparkSession, rows, names)
 
 
+def trimmed_centres_of(points: DataFrame, k: int = 5, left_out: float = 0.1) -> DataFrame:
+    """``(cluster, a, b, points)`` of k-means on all but the farthest ``left_out`` of the points."""
+    centres, kept = fit_trimmed(points, ("a", "b"), "reading_id", k, left_out)
+    rows = [(at, *c, int(n)) for at, (c, n) in enumerate(zip(centres.tolist(), kept))]
+    return points.sparkSession.createDataFrame(rows, "cluster int, a double, b double, points bigint")
+
+
 def label_hotspots(points: DataFrame, k: int = 5, threshold: float = HOTSPOT_THRESHOLD,
                    features=("a", "b"), flag: str = "f", seed: int = SEED) -> DataFrame:
     """``(a, b, share)`` of centres of ``(features, flag)`` whose flag coordinate exceeds ``threshold``.
@@ -201,6 +209,11 @@ def fatal_hotspots(spark: SparkSession, root: str, k: int = 5,
         return _save(spark, "fatal_hotspots", label_hotspots(points, k, threshold))
 
 
+def trimmed_centres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Centres of (a, b) that the farthest tenth of the readings does not pull, with the readings each keeps."""
+    return trimmed_centres_of(usable_points(_measurements(spark, root), ("a", "b")), k)
+
+
 def elbow_curve(spark: SparkSession, root: str, low: int = ELBOW_LOW, high: int = ELBOW_HIGH) -> DataFrame:
     """Cost of k-means on (a, b, Fatal indicator) for each k in [low, high]; written."""
     points = usable_points(_measurements(spark, root), ("a", "b"), with_label=True)
