@@ -15,18 +15,21 @@ fits, and writes its result table under the shared folder.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.operators.clean import usable_points
+from centrum.operators.density import density_clusters as group_by_density
 from centrum.operators.features import learn_bounds, scale, unscale_value
 from centrum.operators.kmeans import (MAX_ITER, SEED, SETTLED, centres_frame, cost_by_k, filter_centres, fit_kmeans,
                                       fit_sweep, nearest)
 from centrum.operators.stats import column_stats, describe
 from centrum.operators.trimmed_kmeans import fit_trimmed
-from centrum.session import output_path, persisted, write_table
+from centrum.session import cut_lineage, output_path, persisted, write_table
 from centrum.sources.tables import MEASUREMENTS, read_table
 
 # Fixed bounds the stretched variant maps the centres' c values onto (lowest, highest).
@@ -89,6 +92,17 @@ def trimmed_centres_of(points: DataFrame, k: int = 5, left_out: float = 0.1) ->
     return points.sparkSession.createDataFrame(rows, "cluster int, a double, b double, points bigint")
 
 
+def density_clusters_of(points: DataFrame, reach: float = 0.05, least: int = 5, least_share: float = 0.005) -> DataFrame:
+    """``(reading_id, cluster, core)`` by density in (a, b), both scaled to [-1, 1].
+
+    A core point has at least ``least`` points, and at least ``least_share`` of all points, within ``reach``.
+    """
+    with persisted(points.select("reading_id", "a", "b")) as points:
+        bounds, n = learn_bounds(points, ["a", "b"]), points.count()
+        placed = points.select("reading_id", scale("a", bounds["a"]).alias("x"), scale("b", bounds["b"]).alias("y"))
+        return cut_lineage(group_by_density(placed, reach, max(least, math.ceil(round(n * least_share, 6)))))
+
+
 def label_hotspots(points: DataFrame, k: int = 5, threshold: float = HOTSPOT_THRESHOLD,
                    features=("a", "b"), flag: str = "f", seed: int = SEED) -> DataFrame:
     """``(a, b, share)`` of centres of ``(features, flag)`` whose flag coordinate exceeds ``threshold``.
@@ -214,6 +228,11 @@ def trimmed_centres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return trimmed_centres_of(usable_points(_measurements(spark, root), ("a", "b")), k)
 
 
+def density_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading with its density cluster in scaled (a, b), stray readings without one."""
+    return density_clusters_of(usable_points(_measurements(spark, root), ("a", "b")))
+
+
 def elbow_curve(spark: SparkSession, root: str, low: int = ELBOW_LOW, high: int = ELBOW_HIGH) -> DataFrame:
     """Cost of k-means on (a, b, Fatal indicator) for each k in [low, high]; written."""
     points = usable_points(_measurements(spark, root), ("a", "b"), with_label=True)
