@@ -43,7 +43,11 @@ CONTEXT_WEIGHT = 0.2
 NEEDS_CONTEXT = ("national_id",)
 
 SPANS = "array<struct<kind:string,begin:int,end:int,score:double>>"
+PROPOSED = "array<struct<begin:int,end:int,text:string,before:string>>"
 MARK = "\x01"
+#: Pieces of a text that are gone through together. Lists are copied when they grow, so short ones keep the time
+#: in proportion to the matches. Even, so that every section begins outside a match.
+SECTION = 256
 
 
 def luhn(digits: Column) -> Column:
@@ -84,7 +88,7 @@ def spans_of(kind: str, text: Column) -> Column:
     """Confirmed spans of one kind, in order."""
     parts = F.split(F.regexp_replace(F.translate(text, MARK, "\x02"), PATTERNS[kind], f"{MARK}$0{MARK}"), MARK)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("inside"),
-                     F.array().cast("array<struct<begin:int,end:int,text:string,before:string>>").alias("found"))
+                     F.array().cast(PROPOSED).alias("found"))
 
     def step(state: Column, part: Column) -> Column:
         end = state["at"] + F.length(part)
@@ -93,7 +97,20 @@ def spans_of(kind: str, text: Column) -> Column:
                         F.when(state["inside"], F.concat(state["found"], F.array(span))).otherwise(state["found"])
                         .alias("found"))
 
-    proposed = F.aggregate(parts, start, step, lambda state: state["found"])
+    def section(pieces: Column, first: Column) -> Column:
+        """Spans of the pieces from ``first`` on, placed from the section's own start."""
+        return F.aggregate(F.slice(pieces, first, F.lit(SECTION)), start, step)
+
+    def append(state: Column, part: Column) -> Column:
+        moved = F.transform(part["found"], lambda s: F.struct(
+            (s["begin"] + state["at"]).alias("begin"), (s["end"] + state["at"]).alias("end"), s["text"], s["before"]))
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["found"], F.array(moved)).alias("found"))
+
+    # a list of one binds the pieces to a name, so that the text is split once and not per section
+    sections = F.transform(F.array(parts), lambda pieces: F.transform(
+        F.sequence(F.lit(1), F.size(pieces), F.lit(SECTION)), lambda first: section(pieces, first)))[0]
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{PROPOSED}>").alias("found"))
+    proposed = F.aggregate(sections, none, append, lambda state: F.flatten(state["found"]))
     kept = F.filter(proposed, lambda s: confirmed(kind, s["text"]))
 
     def scored(span: Column) -> Column:

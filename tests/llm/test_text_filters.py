@@ -171,3 +171,12 @@ def test_time_grows_with_the_page_only():
                  lambda n: "<div x=\"y>" * n, lambda n: "<div>" * n + "<li>x" * n):
         small, large = (min(seconds(make, size) for _ in range(3)) for size in (4_000, 32_000))
         assert large < 24 * small + 0.2
+
+
+def test_many_addresses_in_one_text_keep_their_places(spark):
+    """More matches than one section holds; the addresses are made up for the test."""
+    from centrum.llm.personal_data import SECTION, find_personal_data
+
+    text = "é😀 " + " ".join(f"made.up{at}@example.org" for at in range(3 * SECTION + 1))
+    found = find_personal_data(spark.createDataFrame([(text,)], "text string")).first().found_email
+    assert [(s.begin, s.end) for s in found] == [m.span() for m in re.finditer(r"[\w.]+@[\w.]+", text)]
