@@ -1,9 +1,9 @@
 """Per-source clustering: thousands of independent k-means fits in one set of jobs.
 
 Every source gets its own model, with MLlib's recipe (k-means|| start with
-seed 1, tolerance 1e-4) run on the grouped engine: all
-sources advance together in one aggregation per round, and the hottest source
-is summed by every task in parallel instead of being gathered into one.
+seed 1, tolerance 1e-4): tasks fit one small source after another, and a source
+with very many readings is summed by every task in parallel instead of being
+gathered into one.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from centrum.functions.columns import array_sq_dist
 from centrum.operators.clean import usable_points
-from centrum.operators.grouped_kmeans import GroupedKMeans, centres_table
+from centrum.operators.grouped_kmeans import centres_table, nearest_of
 from centrum.operators.kmeans import SETTLED
+from centrum.operators.owned_fits import SMALL, fit_owners
 from centrum.plans.models import current_models, models_table, nearest_model_centre, saved_centres, small_side
 from centrum.session import cut_lineage, output_path, persisted, write_table
 from centrum.sources.tables import MEASUREMENTS, MODEL_CENTRES, read_table
@@ -27,17 +28,20 @@ HOTSPOT_THRESHOLD = 0.43
 ELBOW_KS = range(2, 11)
 
 
-def fit_groups(points: DataFrame, group, dims: int, ks: DataFrame, seed: int = SEED,
-               max_iter: int = MAX_ITER, tol: float = TOL):
-    """k-means per group of ``points`` = ``(group..., _id, x)`` with ``k`` per group from ``ks``.
+def fit_sources(points: DataFrame, ks, max_iter: int = MAX_ITER, score: bool = False) -> DataFrame:
+    """k-means of every source's points (source_id, _id, x) for every k.
 
-    Returns ``(engine, state)``; ``points`` must stay persisted while used.
+    Returns source_id, k, points (their number), centres, cost and silhouette (see ``fit_owners``).
     """
-    ks = cut_lineage(ks)
-    n_groups = ks.count()
-    engine = GroupedKMeans(points, group, dims, n_groups, fixed_dims=True)
-    state = engine.kmeans_parallel(ks, seed)
-    return engine, engine.run(state, max_iter, tol)
+    points, ks = points.withColumnRenamed("source_id", "owner"), list(ks)
+    fits = points.select("owner").distinct().select("owner", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
+    name = F.concat_ws("|", "owner", "k") if len(ks) > 1 else F.col("owner").cast("string")
+    fits = fits.select("owner", F.col("k").cast("bigint").alias("fit"), "k", name.alias("name"),
+                       F.lit(None).cast("array<array<double>>").alias("start"))
+    number = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return fit_owners(points, fits, SEED, max_iter, TOL, score=score).select(
+        F.col("owner").alias("source_id"), F.col("fit").cast("int").alias("k"), number.alias("points"), "centres", "cost",
+        "silhouette")
 
 
 def _measurements(spark: SparkSession, root: str) -> DataFrame:
@@ -50,17 +54,11 @@ def _points(df: DataFrame, features, group="source_id") -> DataFrame:
                      F.array(*[F.col(c).cast("double") for c in features]).alias("x"))
 
 
-def _groups_with(points: DataFrame, k: int, min_points: int = 1) -> DataFrame:
-    counts = points.groupBy("source_id").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= min_points).select("source_id", F.lit(k).alias("k"))
-
-
 def per_source_centres(spark: SparkSession, root: str, k: int = K) -> DataFrame:
     """k=5 centres of (a, b) for every source with usable readings; every fit runs until it settles."""
     pts = _points(usable_points(_measurements(spark, root), ("a", "b"), extra=("source_id",)), ("a", "b"))
     with persisted(pts, balance=True) as pts:
-        _, state = fit_groups(pts, "source_id", 2, _groups_with(pts, k), max_iter=SETTLED)
-        out = centres_table(state, "source_id")
+        out = centres_table(fit_sources(pts, [k], SETTLED), "source_id")
         return cut_lineage(out.select("source_id", F.col("cluster").cast("int"),
                                       F.col("centre")[0].alias("a"), F.col("centre")[1].alias("b")))
 
@@ -71,23 +69,12 @@ def per_source_hotspots(spark: SparkSession, root: str, k: int = K,
     base = usable_points(_measurements(spark, root), ("a", "b"), with_label=True, extra=("source_id",))
     pts = _points(base, ("a", "b", "f"))
     with persisted(pts, balance=True) as pts:
-        _, state = fit_groups(pts, "source_id", 3, _groups_with(pts, k, k))
-        out = centres_table(state, "source_id").select(
+        out = centres_table(fit_sources(pts, [k]).where(F.col("points") >= k), "source_id").select(
             "source_id", F.col("centre")[0].alias("a"), F.col("centre")[1].alias("b"),
             F.col("centre")[2].alias("share"))
         return cut_lineage(out.where(F.col("share") > F.lit(threshold)))
 
 
-def fit_source_sweep(held: DataFrame, ks):
-    """Fits of the points (source_id, _id, x) of every source for every k, by source_id and _kg.
-
-    Each point is paired with every k by a generator, so one grouped engine advances all sources and all k together.
-    """
-    every_k = F.explode(F.array(*[F.lit(k) for k in ks])).alias("_kg")
-    groups = held.select("source_id").distinct().select("source_id", every_k).withColumn("k", F.col("_kg"))
-    return fit_groups(held.select("source_id", every_k, "_id", "x"), ["source_id", "_kg"], 3, groups)
-
-
 def _labelled_points(spark: SparkSession, root: str) -> DataFrame:
     return _points(usable_points(_measurements(spark, root), ("a", "b"), with_label=True, extra=("source_id",)), ("a", "b", "f"))
 
@@ -95,9 +82,7 @@ def _labelled_points(spark: SparkSession, root: str) -> DataFrame:
 def per_source_elbow(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
     """Per source and k in 2..10: cost of k-means on (a, b, Fatal indicator)."""
     with persisted(_labelled_points(spark, root), balance=True) as held:
-        engine, state = fit_source_sweep(held, list(ks))
-        cost = engine.assign(state).groupBy("source_id", "_kg").agg(F.sum("dist2").alias("cost"))
-        return cut_lineage(cost.select("source_id", F.col("_kg").cast("int").alias("k"), "cost"))
+        return cut_lineage(fit_sources(held, ks).select("source_id", "k", "cost"))
 
 
 def silhouettes(assigned: DataFrame, centres: DataFrame, group) -> DataFrame:
@@ -132,11 +117,15 @@ def silhouettes(assigned: DataFrame, centres: DataFrame, group) -> DataFrame:
 def per_source_silhouette(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
     """Per source and k in 2..10: mean silhouette of k-means on (a, b, Fatal indicator), and the fit's centres."""
     with persisted(_labelled_points(spark, root), balance=True) as held:
-        engine, state = fit_source_sweep(held, list(ks))
-        state = cut_lineage(state.select("source_id", "_kg", "centres"))
-        found = silhouettes(engine.assign(state), state, ("source_id", "_kg"))
-        return cut_lineage(state.join(found, ["source_id", "_kg"], "left").select(
-            "source_id", F.col("_kg").cast("int").alias("k"), "silhouette", "centres"))
+        fits = cut_lineage(fit_sources(held, ks, score=True))
+        # sources whose points were spread over all tasks
+        large = fits.where(F.col("points") > SMALL).select("source_id", "k", "centres")
+        near = nearest_of("x", "centres", 3)
+        assigned = held.join(F.broadcast(large), "source_id").select(
+            "source_id", "k", "x", near["cluster"].alias("cluster"), near["dist2"].alias("dist2"))
+        found = silhouettes(assigned, large, ("source_id", "k")).withColumnRenamed("silhouette", "spread_out")
+        return cut_lineage(fits.join(found, ["source_id", "k"], "left").select(
+            "source_id", "k", F.coalesce("silhouette", "spread_out").alias("silhouette"), "centres"))
 
 
 def train_source_models(spark: SparkSession, root: str, k: int = K, max_iter: int = MAX_ITER) -> DataFrame:
@@ -153,8 +142,7 @@ def train_source_models(spark: SparkSession, root: str, k: int = K, max_iter: in
         (F.col("c") - F.col("cmin")) / (F.col("cmax") - F.col("cmin")) * F.lit(2.0) - F.lit(1.0))
     pts = _points(base.join(b, "source_id").withColumn("s", s), ("a", "b", "s"))
     with persisted(pts, balance=True) as pts:
-        groups = bounds.where(F.col("points") >= k).select("source_id", F.lit(k).alias("k"))
-        _, state = fit_groups(pts, "source_id", 3, groups, max_iter=max_iter)
+        state = fit_sources(pts, [k], max_iter).where(F.col("points") >= k).select("source_id", "centres")
         model_id = F.abs(F.xxhash64(F.lit("centrum-model"), F.col("source_id")))
         centres = (state.select("source_id", F.size("centres").cast("int").alias("k"),
                                 F.posexplode("centres").alias("cluster", "centre"))
