@@ -71,3 +71,25 @@ def test_links_at_exactly_the_reach(spark):
     steps = np.repeat(np.arange(41) * 0.05 - 1, 5)
     frame = pd.DataFrame({"reading_id": range(len(steps)), "a": steps, "b": np.where(np.arange(len(steps)) < 100, -1.0, 1.0)})
     check(spark, frame)
+
+
+def test_crowded_places_are_not_compared_pair_by_pair():
+    """Counts and nearest points equal a plain search, though few distances are looked at."""
+    rng, limit, looked = np.random.default_rng(8), 0.0025, 0
+    x, y = rng.uniform(-0.02, 0.02, (2, 20_000)).round(4)
+    qx, qy = rng.uniform(-0.06, 0.06, (2, 500)).round(4)
+    times, ids = rng.integers(1, 4, len(x)), rng.permutation(len(x))
+
+    class Watched(density.Strips):
+        def apart(self, x, y, at):
+            nonlocal looked
+            looked += len(at)
+            return super().apart(x, y, at)
+
+    strips, apart = Watched(x, y), (qx[:, None] - x) ** 2 + (qy[:, None] - y) ** 2
+    assert np.array_equal(strips.count(qx, qy, limit, times), (apart <= limit) @ times)
+    row, other, found = strips.nearest(qx, qy, limit, ids)
+    least = apart.min(axis=1)
+    assert np.array_equal(row, np.flatnonzero(least <= limit)) and np.array_equal(found, least[row])
+    assert np.array_equal(ids[other], np.where(apart == least[:, None], ids, len(ids)).min(axis=1)[row])
+    assert looked < apart.size / 20
