@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import centrum.operators.grouped_kmeans as grouped
 from centrum.operators.grouped_kmeans import GroupedKMeans, centres_table
+from centrum.operators.shared_fits import assigned, distances, sums_by
 
 
 @pytest.fixture(autouse=True, params=["together", "sliced"])
@@ -123,3 +124,15 @@ def test_large_values_are_summed_exactly(spark):
     engine = GroupedKMeans(pts, "g", 1, 1)
     found, _ = engine._round_sums([{"key": (1,), "centres": [[0.0]]}], "fixed", 1e6)
     assert int(found.first()["_s0"]) == sum(int(np.floor(v * 1e6 + 0.5)) for v in values)
+
+
+def test_nearest_centres_and_sums_equal_plain_ones():
+    rng = np.random.default_rng(3)
+    x, centres = rng.normal(size=(20_000, 3)).round(1), rng.normal(size=(9, 3)).round(1)
+    centres[4] = centres[2]
+    apart = distances(x, centres)
+    nearest, least = assigned(x, centres)
+    assert np.array_equal(nearest, apart.argmin(axis=1)) and np.array_equal(least, apart.min(axis=1))
+    whole, expected = rng.integers(-2**48, 2**48, (len(x), 2)), np.zeros((9, 2), np.int64)
+    np.add.at(expected, nearest, whole)
+    assert np.array_equal(sums_by(nearest, whole, 9), expected)
