@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from centrum.functions.columns import array_sq_dist
 from centrum.operators.clean import usable_points
-from centrum.operators.grouped_kmeans import centres_table, nearest_of
+from centrum.operators.grouped_kmeans import centres_table
 from centrum.operators.kmeans import SETTLED
-from centrum.operators.owned_fits import SMALL, fit_owners
+from centrum.operators.owned_fits import fit_owners
 from centrum.plans.models import current_models, models_table, nearest_model_centre, saved_centres, small_side
 from centrum.session import cut_lineage, output_path, persisted, write_table
 from centrum.sources.tables import MEASUREMENTS, MODEL_CENTRES, read_table
@@ -117,15 +117,7 @@ def silhouettes(assigned: DataFrame, centres: DataFrame, group) -> DataFrame:
 def per_source_silhouette(spark: SparkSession, root: str, ks=ELBOW_KS) -> DataFrame:
     """Per source and k in 2..10: mean silhouette of k-means on (a, b, Fatal indicator), and the fit's centres."""
     with persisted(_labelled_points(spark, root), balance=True) as held:
-        fits = cut_lineage(fit_sources(held, ks, score=True))
-        # sources whose points were spread over all tasks
-        large = fits.where(F.col("points") > SMALL).select("source_id", "k", "centres")
-        near = nearest_of("x", "centres", 3)
-        assigned = held.join(F.broadcast(large), "source_id").select(
-            "source_id", "k", "x", near["cluster"].alias("cluster"), near["dist2"].alias("dist2"))
-        found = silhouettes(assigned, large, ("source_id", "k")).withColumnRenamed("silhouette", "spread_out")
-        return cut_lineage(fits.join(found, ["source_id", "k"], "left").select(
-            "source_id", "k", F.coalesce("silhouette", "spread_out").alias("silhouette"), "centres"))
+        return cut_lineage(fit_sources(held, ks, score=True).select("source_id", "k", "silhouette", "centres"))
 
 
 def train_source_models(spark: SparkSession, root: str, k: int = K, max_iter: int = MAX_ITER) -> DataFrame:
