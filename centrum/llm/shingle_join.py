@@ -2,10 +2,12 @@
 
 The join is exact. With similarity ``t`` two linked sets differ in at most
 ``(1 - t) / t`` times the smaller size. Each set's shingles are dealt by hash into
-a few more groups than that, so linked sets agree in whole groups; documents that
-share a group's content within one band of sizes meet in a cluster. A cluster is
+a few more groups than that, so linked sets agree in whole groups, within one band
+of sizes. Where few sets share a group's content, each two of them meet as a pair.
+Where many do, all of them meet in a cluster, joined by everything that such contents
+connect; joining the few as well would soon connect most texts by chance. A cluster is
 cut into bands of sizes and these into tiles of bounded size, and pairs of tiles of
-a band are compared as blocks, in two passes:
+a band are compared as blocks. Two passes compare what met:
 
 * a hashed bitmap per set holds the parity of its shingles at every place, so
   the bits in which two bitmaps differ bound their difference from below and
@@ -27,6 +29,7 @@ if their texts are equal, and are linked by their id otherwise.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,10 @@ BITMAP_WORDS = 1_024
 #: Shingles, and texts, whose keys a task packs at a time.
 PACKED_SHINGLES = 1_000_000
 PACKED_TEXTS = 5_000
+#: Sets with a common key that meet two by two; more of them meet in a cluster.
+FEW = 256
+#: Pairs of such sets that a task makes at a time, about.
+PAIRS = 2_000_000
 #: Keys that a task compares at a time.
 BUCKET_KEYS = 1_000_000
 #: Largest size over smallest size within a band, not counting the documents that visit it.
@@ -194,10 +201,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
                           f"{path}/classes")
     keys = classes.agg(F.sum("n_shingles")).first()[0] or 0
     keys *= 3 * (1 - similarity) / similarity  # about as many as all sets have in their bands
-    meetings = meeting_sets(texts.where("doc_id is not null"), width, similarity, 1 + int(keys / BUCKET_KEYS))
-    coarse = smallest_reachable(meetings, "shingle_clusters").withColumnRenamed("id", "print")
+    meetings = write_table(meeting_sets(texts.where("doc_id is not null"), width, similarity, 1 + int(keys / BUCKET_KEYS)),
+                           f"{path}/meetings")
+    coarse = smallest_reachable(meetings.where("many").select("a", "b"), "shingle_clusters").withColumnRenamed("id", "print")
     near = compare_bitmaps(classes.join(coarse, "print").select(
         F.col("print").alias("id"), F.col("component_id").alias("cluster"), F.col("n_shingles").alias("n"), "bitmap"), similarity)
+    near = near.union(compare_pairs(meetings.where("not many").select("a", "b"), classes, similarity))
     fine = smallest_reachable(near, "shingle_clusters").withColumnRenamed("id", "print")
     links = compare_texts(texts, write_table(classes.join(fine, "print").select(
         F.col("first").alias("id"), F.col("component_id").alias("cluster"), F.col("n_shingles").alias("n")),
@@ -211,23 +220,41 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def hang_on_smallest(keys: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, the smallest set that has each, and links (a, b) from it to the others."""
-    order = np.argsort(keys, kind="stable")
+def by_key(keys: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct (key, set) sorted, each one's place among the sets of its key, and their number."""
+    order = np.lexsort([prints, keys])
     keys, prints = keys[order], prints[order]
+    new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (prints[1:] != prints[:-1])])
+    keys, prints = keys[new], prints[new]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    smallest = np.minimum.reduceat(prints, starts)
-    above = np.repeat(smallest, np.diff(np.append(starts, len(keys))))
-    links = np.unique(np.stack([above, prints], axis=1)[above != prints], axis=0)
-    return keys[starts], smallest, links
+    sizes = np.diff(np.append(starts, len(keys)))
+    return keys, prints, np.arange(len(keys)) - np.repeat(starts, sizes), np.repeat(sizes, sizes)
+
+
+def hang_on_smallest(prints: np.ndarray, place: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Distinct links (a, b) from the smallest set of a key to those of its sets that ``which`` tells."""
+    at = np.flatnonzero(which & (place > 0))
+    return np.unique(np.stack([prints[at - place[at]], prints[at]], axis=1), axis=0)
+
+
+def pairs_of_few(prints: np.ndarray, place: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Pairs (a, b) of the sets of every key that at most ``FEW`` sets have, distinct within each piece."""
+    later = np.flatnonzero((sizes <= FEW) & (place > 0))
+    piece = np.cumsum(place[later]) // PAIRS  # a set is paired with all before it
+    for rows in np.split(later, np.flatnonzero(np.diff(piece)) + 1):
+        before = place[rows]
+        back = np.arange(before.sum()) - np.repeat(np.cumsum(before) - before, before) + 1
+        at = np.repeat(rows, before)
+        yield np.unique(np.stack([prints[at - back], prints[at]], axis=1), axis=0)
 
 
 def meeting_sets(texts: DataFrame, width: int, similarity: float, buckets: int) -> DataFrame:
-    """Links (a, b) between fingerprints that connect all sets with a common key.
+    """Links (a, b, many) between the fingerprints of sets with a common key.
 
-    Sets with a common key hang on the smallest of them, first within each task's
-    batches, then among what is left: no pairs, and a key that very many sets have
-    is sent once per batch. Keys travel in packed buckets, eight bytes each.
+    Up to ``FEW`` sets with a common key are linked two by two. If there are more, ``many``
+    is true and they hang on the smallest of them, first within each task's batches, then
+    among what is left: a key that very many sets have is sent few times per batch.
+    Keys travel in packed buckets.
     """
     def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, np.ndarray]]:
         """The keys of a bounded number of texts by their sets' fingerprints."""
@@ -249,13 +276,15 @@ def meeting_sets(texts: DataFrame, width: int, similarity: float, buckets: int)
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in packed_texts(batches):
             owners = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in found.values()])
-            keys, smallest, links = hang_on_smallest(np.concatenate(list(found.values())), owners)
+            keys, sets_of, rank, _ = by_key(np.concatenate(list(found.values())), owners)
+            links = hang_on_smallest(sets_of, rank, rank > FEW)
+            keys, sets_of = keys[rank <= FEW], sets_of[rank <= FEW]  # one more than few: enough to tell
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for at in np.flatnonzero(np.diff(edges)):
                 part = order[edges[at]:edges[at + 1]]
-                sets, place = np.unique(smallest[part], return_inverse=True)
+                sets, place = np.unique(sets_of[part], return_inverse=True)
                 short = np.ascontiguousarray((keys[part] >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6])
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array([at], pa.int32()), "keys": [short.tobytes()], "sets": [sets.tobytes()],
@@ -270,12 +299,41 @@ def meeting_sets(texts: DataFrame, width: int, similarity: float, buckets: int)
                 keys.append(np.pad(short, ((0, 0), (0, 2))).view(np.uint64).ravel())
                 prints.append(np.frombuffer(row["sets"], np.int64)[np.frombuffer(row["place"], np.uint16)])
                 links.append(np.frombuffer(row["links"], np.int64).reshape(-1, 2))
-            links.append(hang_on_smallest(np.concatenate(keys), np.concatenate(prints))[2])
-            found = np.concatenate(links)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+            _, sets, rank, sizes = by_key(np.concatenate(keys), np.concatenate(prints))
+            links.append(hang_on_smallest(sets, rank, sizes > FEW))
+            for many, found in chain([(True, np.concatenate(links))], ((False, some) for some in pairs_of_few(sets, rank, sizes))):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(np.full(len(found), many))], names=["a", "b", "many"])
 
     packed = texts.select("text").mapInArrow(pack, "bucket int, keys binary, sets binary, place binary, links binary")
-    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "a bigint, b bigint").distinct()
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "a bigint, b bigint, many boolean").distinct()
+
+
+def compare_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (a, b: fingerprints) that may be linked as far as the bitmaps of ``sets`` tell."""
+    percent = round(similarity * 1_000_000)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = batch["n"].to_numpy(), batch["m"].to_numpy()
+            marks = [batch[c].to_pylist() for c in ("bitmap", "other")]
+            words = np.array([[len(x) // 8 for x in side] for side in marks]).reshape(2, -1)
+            apart = np.zeros(len(n), np.int64)
+            for lengths in np.unique(words, axis=1).T:
+                rows = np.flatnonzero((words == lengths[:, None]).all(axis=0))
+                # a fold of parities is the parity at fewer places
+                one, two = [np.bitwise_xor.reduce(np.frombuffer(b"".join([side[at] for at in rows]), np.uint64)
+                                                  .reshape(len(rows), -1, lengths.min()), axis=1) for side in marks]
+                apart[rows] = np.bitwise_count(one ^ two).sum(axis=1, dtype=np.int64)
+            most = np.minimum((n + m - apart) // 2, np.minimum(n, m))  # overlap, from above
+            yield batch.select(["a", "b"]).filter(pa.array(1_000_000 * most >= percent * (n + m - most)))
+
+    one = sets.select(F.col("print").alias("a"), F.col("n_shingles").alias("n"), "bitmap")
+    two = sets.select(F.col("print").alias("b"), F.col("n_shingles").alias("m"), F.col("bitmap").alias("other"))
+    # sizes alone rule out many pairs before any bitmap travels
+    likely = (pairs.join(one.drop("bitmap"), "a").join(two.drop("other"), "b")
+              .where(F.least("n", "m") * 1_000_000 >= F.greatest("n", "m") * percent).select("a", "b"))
+    return likely.join(one, "a").join(two, "b").mapInArrow(compare, "a bigint, b bigint")
 
 
 def in_blocks(members: DataFrame, similarity: float) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from centrum.llm import neighbour_graph
+from centrum.llm import neighbour_graph, shingle_join
 from centrum.llm.neighbour_graph import near_duplicate_vectors
 from centrum.llm.shingle_join import near_duplicates
 
@@ -51,6 +51,22 @@ def test_documents(spark, width, similarity):
     assert near_duplicates(docs.limit(0), width, similarity).count() == 0
 
 
+def test_documents_with_common_contents(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "FEW", 3)  # most groups of near copies are larger
+    monkeypatch.setattr(shingle_join, "PAIRS", 5)
+    test_documents(spark, 1, 0.8)
+
+
+def test_chance_meetings_do_not_gather(spark):
+    # every text shares a third of its words with the one before: neighbours may meet, the others never
+    rows = [(i, " ".join(f"w{k}" for k in range(20 * i, 20 * i + 30))) for i in range(200)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    met = shingle_join.meeting_sets(texts, 1, 0.8, 4)
+    assert met.where("many").count() == 0
+    assert 50 < met.count() < 200
+    assert near_duplicates(texts, 1, 0.8).where("doc_id <> component_id").count() == 0
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(5)
     rows, centre = [], rng.normal(size=16)
